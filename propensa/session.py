@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -75,6 +76,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def run_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder under the store for one run's intermediate table."""
+    return store_dir(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
 def store_dir(spark: SparkSession, *parts: str) -> str:
     """Folder for a named table of this library, under the shared store."""
     root = spark.conf.get(STORE_CONF, None)

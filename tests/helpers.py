@@ -29,10 +29,30 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
         elif pd.api.types.is_numeric_dtype(s):
             out[c] = pd.to_numeric(s, errors="coerce").astype(float).round(6)
         else:
-            out[c] = s.astype(object).where(s.notna(), None)
+            out[c] = [_plain(v) for v in s]
     return out
 
 
+def _plain(v):
+    """Arrays and lists as tuples (doubles rounded), missing values as None."""
+    if v is None:
+        return None
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_plain(x) for x in v)
+    if isinstance(v, float):
+        return None if np.isnan(v) else round(v, 6)
+    if isinstance(v, (np.floating,)):
+        return round(float(v), 6)
+    if isinstance(v, (np.integer,)):
+        return int(v)
+    try:
+        if pd.isna(v):
+            return None
+    except (TypeError, ValueError):
+        pass
+    return v
+
+
 def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, atol: float = 1e-6) -> None:
     """Equal as multisets of rows (order free), doubles within ``atol``."""
     assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
