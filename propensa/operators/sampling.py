@@ -79,15 +79,18 @@ def poisson_cdf(lam: float, tail: float = 1e-15) -> list[float]:
 
 
 def weighted_resample(train: DataFrame, pos_weight: float, seed: int, epoch: int,
-                      label: str = "label", key: str = "customer_unique_id") -> DataFrame:
+                      label: str = "label", key: str = "customer_unique_id",
+                      counts: dict | None = None) -> DataFrame:
     """Add ``copies``: how often each row is drawn in one epoch's weighted sample.
 
     A row of weight w is drawn Poisson(n * w / sum(w)) times (positives weigh
     ``pos_weight``, negatives 1), so the sample has about n rows. The count is
     the Poisson quantile of a hashed uniform, found by counting the cumulative
-    probabilities below it. Needs two counts from the input.
+    probabilities below it. Needs the per-class row counts of the input
+    (computed here unless given).
     """
-    counts = {r[label]: r["count"] for r in train.groupBy(label).count().collect()}
+    if counts is None:
+        counts = {r[label]: r["count"] for r in train.groupBy(label).count().collect()}
     n = sum(counts.values())
     pos, neg = counts.get(1, 0), n - counts.get(1, 0)
     total_w = pos * pos_weight + neg

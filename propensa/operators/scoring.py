@@ -73,8 +73,8 @@ def split_scorable(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def score_frame(profiles: DataFrame, pre: Preprocessor, params: Params,
-                rule: str = feats.OWN_MEAN_RULE) -> DataFrame:
-    """Score valid profiles: the nine score columns plus the unrounded probability.
+                rule: str = feats.OWN_MEAN_RULE, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Score valid profiles: ``keep`` columns, the nine score columns and the unrounded ``p``.
 
     ``rule`` picks the high-value flag: the serving rule (own mean ticket, the
     default) or the training rule (fitted population median).
@@ -86,6 +86,7 @@ def score_frame(profiles: DataFrame, pre: Preprocessor, params: Params,
     d = with_prediction(d, params)
     d = with_segments(d)
     return d.select(
+        *keep,
         "customer_unique_id",
         rounded_probability(F.col("probability")).alias("probabilidad"),
         credit_score(F.col("probability")).alias("score_credito"),
