@@ -243,3 +243,125 @@ def evaluation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = spark.read.parquet(path)
     out.write.mode("append").parquet(os.path.join(store_dir(spark, "training_log"), "evaluations"))
     return out
+
+
+# --- reference SQL for checks with the fixed network -----------------------------
+
+def _network_sql(alto_valor: str) -> str:
+    """CTE chain ending in ``scored``: the fixed network over scaled serving features.
+
+    ``alto_valor`` names the high-value flag of ``feat2`` to feed at position 16.
+    """
+    from propensa.plans.features import FEATURES_SQL_CTE, _FEATURE_EXPRS
+
+    serve_exprs = _FEATURE_EXPRS[:16] + [f"CAST({alto_valor} AS DOUBLE)"]
+    train_exprs = _FEATURE_EXPRS
+    stats = " UNION ALL ".join(
+        f"SELECT {i} AS k, avg({e}) AS mu, CASE WHEN coalesce(stddev_pop({e}), 0) = 0 THEN 1.0 "
+        f"ELSE stddev_pop({e}) END AS sd FROM feat2" for i, e in enumerate(train_exprs))
+    hidden = ""
+    prev = "inp"
+    for layer, units in ((1, 128), (2, 64), (3, 32)):
+        hidden += f""",
+a{layer} AS (
+  SELECT i.id, u.j, sum((((7 * u.j + 13 * i.k + u.j * i.k + 5 * {layer}) % 17) - 8) / 32.0 * i.x)
+         + ((u.j % 5) - 2) / 16.0 AS a
+  FROM {prev} i CROSS JOIN range({units}) u(j) GROUP BY i.id, u.j
+),
+h{layer} AS (
+  SELECT id, j AS k, greatest((1 + (j % 2) / 4.0) * (a - ((j % 3) - 1) / 8.0) / sqrt(1 + (j % 4) / 4.0 + 1e-5)
+         + ((j % 7) - 3) / 32.0, 0) AS x
+  FROM a{layer}
+)"""
+        prev = f"h{layer}"
+    return FEATURES_SQL_CTE + f""",
+stats AS ({stats}),
+vocab AS (
+  SELECT region, CAST(row_number() OVER (ORDER BY region COLLATE "C") - 1 AS INTEGER) AS idx FROM (
+    SELECT DISTINCT coalesce(region, 'Desconocido') AS region FROM profiles UNION SELECT 'Desconocido'))
+,
+served AS (
+  SELECT f.*, coalesce(v.region, 'Desconocido') AS region_out,
+    coalesce(v.idx, (SELECT idx FROM vocab WHERE region = 'Desconocido')) AS r
+  FROM feat2 f LEFT JOIN vocab v ON f.region = v.region
+),
+raw AS (
+  SELECT customer_unique_id AS id, r, unnest(range(17)) AS k, unnest([{", ".join(serve_exprs)}]) AS x FROM served
+),
+inp AS (
+  SELECT raw.id, raw.k, (raw.x - s.mu) / s.sd AS x FROM raw JOIN stats s ON raw.k = s.k
+  UNION ALL
+  SELECT id, 17 + e.e AS k, ((((7 * r + 13 * e.e + r * e.e) % 17) - 8) / 8.0) AS x
+  FROM (SELECT DISTINCT id, r FROM raw) CROSS JOIN range(4) e(e)
+){hidden},
+pred AS (
+  SELECT id, sum((((13 * k + 20) % 17) - 8) / 32.0 * x) - 1.0 AS logit FROM h3 GROUP BY id
+),
+scored AS (
+  SELECT s.customer_unique_id, p.logit, 1.0 / (1.0 + exp(-p.logit)) AS probability, s.region_out,
+    s.total_ordenes, s.ticket_maximo, s.uso_credito_historico, s.reviews_negativas,
+    s.cuotas_maximas_historico, s.propenso_credito
+  FROM served s JOIN pred p ON p.id = s.customer_unique_id
+),
+segs AS (
+  SELECT *,
+    CASE WHEN probability >= 0.3 AND reviews_negativas > 3 THEN 'REVISAR'
+         WHEN probability >= 0.3 AND cuotas_maximas_historico >= 10 THEN 'PREMIUM'
+         WHEN probability >= 0.3 THEN 'CANDIDATO'
+         WHEN probability > 0.15 AND total_ordenes >= 3 THEN 'POTENCIAL'
+         ELSE 'NO_CANDIDATO' END AS segmento
+  FROM scored
+),
+score_rows AS (
+  SELECT customer_unique_id, round(probability, 4) AS probabilidad,
+    CAST(floor(probability * 1000) AS INTEGER) AS score_credito, segmento,
+    CASE segmento
+      WHEN 'REVISAR' THEN 'Alta propensión pero historial de insatisfacción'
+      WHEN 'PREMIUM' THEN 'Alta propensión y experiencia con crédito a largo plazo'
+      WHEN 'CANDIDATO' THEN 'Perfil con alta propensión a crédito'
+      WHEN 'POTENCIAL' THEN 'Baja propensión actual pero cliente recurrente — seguimiento recomendado'
+      ELSE 'Sin señales suficientes de propensión a crédito' END AS motivo,
+    region_out AS region, total_ordenes, ticket_maximo,
+    CAST(uso_credito_historico AS DOUBLE) AS uso_credito_historico
+  FROM segs
+),
+steps AS (
+  SELECT probability AS s, sum(propenso_credito) AS pos, count(*) - sum(propenso_credito) AS neg
+  FROM scored GROUP BY probability
+),
+cum AS (
+  SELECT s, pos, neg, sum(pos) OVER (ORDER BY s DESC) AS cum_pos,
+    sum(pos + neg) OVER (ORDER BY s DESC) AS cum_all FROM steps
+),
+ranks AS (
+  SELECT CASE WHEN sum(pos) > 0 THEN sum(pos * cum_pos / cum_all) / sum(pos) END AS average_precision,
+    CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+         THEN sum(neg * (cum_pos - pos / 2.0)) / (sum(pos) * sum(neg)) END AS roc_auc
+  FROM cum
+),
+cm AS (
+  SELECT count(*) FILTER (WHERE propenso_credito = 0 AND probability < 0.3) AS tn,
+    count(*) FILTER (WHERE propenso_credito = 0 AND probability >= 0.3) AS fp,
+    count(*) FILTER (WHERE propenso_credito = 1 AND probability < 0.3) AS fn,
+    count(*) FILTER (WHERE propenso_credito = 1 AND probability >= 0.3) AS tp
+  FROM scored
+)"""
+
+
+SCORES_SQL_CTE = _network_sql("alto_valor_serve")
+
+PREDICT_PROPENSITY_SQL = SCORES_SQL_CTE + " SELECT customer_unique_id, logit, probability FROM scored"
+MODEL_ROUNDTRIP_SQL = SCORES_SQL_CTE + " SELECT customer_unique_id, probability FROM scored"
+AVERAGE_PRECISION_SQL = SCORES_SQL_CTE + " SELECT average_precision FROM ranks"
+ROC_AUC_SQL = SCORES_SQL_CTE + " SELECT roc_auc FROM ranks"
+CONFUSION_MATRIX_SQL = SCORES_SQL_CTE + """
+SELECT 0 AS actual, 0 AS predicted, tn AS count FROM cm UNION ALL SELECT 0, 1, fp FROM cm
+UNION ALL SELECT 1, 0, fn FROM cm UNION ALL SELECT 1, 1, tp FROM cm"""
+EVALUATION_REPORT_SQL = SCORES_SQL_CTE + """
+SELECT r.average_precision, r.roc_auc, c.tn, c.fp, c.fn, c.tp,
+  CASE WHEN c.tp + c.fp > 0 THEN c.tp / (c.tp + c.fp) ELSE 0.0 END AS precision_pos,
+  CASE WHEN c.tp + c.fn > 0 THEN c.tp / (c.tp + c.fn) ELSE 0.0 END AS recall_pos,
+  CASE WHEN c.tp > 0 THEN 2.0 * c.tp / (2 * c.tp + c.fp + c.fn) ELSE 0.0 END AS f1_pos,
+  CASE WHEN c.tn + c.fp + c.fn + c.tp > 0 THEN (c.tp + c.tn) / (c.tn + c.fp + c.fn + c.tp) ELSE 0.0 END AS accuracy,
+  c.tp + c.fn AS positives, c.tn + c.fp + c.fn + c.tp AS rows
+FROM ranks r, cm c"""

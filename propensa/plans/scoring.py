@@ -16,6 +16,7 @@ from propensa.operators import network as nn
 from propensa.operators import scoring
 from propensa.operators.preprocessing import Preprocessor
 from propensa.plans.features import fitted
+from propensa.plans import model
 from propensa.plans.model import scored_profiles
 from propensa.session import run_dir, store_dir
 from propensa.streaming import requests as rq
@@ -114,3 +115,21 @@ def run_request_stream(spark: SparkSession, tables_dir: str, pre: Preprocessor,
     query.awaitTermination()
     return rq.read_stream_output(spark, out_dir, "scores")
 
+
+
+# --- reference SQL for checks with the fixed network -----------------------------
+
+_SCORE_COLS = ("customer_unique_id, probabilidad, score_credito, segmento, motivo, region, "
+               "total_ordenes, ticket_maximo, uso_credito_historico")
+
+CREDIT_SCORE_SQL = model.SCORES_SQL_CTE + " SELECT customer_unique_id, score_credito, probabilidad FROM score_rows"
+SEGMENT_RULES_SQL = model.SCORES_SQL_CTE + " SELECT customer_unique_id, segmento, motivo FROM score_rows"
+SCORE_PROFILES_BATCH_SQL = model.SCORES_SQL_CTE + f" SELECT {_SCORE_COLS} FROM score_rows"
+SCORE_PROFILES_FITTED_MEDIAN_SQL = (model._network_sql("alto_valor_train")
+                                    + f" SELECT {_SCORE_COLS} FROM score_rows")
+CANDIDATES_SQL = (model.SCORES_SQL_CTE
+                  + f" SELECT {_SCORE_COLS} FROM score_rows WHERE segmento IN ('CANDIDATO', 'PREMIUM')")
+TOP_CANDIDATES_SQL = (model.SCORES_SQL_CTE + f""" SELECT {_SCORE_COLS} FROM score_rows
+WHERE segmento IN ('CANDIDATO', 'PREMIUM') ORDER BY customer_unique_id COLLATE "C" LIMIT 10""")
+SEGMENT_DISTRIBUTION_SQL = model.SCORES_SQL_CTE + """ SELECT segmento, count(*) AS customers FROM score_rows
+GROUP BY segmento ORDER BY customers DESC, segmento"""
