@@ -20,8 +20,13 @@ log = logging.getLogger(__name__)
 TEXT_TIMESTAMP = "yyyy-MM-dd HH:mm:ss"
 CSV_TIMESTAMP = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
+# Null is written as \N, the common database convention, so that null and
+# empty text stay distinct on the way back.
+CSV_NULL = "\\N"
+
 CSV_OPTIONS = {
     "header": "true",
+    "nullValue": CSV_NULL,
     "multiLine": "true",
     "escape": '"',
     "quote": '"',
@@ -31,9 +36,8 @@ CSV_OPTIONS = {
 
 
 def write_profile_csv(profiles: DataFrame, path: str) -> None:
-    """CSV with a header, replacing earlier output; nulls stay distinguishable from empty text."""
-    (profiles.select(PROFILE_COLUMNS).write.mode("overwrite").options(**CSV_OPTIONS)
-     .option("nullValue", "").option("emptyValue", '""').csv(path))
+    """CSV with a header, replacing earlier output; null is \\N, empty text is empty."""
+    profiles.select(PROFILE_COLUMNS).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def write_profile_store(profiles: DataFrame, path: str, csv_fallback: str | None = None,
@@ -57,7 +61,7 @@ def read_profile_store(spark: SparkSession, path: str, fmt: str = "parquet") ->
     the two timestamp columns reads with both null.
     """
     if fmt == "csv":
-        df = spark.read.options(**CSV_OPTIONS).option("nullValue", "").csv(path)
+        df = spark.read.options(**CSV_OPTIONS).csv(path)
     else:
         df = spark.read.format(fmt).load(path)
     cols = []
