@@ -18,8 +18,22 @@ MEDIAN_RULE = "median"
 OWN_MEAN_RULE = "own_mean"
 
 
-def _col_or_null(df: DataFrame, name: str) -> Column:
-    return F.col(name) if name in df.columns else F.lit(None).cast("double")
+# Values the scoring service assumes inside the derived-feature formulas when
+# a profile lacks the column altogether (the vector itself still gets 0).
+SERVING_FORMULA_DEFAULTS = {
+    "total_ordenes": 1.0,
+    "antiguedad_dias": 30.0,
+    "score_promedio_historico": 3.0,
+    "retrasos_promedio": 1.0,
+}
+
+
+def _col_or_null(df: DataFrame, name: str, serving: bool = False) -> Column:
+    if name in df.columns:
+        return F.col(name)
+    if serving and name in SERVING_FORMULA_DEFAULTS:
+        return F.lit(SERVING_FORMULA_DEFAULTS[name])
+    return F.lit(None).cast("double")
 
 
 def freight_ratio(df: DataFrame) -> Column:
@@ -30,17 +44,17 @@ def freight_ratio(df: DataFrame) -> Column:
     return F.coalesce(ratio, F.lit(0.0))
 
 
-def purchase_frequency(df: DataFrame) -> Column:
+def purchase_frequency(df: DataFrame, serving: bool = False) -> Column:
     """Orders per 30-day month of tenure, tenure counted as at least one month."""
-    months = at_least(_col_or_null(df, "antiguedad_dias").cast("double") / 30.0, 1.0)
-    return F.coalesce(_col_or_null(df, "total_ordenes").cast("double") / months, F.lit(0.0))
+    months = at_least(_col_or_null(df, "antiguedad_dias", serving).cast("double") / 30.0, 1.0)
+    return F.coalesce(_col_or_null(df, "total_ordenes", serving).cast("double") / months, F.lit(0.0))
 
 
-def behavior_score(df: DataFrame, frequency: Column) -> Column:
+def behavior_score(df: DataFrame, frequency: Column, serving: bool = False) -> Column:
     """0.4 * mean review + 0.3 / max(mean delay, 1) + 0.3 * frequency."""
     score = (
-        F.lit(0.4) * _col_or_null(df, "score_promedio_historico").cast("double")
-        + F.lit(0.3) * (F.lit(1.0) / at_least(_col_or_null(df, "retrasos_promedio").cast("double"), 1.0))
+        F.lit(0.4) * _col_or_null(df, "score_promedio_historico", serving).cast("double")
+        + F.lit(0.3) * (F.lit(1.0) / at_least(_col_or_null(df, "retrasos_promedio", serving).cast("double"), 1.0))
         + F.lit(0.3) * frequency
     )
     return F.coalesce(score, F.lit(0.0))
@@ -69,15 +83,16 @@ def with_derived_features(df: DataFrame, rule: str = MEDIAN_RULE, median: float
     """Add the five derived features with the chosen high-value rule.
 
     ``serving`` sets the freight ratio to 0, as the scoring service has no
-    freight figure for a person.
+    freight figure for a person, and lets a missing measure column take the
+    service's formula defaults.
     """
-    freq = purchase_frequency(df)
+    freq = purchase_frequency(df, serving)
     flag = high_value_flag(df, median) if rule == MEDIAN_RULE else own_mean_high_value_flag(df)
     ratio = F.lit(0.0) if serving else freight_ratio(df)
     return df.withColumns({
         "ratio_flete_ticket": ratio.cast("double"),
         "frecuencia_compra": freq,
-        "score_comportamiento": behavior_score(df, freq),
+        "score_comportamiento": behavior_score(df, freq, serving),
         "es_recurrente": repeat_customer_flag(df),
         "alto_valor": flag,
     })

@@ -1,16 +1,16 @@
 """Data-parallel training of the propensity network.
 
-Each epoch is one Spark job over the persisted training table:
-
-1. every training row gets a Poisson number of copies (the weighted
-   resample), drawn from a hash of its key, the seed and the epoch;
-2. rows go to shards by a hash of (key, seed, epoch); a shard never holds
-   more than ``rows_per_shard`` rows, so the number of shards grows with the
-   data and no task holds more than a bounded slice;
-3. each shard, in ``applyInPandas``, runs mini-batch Adam from the broadcast
+The training rows are hash-partitioned once into shards of at most
+``rows_per_shard`` rows (the shard count grows with the data, so no task holds
+more than a bounded slice) and checkpointed, which cuts the lineage and keeps
+the partitioning for every epoch. Each epoch is then one narrow Spark job:
+
+1. every row gets a Poisson number of copies (the weighted resample), drawn
+   from a hash of its key, the seed and the epoch;
+2. each shard, in ``mapInPandas``, runs mini-batch Adam from the broadcast
    weights over its rows in a seeded order and returns its weights, Adam
-   moments and loss totals (one row per shard);
-4. the driver averages those by row count (local SGD with model averaging,
+   moments and loss totals (one row per shard); no shuffle is needed;
+3. the driver averages those by row count (local SGD with model averaging,
    McMahan et al., 2017); with a single shard this is exactly sequential
    mini-batch training.
 
@@ -32,7 +32,8 @@ from pyspark.sql import functions as F
 from propensa import config
 from propensa.operators import network as nn
 from propensa.operators.metrics import ranking_metrics
-from propensa.operators.sampling import key_hash, weighted_resample
+from propensa.operators.sampling import weighted_resample
+from propensa.session import checkpoint_dir
 
 ROWS_PER_SHARD = 65_536
 STATS = tuple(f"{k}{n}" for n in nn.LAYERS for k in ("rm", "rv"))
@@ -92,6 +93,17 @@ def _adam_step(p, m, v, g, t, lr, wd, betas=config.ADAM_BETAS, eps=config.ADAM_E
         p[k] = p[k] - lr * mhat / (np.sqrt(vhat) + eps)
 
 
+def shard_rows(train: DataFrame, shards: int) -> DataFrame:
+    """Hash-partition rows by key into ``shards`` partitions and checkpoint them.
+
+    Hash partitioning is deterministic, so reruns put every row in the same
+    shard; the checkpoint (in the session's shared checkpoint folder) keeps
+    that partitioning for all epochs and survives the loss of executors.
+    """
+    checkpoint_dir(train.sparkSession)
+    return train.repartition(shards, "customer_unique_id").checkpoint()
+
+
 def train_shard(rows: pd.DataFrame, state: dict) -> dict:
     """Mini-batch Adam over one shard's resampled rows, from the broadcast state."""
     p = {k: a.copy() for k, a in state["params"].items()}
@@ -148,25 +160,29 @@ def train_network(train: DataFrame, holdout: DataFrame, pos_weight: float, num_r
     counts = {row["label"]: row["count"] for row in train.groupBy("label").count().collect()}
     n_train = sum(counts.values())
     shards = max(1, math.ceil(n_train / cfg.rows_per_shard))
+    data = shard_rows(train.select("customer_unique_id", "features", "region_encoded", "label"), shards)
+    holdout = holdout.select("customer_unique_id", "features", "region_encoded", "label").checkpoint()
     best_loss, bad_epochs = math.inf, 0
     history, weights = [], []
     keys = list(nn.TRAINABLE) + list(STATS)
     for epoch in range(1, cfg.epochs + 1):
         if cfg.resample:
-            sample = weighted_resample(train, float(pos_weight), cfg.seed, epoch, counts=counts)
+            sample = weighted_resample(data, float(pos_weight), cfg.seed, epoch, counts=counts)
         else:
-            sample = train.withColumn("copies", F.lit(1).cast("bigint"))
-        sample = sample.filter(F.col("copies") > 0).withColumn(
-            "shard", (key_hash(F.col("customer_unique_id"), cfg.seed, epoch) % shards).cast("int"))
+            sample = data.withColumn("copies", F.lit(1).cast("bigint"))
+        sample = sample.filter(F.col("copies") > 0).withColumn("shard", F.spark_partition_id())
         state = {"params": params, "m": m, "v": v, "t": t, "lr": lr, "seed": cfg.seed, "epoch": epoch,
                  "batch_size": cfg.batch_size, "pos_weight": loss_weight, "weight_decay": cfg.weight_decay}
         bc = spark.sparkContext.broadcast(state)
 
-        def run(pdf: pd.DataFrame) -> pd.DataFrame:
-            return pd.DataFrame([train_shard(pdf, bc.value)])
+        def run(batches):
+            parts = list(batches)
+            if not parts or not sum(len(p) for p in parts):
+                return
+            yield pd.DataFrame([train_shard(pd.concat(parts, ignore_index=True), bc.value)])
 
         out = (sample.select("customer_unique_id", "features", "region_encoded", "label", "copies", "shard")
-               .groupBy("shard").applyInPandas(run, SHARD_SCHEMA).collect())
+               .mapInPandas(run, SHARD_SCHEMA).collect())
         bc.unpersist()
         total = sum(o["rows"] for o in out) or 1
         def avg(name: str) -> np.ndarray:

@@ -168,3 +168,34 @@ def training_state(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Dat
     pre.training_table(p).write.mode("overwrite").parquet(path)
     return p, spark.read.parquet(path), pre
 
+
+
+_STATS_CTE = ",\nstats AS (" + " UNION ALL ".join(
+    f"SELECT {i} AS k, avg({e}) AS mu, CASE WHEN coalesce(stddev_pop({e}), 0) = 0 THEN 1.0 "
+    f"ELSE stddev_pop({e}) END AS sd FROM feat2" for i, e in enumerate(_FEATURE_EXPRS)) + """),
+vocab AS (
+  SELECT region, CAST(row_number() OVER (ORDER BY region COLLATE "C") - 1 AS INTEGER) AS idx FROM (
+    SELECT DISTINCT coalesce(region, 'Desconocido') AS region FROM profiles UNION SELECT 'Desconocido'))"""
+
+
+def _vector_sql(exprs: list[str], scaled: bool) -> str:
+    if not scaled:
+        return "[" + ", ".join(exprs) + "]"
+    return "[" + ", ".join(
+        f"({e} - (SELECT mu FROM stats WHERE k = {i})) / (SELECT sd FROM stats WHERE k = {i})"
+        for i, e in enumerate(exprs)) + "]"
+
+
+_SERVE_EXPRS = _FEATURE_EXPRS[:16] + ["CAST(alto_valor_serve AS DOUBLE)"]
+
+FEATURE_VECTOR_SQL = (FEATURES_SQL_CTE + " SELECT customer_unique_id, "
+                      + _vector_sql(_FEATURE_EXPRS, False) + " AS features FROM feat2")
+SCALER_TRANSFORM_SQL = (FEATURES_SQL_CTE + _STATS_CTE + " SELECT customer_unique_id, "
+                        + _vector_sql(_SERVE_EXPRS, True) + " AS features FROM feat2")
+TRAINING_TABLE_SQL_CTE = FEATURES_SQL_CTE + _STATS_CTE + """,
+training AS (
+  SELECT f.customer_unique_id, """ + _vector_sql(_FEATURE_EXPRS, True) + """ AS features,
+    v.idx AS region_encoded, f.propenso_credito AS label
+  FROM feat2 f JOIN vocab v ON coalesce(f.region, 'Desconocido') = v.region
+)"""
+BUILD_TRAINING_TABLE_SQL = TRAINING_TABLE_SQL_CTE + " SELECT * FROM training"

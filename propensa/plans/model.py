@@ -22,7 +22,7 @@ from propensa.operators.quality import imbalance_ratio
 from propensa.operators.sampling import stratified_split as split_rows
 from propensa.operators.sampling import weighted_resample as resample_rows
 from propensa.operators.training import TrainConfig, TrainResult, train_network as fit_network
-from propensa.plans.features import fitted, training_state
+from propensa.plans.features import TRAINING_TABLE_SQL_CTE, fitted, training_state
 from propensa.session import run_dir, store_dir
 
 KEY = "customer_unique_id"
@@ -365,3 +365,41 @@ SELECT r.average_precision, r.roc_auc, c.tn, c.fp, c.fn, c.tp,
   CASE WHEN c.tn + c.fp + c.fn + c.tp > 0 THEN (c.tp + c.tn) / (c.tn + c.fp + c.fn + c.tp) ELSE 0.0 END AS accuracy,
   c.tp + c.fn AS positives, c.tn + c.fp + c.fn + c.tp AS rows
 FROM ranks r, cm c"""
+
+REGION_EMBEDDING_SQL = TRAINING_TABLE_SQL_CTE + """
+SELECT customer_unique_id, list_concat(features, [
+  ((((7 * region_encoded + 0) % 17) - 8) / 8.0), ((((7 * region_encoded + 13 + region_encoded) % 17) - 8) / 8.0),
+  ((((7 * region_encoded + 26 + 2 * region_encoded) % 17) - 8) / 8.0),
+  ((((7 * region_encoded + 39 + 3 * region_encoded) % 17) - 8) / 8.0)]) AS model_input
+FROM training"""
+
+WEIGHTED_LOG_LOSS_SQL = _network_sql("alto_valor_train") + """,
+pw AS (
+  SELECT greatest(floor((count(*) FILTER (WHERE propenso_credito = 0))
+                        / greatest(count(*) FILTER (WHERE propenso_credito = 1), 1)), 1) AS w FROM profiles
+)
+SELECT count(*) AS rows, avg(
+  (SELECT w FROM pw) * propenso_credito * (greatest(-logit, 0) + ln(1 + exp(-abs(logit))))
+  + (1 - propenso_credito) * (greatest(logit, 0) + ln(1 + exp(-abs(logit))))) AS loss
+FROM scored"""
+
+CLASSIFICATION_REPORT_SQL = SCORES_SQL_CTE + """,
+q AS (
+  SELECT tn, fp, fn, tp, tn + fp + fn + tp AS total,
+    CASE WHEN tn + fn > 0 THEN tn / (tn + fn) ELSE 0.0 END AS p0,
+    CASE WHEN tn + fp > 0 THEN tn / (tn + fp) ELSE 0.0 END AS r0,
+    CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0.0 END AS p1,
+    CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0.0 END AS r1
+  FROM cm
+),
+f AS (
+  SELECT *, CASE WHEN p0 + r0 > 0 THEN 2 * p0 * r0 / (p0 + r0) ELSE 0.0 END AS f0,
+    CASE WHEN p1 + r1 > 0 THEN 2 * p1 * r1 / (p1 + r1) ELSE 0.0 END AS f1, tn + fp AS s0, tp + fn AS s1 FROM q
+)
+SELECT '0' AS row_name, p0 AS precision, r0 AS recall, f0 AS f1, s0 AS support FROM f
+UNION ALL SELECT '1', p1, r1, f1, s1 FROM f
+UNION ALL SELECT 'accuracy', NULL, NULL, CASE WHEN total > 0 THEN (tn + tp) / total ELSE 0.0 END, total FROM f
+UNION ALL SELECT 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, total FROM f
+UNION ALL SELECT 'weighted avg', CASE WHEN total > 0 THEN (p0 * s0 + p1 * s1) / total ELSE 0.0 END,
+  CASE WHEN total > 0 THEN (r0 * s0 + r1 * s1) / total ELSE 0.0 END,
+  CASE WHEN total > 0 THEN (f0 * s0 + f1 * s1) / total ELSE 0.0 END, total FROM f"""

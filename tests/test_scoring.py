@@ -112,3 +112,29 @@ def test_stream_equals_batch_across_a_restart(spark, sf0001):
     assert streamed.count() == streamed.select("request_id").distinct().count()
     assert sorted(map(tuple, streamed.orderBy("request_id").collect())) == \
         sorted(map(tuple, batch.select(streamed.columns).collect()))
+
+
+def test_serving_features_of_the_worked_example(spark):
+    from propensa.operators import features as feats
+    # A made-up profile for the test: 4 orders over a year, good reviews, never late.
+    df = spark.createDataFrame(
+        [("ejemplo", 4, 250.0, 800.0, 12.0, 1.0, 4.5, 0.0, 7.0, 0.0, 5.0, 365.0, 30.0, "Sudeste")],
+        "customer_unique_id string, total_ordenes long, ticket_promedio_historico double, ticket_maximo double, "
+        "cuotas_maximas_historico double, uso_credito_historico double, score_promedio_historico double, "
+        "reviews_negativas double, dias_entrega_promedio double, retrasos_promedio double, "
+        "categorias_exploradas double, antiguedad_dias double, dias_desde_ultima_compra double, region string")
+    r = feats.with_derived_features(df, feats.OWN_MEAN_RULE, serving=True).first()
+    assert r["ratio_flete_ticket"] == 0.0
+    assert r["frecuencia_compra"] == pytest.approx(0.328767, abs=1e-6)
+    assert r["score_comportamiento"] == pytest.approx(2.198630, abs=1e-6)
+    assert (r["es_recurrente"], r["alto_valor"]) == (1, 1)
+
+
+def test_serving_defaults_for_absent_columns(spark):
+    from propensa.operators import features as feats
+    df = spark.createDataFrame([("x", 100.0)], "customer_unique_id string, ticket_maximo double")
+    d = feats.with_feature_vector(df, feats.OWN_MEAN_RULE, serving=True).first()
+    # inside the formulas: 1 order over 30 days, review 3, delay 1
+    assert d["frecuencia_compra"] == 1.0
+    assert d["score_comportamiento"] == pytest.approx(0.4 * 3 + 0.3 * 1 + 0.3 * 1)
+    assert d["features"][0] == 0.0 and d["features"][2] == 100.0 and d["features"][10] == 0.0
