@@ -16,7 +16,7 @@ from propensa.operators import cleaning, orders, profiles
 from propensa.sources.raw import raw_row_counts, read_raw_table, read_raw_tables
 from propensa.schemas import RAW_TABLE_NAMES
 
-# Shared SQL fragments (DuckDB dialect) for the reference statements below.
+# Shared SQL fragments (DuckDB dialect) for the check statements below.
 _TS = ("CASE WHEN regexp_matches(trim({c}), "
        "'^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?)?$') "
        "THEN try_cast(trim({c}) AS TIMESTAMP) END")

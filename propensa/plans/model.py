@@ -245,7 +245,7 @@ def evaluation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-# --- reference SQL for checks with the fixed network -----------------------------
+# --- SQL statements of the same results, for checks with the fixed network ------
 
 def _network_sql(alto_valor: str) -> str:
     """CTE chain ending in ``scored``: the fixed network over scaled serving features.

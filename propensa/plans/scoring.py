@@ -56,6 +56,21 @@ def score_profiles_fitted_median(spark: SparkSession, tables_dir: str) -> DataFr
     return _batch_scores(spark, tables_dir, rule=feats.MEDIAN_RULE)
 
 
+def score_profiles_trained(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the network, then score every profile with the best-epoch weights.
+
+    This is the campaign run as the service performs it: the stored best
+    checkpoint and the stored preprocessor, loaded once, score all profiles.
+    """
+    result, _, _, pre, _ = model.run_training(spark, tables_dir)
+    path = run_dir(spark, "trained_weights")
+    nn.save_weights(spark, result.best_weights, path)
+    profiles, _ = fitted(spark, tables_dir)
+    scores, rejects = scoring.score_profiles(profiles, pre, nn.load_weights(spark, path))
+    rejects.write.mode("overwrite").parquet(store_dir(spark, "scoring_rejects_profiles"))
+    return scores
+
+
 def candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scored people in the CANDIDATO and PREMIUM segments."""
     return scoring.candidates(_batch_scores(spark, tables_dir))
@@ -117,7 +132,7 @@ def run_request_stream(spark: SparkSession, tables_dir: str, pre: Preprocessor,
 
 
 
-# --- reference SQL for checks with the fixed network -----------------------------
+# --- SQL statements of the same results, for checks with the fixed network ------
 
 _SCORE_COLS = ("customer_unique_id, probabilidad, score_credito, segmento, motivo, region, "
                "total_ordenes, ticket_maximo, uso_credito_historico")

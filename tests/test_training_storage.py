@@ -133,3 +133,13 @@ def test_many_shards_train_and_average(spark, sf001):
     hist = result.history
     assert hist[-1]["loss"] < hist[0]["loss"]
     assert max(h["auroc"] for h in hist) > 0.8
+
+
+def test_trained_scores_cover_every_profile(spark, sf001):
+    from propensa.plans import scoring as scoring_jobs
+    scores = scoring_jobs.score_profiles_trained(spark, sf001)
+    profiles, _ = features.fitted(spark, sf001)
+    assert scores.count() == profiles.count()
+    assert scores.filter("score_credito < 0 or score_credito > 1000").count() == 0
+    segs = {r[0] for r in scores.select("segmento").distinct().collect()}
+    assert segs <= {"REVISAR", "PREMIUM", "CANDIDATO", "POTENCIAL", "NO_CANDIDATO"}
