@@ -140,6 +140,45 @@ def train_shard(rows: pd.DataFrame, state: dict) -> dict:
 
 SHARD_SCHEMA = ("shard int, rows long, batches long, loss_sum double, t long, "
                 "params array<double>, m array<double>, v array<double>")
+ARRAYS = ("params", "m", "v")
+
+
+def _array_sum(col: str, length: int):
+    zero = F.array_repeat(F.lit(0.0), length)
+    return F.aggregate(F.collect_list(col), zero, lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b))
+
+
+def average_shards(out: DataFrame, shards: int, lengths: dict[str, int]) -> dict:
+    """Row-weighted average of the shards' arrays, reduced as a two-level tree.
+
+    Shards are folded in groups of about sqrt(shards), then the group sums
+    are folded once more; no task holds more than that many arrays, and one
+    row of fixed size reaches the driver. A single shard is taken as is.
+    """
+    if shards == 1:
+        rows = out.collect()
+        if not rows:
+            return {}
+        r = rows[0]
+        return {"rows": r["rows"], "batches": r["batches"], "loss_sum": r["loss_sum"], "t": r["t"],
+                **{c: np.asarray(r[c]) for c in ARRAYS}}
+    fan = max(2, math.isqrt(shards - 1) + 1)
+    weighted = out.select(
+        (F.col("shard") % fan).alias("g"), "rows", "batches", "loss_sum", "t",
+        *[F.transform(c, lambda x: x * F.col("rows").cast("double")).alias(c) for c in ARRAYS])
+
+    def fold(df: DataFrame):
+        return [F.sum("rows").alias("rows"), F.sum("batches").alias("batches"),
+                F.sum("loss_sum").alias("loss_sum"), F.max("t").alias("t"),
+                *[_array_sum(c, lengths[c]).alias(c) for c in ARRAYS]]
+
+    level1 = weighted.groupBy("g").agg(*fold(weighted))
+    r = level1.agg(*fold(level1)).first()
+    if r is None or not r["rows"]:
+        return {}
+    total = float(r["rows"])
+    return {"rows": r["rows"], "batches": r["batches"], "loss_sum": r["loss_sum"], "t": r["t"],
+            **{c: np.asarray(r[c]) / total for c in ARRAYS}}
 
 
 def train_network(train: DataFrame, holdout: DataFrame, pos_weight: float, num_regions: int,
@@ -165,6 +204,8 @@ def train_network(train: DataFrame, holdout: DataFrame, pos_weight: float, num_r
     best_loss, bad_epochs = math.inf, 0
     history, weights = [], []
     keys = list(nn.TRAINABLE) + list(STATS)
+    lengths = {"params": sum(params[k].size for k in keys), "m": sum(params[k].size for k in nn.TRAINABLE)}
+    lengths["v"] = lengths["m"]
     for epoch in range(1, cfg.epochs + 1):
         if cfg.resample:
             sample = weighted_resample(data, float(pos_weight), cfg.seed, epoch, counts=counts)
@@ -182,19 +223,16 @@ def train_network(train: DataFrame, holdout: DataFrame, pos_weight: float, num_r
             yield pd.DataFrame([train_shard(pd.concat(parts, ignore_index=True), bc.value)])
 
         out = (sample.select("customer_unique_id", "features", "region_encoded", "label", "copies", "shard")
-               .mapInPandas(run, SHARD_SCHEMA).collect())
+               .mapInPandas(run, SHARD_SCHEMA))
+        avg = average_shards(out, shards, lengths)
         bc.unpersist()
-        total = sum(o["rows"] for o in out) or 1
-        def avg(name: str) -> np.ndarray:
-            return sum(np.asarray(o[name]) * (o["rows"] / total) for o in out)
-
-        if out:
-            params = nn.unflatten(avg("params"), params, keys)
-            m = nn.unflatten(avg("m"), m, nn.TRAINABLE)
-            v = nn.unflatten(avg("v"), v, nn.TRAINABLE)
-            t = max(o["t"] for o in out)
-        batches = sum(o["batches"] for o in out)
-        epoch_loss = sum(o["loss_sum"] for o in out) / batches if batches else float("nan")
+        if avg:
+            params = nn.unflatten(avg["params"], params, keys)
+            m = nn.unflatten(avg["m"], m, nn.TRAINABLE)
+            v = nn.unflatten(avg["v"], v, nn.TRAINABLE)
+            t = int(avg["t"])
+        batches = avg.get("batches", 0)
+        epoch_loss = avg["loss_sum"] / batches if batches else float("nan")
         metrics = ranking_metrics(nn.with_prediction(holdout, params)).first()
         history.append({"epoch": epoch, "loss": epoch_loss, "auprc": metrics["average_precision"],
                         "auroc": metrics["roc_auc"], "learning_rate": lr})

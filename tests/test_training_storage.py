@@ -143,3 +143,20 @@ def test_trained_scores_cover_every_profile(spark, sf001):
     assert scores.filter("score_credito < 0 or score_credito > 1000").count() == 0
     segs = {r[0] for r in scores.select("segmento").distinct().collect()}
     assert segs <= {"REVISAR", "PREMIUM", "CANDIDATO", "POTENCIAL", "NO_CANDIDATO"}
+
+
+def test_tree_average_equals_weighted_mean(spark):
+    from propensa.operators.training import SHARD_SCHEMA, average_shards
+    rng = np.random.default_rng(11)
+    rows = []
+    for s in range(10):
+        n = int(rng.integers(1, 100))
+        rows.append((s, n, 3, float(rng.random()), 5 + s, rng.random(7).tolist(), rng.random(4).tolist(),
+                     rng.random(4).tolist()))
+    out = spark.createDataFrame(rows, SHARD_SCHEMA)
+    avg = average_shards(out, 10, {"params": 7, "m": 4, "v": 4})
+    w = np.array([r[1] for r in rows], dtype=float)
+    for i, c in enumerate(("params", "m", "v")):
+        expect = (np.array([r[5 + i] for r in rows]) * w[:, None]).sum(axis=0) / w.sum()
+        assert np.allclose(avg[c], expect, rtol=1e-12)
+    assert avg["rows"] == w.sum() and avg["batches"] == 30 and avg["t"] == 14
