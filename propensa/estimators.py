@@ -176,7 +176,7 @@ class PropensityModel(Model, _TrainParams, MLWritable, MLReadable):
         def save(spark, path):
             nn.save_weights(spark, self.weights, os.path.join(path, "weights"))
             spark.createDataFrame([(json.dumps({"history": self.history, "best_epoch": self.best_epoch}),)],
-                                  "state string").coalesce(1).write.mode("overwrite").parquet(
+                                  "state string").coalesce(1).write.parquet(
                 os.path.join(path, "history"))
         return _StateWriter(self, save)
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from propensa import config
+from propensa.sources.versions import latest_version, new_version
 
 Params = dict[str, np.ndarray]
 
@@ -194,7 +195,19 @@ def weights_from_rows(rows) -> Params:
 
 
 def save_weights(spark: SparkSession, p: Params, path: str) -> None:
-    spark.createDataFrame(weights_rows(p), WEIGHTS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
+    """Write weights as a (name, shape, values) table into the new folder ``path``."""
+    spark.createDataFrame(weights_rows(p), WEIGHTS_SCHEMA).coalesce(1).write.parquet(path)
+
+
+def publish_weights(spark: SparkSession, p: Params, root: str) -> str:
+    """Save weights as a new version under ``root``; returns its folder."""
+    path = new_version(root)
+    save_weights(spark, p, path)
+    return path
+
+
+def load_latest_weights(spark: SparkSession, root: str) -> Params:
+    return load_weights(spark, latest_version(spark, root))
 
 
 def load_weights(spark: SparkSession, path: str) -> Params:

@@ -20,6 +20,10 @@ from propensa import config
 from propensa.operators import features as feats
 from propensa.operators.ranking import exact_median
 from propensa.schemas import FEATURE_NAMES
+from propensa.sources.versions import latest_version, new_version
+
+# Written last by ``Preprocessor.save``: a version with it is complete.
+COMPLETE_MARKER = "median/_SUCCESS"
 
 # Largest region vocabulary accepted; regions come from a fixed mapping, so
 # anything larger means the input is not a profile table.
@@ -75,11 +79,24 @@ class Preprocessor:
 
     # -- storage ---------------------------------------------------------------
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write scaler, median and vocabulary as three small Parquet tables."""
-        self.scaler_rows(spark).coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "scaler"))
-        self.vocabulary_rows(spark).coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "vocabulary"))
-        spark.createDataFrame([(self.median_ticket,)], "median_ticket double").coalesce(1).write.mode(
-            "overwrite").parquet(os.path.join(path, "median"))
+        """Write scaler, vocabulary and median as three small Parquet tables into the new folder ``path``.
+
+        The median is written last, so its commit marker marks the state complete.
+        """
+        self.scaler_rows(spark).coalesce(1).write.parquet(os.path.join(path, "scaler"))
+        self.vocabulary_rows(spark).coalesce(1).write.parquet(os.path.join(path, "vocabulary"))
+        spark.createDataFrame([(self.median_ticket,)], "median_ticket double").coalesce(1).write.parquet(
+            os.path.join(path, "median"))
+
+    def publish(self, spark: SparkSession, root: str) -> str:
+        """Save as a new version under ``root``; returns its folder."""
+        path = new_version(root)
+        self.save(spark, path)
+        return path
+
+    @staticmethod
+    def load_latest(spark: SparkSession, root: str) -> "Preprocessor":
+        return Preprocessor.load(spark, latest_version(spark, root, marker=COMPLETE_MARKER))
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "Preprocessor":

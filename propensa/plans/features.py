@@ -11,6 +11,7 @@ from propensa.plans import ingest
 from propensa.plans.profiles import profiles_from_tables, stored_profiles
 from propensa.schemas import FEATURE_NAMES
 from propensa.session import run_dir, store_dir
+from propensa.sources.versions import new_version
 
 KEY = "customer_unique_id"
 
@@ -114,7 +115,7 @@ FIT_FEATURE_PREPROCESSOR_SQL = FEATURES_SQL_CTE + "\n" + " UNION ALL ".join(
 def fit_feature_preprocessor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit scaler statistics, median ticket and region vocabulary; store and return the scaler."""
     _, pre = fitted(spark, tables_dir)
-    pre.save(spark, store_dir(spark, "preprocessor"))
+    pre.publish(spark, store_dir(spark, "preprocessor"))
     return pre.scaler_rows(spark)
 
 
@@ -136,7 +137,7 @@ PREPROCESSOR_ROUNDTRIP_SQL = FIT_FEATURE_PREPROCESSOR_SQL
 def region_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fitted region vocabulary with each region's index."""
     _, pre = fitted(spark, tables_dir)
-    pre.vocabulary_rows(spark).write.mode("overwrite").parquet(store_dir(spark, "region_vocabulary"))
+    pre.vocabulary_rows(spark).write.parquet(new_version(store_dir(spark, "region_vocabulary")))
     return pre.vocabulary_rows(spark)
 
 
@@ -157,7 +158,7 @@ def build_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scaled training features, region index and label per person, kept for reuse."""
     p, pre = fitted(spark, tables_dir)
     path = run_dir(spark, "training_table")
-    pre.training_table(p).write.mode("overwrite").parquet(path)
+    pre.training_table(p).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -165,7 +166,7 @@ def training_state(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Dat
     """(profiles, persisted training table, preprocessor) for the model jobs."""
     p, pre = fitted(spark, tables_dir)
     path = run_dir(spark, "training_table")
-    pre.training_table(p).write.mode("overwrite").parquet(path)
+    pre.training_table(p).write.parquet(path)
     return p, spark.read.parquet(path), pre
 
 

@@ -24,6 +24,7 @@ from propensa.operators.sampling import weighted_resample as resample_rows
 from propensa.operators.training import TrainConfig, TrainResult, train_network as fit_network
 from propensa.plans.features import TRAINING_TABLE_SQL_CTE, fitted, training_state
 from propensa.session import run_dir, store_dir
+from propensa.sources.versions import new_version
 
 KEY = "customer_unique_id"
 
@@ -81,7 +82,7 @@ def split_table(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFr
     """(profiles, persisted training table with its split column, preprocessor)."""
     profiles, table, pre = training_state(spark, tables_dir)
     path = run_dir(spark, "split")
-    split_rows(table).write.mode("overwrite").parquet(path)
+    split_rows(table).write.parquet(path)
     return profiles, spark.read.parquet(path), pre
 
 
@@ -174,15 +175,15 @@ def train_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     result, train, holdout, pre, pw = run_training(spark, tables_dir)
     n_train, n_test = train.count(), holdout.count()
     root = store_dir(spark, "model")
-    nn.save_weights(spark, result.best_weights, os.path.join(root, "best"))
-    nn.save_weights(spark, result.last_weights, os.path.join(root, "last"))
+    nn.publish_weights(spark, result.best_weights, os.path.join(root, "best"))
+    nn.publish_weights(spark, result.last_weights, os.path.join(root, "last"))
     log_run(spark, result, run_parameters(result, pw, len(pre.vocabulary), n_train, n_test))
     last = nn.with_prediction(holdout, result.last_weights)
     report = metrics.classification_report(metrics.confusion_counts(last))
-    report.withColumn("epoch", F.lit(len(result.history))).write.mode("overwrite").parquet(
-        os.path.join(root, "report_last_epoch"))
-    metrics.confusion_matrix(last).withColumn("epoch", F.lit(len(result.history))).write.mode(
-        "overwrite").parquet(os.path.join(root, "confusion_last_epoch"))
+    report.withColumn("epoch", F.lit(len(result.history))).write.parquet(
+        new_version(os.path.join(root, "report_last_epoch")))
+    metrics.confusion_matrix(last).withColumn("epoch", F.lit(len(result.history))).write.parquet(
+        new_version(os.path.join(root, "confusion_last_epoch")))
     best = nn.with_prediction(holdout, result.best_weights)
     return best.select(KEY, "label", "probability")
 
@@ -239,7 +240,7 @@ def evaluation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row quality report; also appended to the training log."""
     report = metrics.evaluation_report(_labelled_predictions(spark, tables_dir))
     path = run_dir(spark, "evaluation_report")
-    report.write.mode("overwrite").parquet(path)
+    report.write.parquet(path)
     out = spark.read.parquet(path)
     out.write.mode("append").parquet(os.path.join(store_dir(spark, "training_log"), "evaluations"))
     return out

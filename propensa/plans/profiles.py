@@ -20,6 +20,7 @@ from propensa.plans import ingest
 from propensa.session import run_dir, store_dir
 from propensa.sources import profile_store
 from propensa.sources.raw import read_raw_tables
+from propensa.sources.versions import new_version
 
 log = logging.getLogger(__name__)
 
@@ -39,24 +40,22 @@ def stored_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     read this table instead of re-running the joins on every pass.
     """
     path = run_dir(spark, "profiles")
-    profiles_from_tables(spark, tables_dir).write.mode("overwrite").parquet(path)
+    profiles_from_tables(spark, tables_dir).write.parquet(path)
     return profile_store.read_profile_store(spark, path)
 
 
 def build_customer_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the profiles, replace the profile table and publish its checks."""
+    """Build the profiles, publish a new version of the profile table and its checks."""
     profiles = profiles_from_tables(spark, tables_dir)
-    table = store_dir(spark, "profiles")
-    fallback = store_dir(spark, "profiles_csv")
-    sink = profile_store.write_profile_store(profiles, table, csv_fallback=fallback)
-    stored = (profile_store.read_profile_store(spark, table) if sink != "csv"
-              else profile_store.read_profile_store(spark, fallback, fmt="csv"))
+    sink, path = profile_store.write_profile_store(
+        profiles, store_dir(spark, "profiles"), csv_fallback=store_dir(spark, "profiles_csv"))
+    stored = profile_store.read_profile_store(spark, path, fmt="csv" if sink == "csv" else "parquet")
     quality.assert_profile_contract(stored)
-    ingest.data_quality_counts(spark, tables_dir).write.mode("overwrite").parquet(
-        store_dir(spark, "data_quality_counts"))
-    quality.label_distribution(stored).write.mode("overwrite").parquet(store_dir(spark, "label_distribution"))
-    spark.createDataFrame([(sink,)], "sink string").write.mode("overwrite").parquet(store_dir(spark, "profile_sink"))
-    log.info("profiles written to the %s sink", sink)
+    ingest.data_quality_counts(spark, tables_dir).write.parquet(new_version(store_dir(spark, "data_quality_counts")))
+    quality.label_distribution(stored).write.parquet(new_version(store_dir(spark, "label_distribution")))
+    spark.createDataFrame([(sink, path)], "sink string, path string").write.parquet(
+        new_version(store_dir(spark, "profile_sink")))
+    log.info("profiles written to the %s sink at %s", sink, path)
     return stored
 
 
@@ -106,9 +105,9 @@ def approx_ticket_median(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def profile_contract_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contract check of the stored profile table."""
-    table = store_dir(spark, "profiles_checked")
-    profile_store.write_profile_store(profiles_from_tables(spark, tables_dir), table)
-    return quality.profile_contract(profile_store.read_profile_store(spark, table))
+    _, path = profile_store.write_profile_store(profiles_from_tables(spark, tables_dir),
+                                                store_dir(spark, "profiles_checked"))
+    return quality.profile_contract(profile_store.read_profile_store(spark, path))
 
 
 PROFILE_CONTRACT_CHECK_SQL = ingest.ORDER_FACTS_SQL_CTE + """
@@ -122,15 +121,15 @@ FROM profiles"""
 
 def export_profile_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write each profile as a JSON document (JSON lines) and return what was written."""
-    path = store_dir(spark, "profile_documents")
-    profile_store.write_profile_documents(profiles_from_tables(spark, tables_dir), path)
+    path = profile_store.write_profile_documents(profiles_from_tables(spark, tables_dir),
+                                                 store_dir(spark, "profile_documents"))
     return profile_store.read_profile_documents(spark, path)
 
 
 def export_profile_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the profiles as CSV with a header and read them back with the profile schema."""
-    path = store_dir(spark, "profiles_csv_export")
-    profile_store.write_profile_csv(profiles_from_tables(spark, tables_dir), path)
+    path = profile_store.publish_profile_csv(profiles_from_tables(spark, tables_dir),
+                                             store_dir(spark, "profiles_csv_export"))
     return profile_store.read_profile_store(spark, path, fmt="csv")
 
 
@@ -138,10 +137,10 @@ EXPORT_PROFILE_CSV_SQL = ingest.ZERO_FILL_NUMERIC_SQL
 
 
 def read_profile_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Read back the profile table written by the build job."""
-    table = store_dir(spark, "profiles_read")
-    profile_store.write_profile_store(profiles_from_tables(spark, tables_dir), table)
-    return profile_store.read_profile_store(spark, table)
+    """Publish the profile table, then read back its newest version."""
+    root = store_dir(spark, "profiles_read")
+    profile_store.write_profile_store(profiles_from_tables(spark, tables_dir), root)
+    return profile_store.read_latest_profiles(spark, root)
 
 
 READ_PROFILE_STORE_SQL = ingest.ZERO_FILL_NUMERIC_SQL

@@ -19,6 +19,7 @@ from propensa.plans.features import fitted
 from propensa.plans import model
 from propensa.plans.model import scored_profiles
 from propensa.session import run_dir, store_dir
+from propensa.sources.versions import new_version
 from propensa.streaming import requests as rq
 
 KEY = "customer_unique_id"
@@ -29,7 +30,7 @@ def _batch_scores(spark: SparkSession, tables_dir: str, rule: str = feats.OWN_ME
     profiles, pre = fitted(spark, tables_dir)
     params = nn.fixed_weights(len(pre.vocabulary))
     scores, rejects = scoring.score_profiles(profiles, pre, params, limit=limit, rule=rule)
-    rejects.write.mode("overwrite").parquet(store_dir(spark, "scoring_rejects_profiles"))
+    rejects.write.parquet(new_version(store_dir(spark, "scoring_rejects_profiles")))
     return scores
 
 
@@ -67,7 +68,7 @@ def score_profiles_trained(spark: SparkSession, tables_dir: str) -> DataFrame:
     nn.save_weights(spark, result.best_weights, path)
     profiles, _ = fitted(spark, tables_dir)
     scores, rejects = scoring.score_profiles(profiles, pre, nn.load_weights(spark, path))
-    rejects.write.mode("overwrite").parquet(store_dir(spark, "scoring_rejects_profiles"))
+    rejects.write.parquet(new_version(store_dir(spark, "scoring_rejects_profiles")))
     return scores
 
 

@@ -1,9 +1,11 @@
 """The profile store: write, export and read back customer profiles.
 
-The main sink is a table (Parquet by default) that each build replaces. When
-that write fails, the profiles go to a CSV folder with a header instead, and
-the caller is told which sink was used. Documents (one JSON object per
-profile, timestamps as text) serve document stores and data exchange.
+The main sink is a versioned table (Parquet by default): each build publishes
+a new version and readers take the newest, so a build replaces the table
+without deleting anything. When that write fails, the profiles go to a CSV
+folder with a header instead, and the caller is told which sink was used.
+Documents (one JSON object per profile, timestamps as text) serve document
+stores and data exchange.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensa.schemas import PROFILE_COLUMNS, PROFILE_SCHEMA
+from propensa.sources.versions import latest_version, new_version
 
 log = logging.getLogger(__name__)
 
@@ -36,22 +39,37 @@ CSV_OPTIONS = {
 
 
 def write_profile_csv(profiles: DataFrame, path: str) -> None:
-    """CSV with a header, replacing earlier output; null is \\N, empty text is empty."""
-    profiles.select(PROFILE_COLUMNS).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """CSV with a header into the new folder ``path``; null is \\N, empty text is empty."""
+    profiles.select(PROFILE_COLUMNS).write.options(**CSV_OPTIONS).csv(path)
 
 
-def write_profile_store(profiles: DataFrame, path: str, csv_fallback: str | None = None,
-                        fmt: str = "parquet") -> str:
-    """Replace the profile table; on failure fall back to CSV. Returns the sink used."""
+def publish_profile_csv(profiles: DataFrame, root: str) -> str:
+    """Write a new CSV version under ``root``; returns its folder."""
+    path = new_version(root)
+    write_profile_csv(profiles, path)
+    return path
+
+
+def write_profile_store(profiles: DataFrame, root: str, csv_fallback: str | None = None,
+                        fmt: str = "parquet") -> tuple[str, str]:
+    """Publish a new version of the profile table; on failure fall back to CSV.
+
+    Returns (sink used, folder written).
+    """
+    path = new_version(root)
     try:
-        profiles.select(PROFILE_COLUMNS).write.mode("overwrite").format(fmt).save(path)
-        return fmt
+        profiles.select(PROFILE_COLUMNS).write.format(fmt).save(path)
+        return fmt, path
     except Exception as exc:  # the fallback exists for any failure of the main sink
         if csv_fallback is None:
             raise
         log.warning("profile table write failed (%s); writing CSV fallback", exc)
-        write_profile_csv(profiles, csv_fallback)
-        return "csv"
+        return "csv", publish_profile_csv(profiles, csv_fallback)
+
+
+def read_latest_profiles(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """The newest stored version of the profile table under ``root``."""
+    return read_profile_store(spark, latest_version(spark, root), fmt)
 
 
 def read_profile_store(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -85,9 +103,11 @@ def profile_documents(profiles: DataFrame) -> DataFrame:
     return profiles.select("customer_unique_id", doc.alias("document"))
 
 
-def write_profile_documents(profiles: DataFrame, path: str) -> None:
-    """JSON lines, one document per line, replacing earlier output."""
-    profile_documents(profiles).select("document").write.mode("overwrite").text(path)
+def write_profile_documents(profiles: DataFrame, root: str) -> str:
+    """Publish a new version of JSON lines (one document per line); returns its folder."""
+    path = new_version(root)
+    profile_documents(profiles).select("document").write.text(path)
+    return path
 
 
 def read_profile_documents(spark: SparkSession, path: str) -> DataFrame:

@@ -9,10 +9,11 @@ Stream: the same decoding and scoring per micro-batch, with retries removed
 by Spark's watermark-bounded deduplication on ``request_id`` (event time is
 ``received_at``; since requests are read in arrival order no request is late,
 and the dedup state only holds ids inside the retry window). Each micro-batch
-writes its scores and rejects under its own batch folder with overwrite, so a
-batch replayed after a failure replaces its own output and never repeats a
-request; the checkpoint records progress so a restart neither loses nor
-repeats one.
+writes its scores and rejects as a new version inside its own batch folder,
+and readers take the newest complete version of each batch, so a batch
+replayed after a failure supersedes its earlier attempt without deleting it
+and never repeats a request; the checkpoint records progress so a restart
+neither loses nor repeats one.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ from propensa.operators import features as feats
 from propensa.operators.network import Params
 from propensa.operators.preprocessing import Preprocessor
 from propensa.operators.scoring import score_frame
-from propensa.schemas import REQUEST_FIELDS
+from propensa.schemas import REQUEST_FIELDS, SCORE_SCHEMA
+from propensa.sources.versions import latest_per_folder, new_version
 
 REQUEST_COLUMNS = [n for n, _ in REQUEST_FIELDS]
 RETRY_WINDOW = "7 days"
@@ -84,9 +86,8 @@ def start_scoring_stream(spark: SparkSession, source: str, out_dir: str, pre: Pr
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = decoded(batch.drop("_event")).persist()
         scores = scores_for_requests(valid_requests(rows), pre, params)
-        scores.write.mode("overwrite").parquet(os.path.join(out_dir, "scores", f"batch={batch_id}"))
-        rejected_requests(rows).write.mode("overwrite").parquet(
-            os.path.join(out_dir, "rejects", f"batch={batch_id}"))
+        scores.write.parquet(new_version(os.path.join(out_dir, "scores", f"batch={batch_id}")))
+        rejected_requests(rows).write.parquet(new_version(os.path.join(out_dir, "rejects", f"batch={batch_id}")))
         rows.unpersist()
 
     writer = (deduped.writeStream.foreachBatch(write_batch)
@@ -95,7 +96,15 @@ def start_scoring_stream(spark: SparkSession, source: str, out_dir: str, pre: Pr
     return writer.start()
 
 
+SCORE_OUTPUT_SCHEMA = "request_id bigint, " + ", ".join(
+    f"{f.name} {f.dataType.simpleString()}" for f in SCORE_SCHEMA.fields)
+REJECT_OUTPUT_SCHEMA = "request_id bigint, payload string, reason string"
+
+
 def read_stream_output(spark: SparkSession, out_dir: str, part: str = "scores") -> DataFrame:
-    path = os.path.join(out_dir, part)
-    df = spark.read.option("basePath", path).parquet(path)
-    return df.drop("batch")
+    """Everything the stream wrote to ``part``: the newest complete attempt of each batch."""
+    schema = SCORE_OUTPUT_SCHEMA if part == "scores" else REJECT_OUTPUT_SCHEMA
+    paths = latest_per_folder(spark, os.path.join(out_dir, part))
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)

@@ -101,9 +101,23 @@ def test_store_falls_back_to_csv(spark):
     blocked = os.path.join(root, "table")
     with open(blocked, "w") as fh:  # a plain file where the table folder should go
         fh.write("x")
-    sink = profile_store.write_profile_store(df, blocked, csv_fallback=os.path.join(root, "csv"), fmt="nosuchformat")
-    assert sink == "csv"
-    assert profile_store.read_profile_store(spark, os.path.join(root, "csv"), fmt="csv").count() == 3
+    sink, path = profile_store.write_profile_store(df, blocked, csv_fallback=os.path.join(root, "csv"),
+                                                   fmt="nosuchformat")
+    assert sink == "csv" and path.startswith(os.path.join(root, "csv"))
+    assert profile_store.read_profile_store(spark, path, fmt="csv").count() == 3
+    assert profile_store.read_latest_profiles(spark, os.path.join(root, "csv"), fmt="csv").count() == 3
+
+
+def test_newer_versions_replace_without_deleting(spark):
+    from propensa.sources.versions import list_versions
+    root = os.path.join(tempfile.mkdtemp(prefix="propensa-ver-"), "profiles")
+    first = spark.createDataFrame(ODD_PROFILES[:1], PROFILE_SCHEMA)
+    second = spark.createDataFrame(ODD_PROFILES, PROFILE_SCHEMA)
+    _, p1 = profile_store.write_profile_store(first, root)
+    _, p2 = profile_store.write_profile_store(second, root)
+    assert list_versions(spark, root) == [p1, p2]
+    assert profile_store.read_latest_profiles(spark, root).count() == 3
+    assert profile_store.read_profile_store(spark, p1).count() == 1
 
 
 def test_raw_csv_scan_keeps_quoted_line_breaks(spark):
