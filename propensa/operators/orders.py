@@ -4,7 +4,9 @@ Line, payment and review tables are reduced to one row per ``order_id``
 *before* they meet the purchases, so the joins never fan out items x payments
 x reviews. The three reductions and the purchase side are all hash-partitioned
 on ``order_id``, which lets the three left joins run without further
-exchanges. Distinct counts use ``size(collect_set(..))``: the sets are bounded
+exchanges. Sums and means of doubles are exact (see
+:mod:`propensa.functions.numbers`), so they do not depend on partitioning.
+Distinct counts use ``size(collect_set(..))``: the sets are bounded
 by the category and payment-type vocabularies, and this keeps each reduction
 to a single shuffle with map-side combining.
 """
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propensa import config
+from propensa.functions.numbers import exact_avg, exact_sum
 from propensa.operators.cleaning import state_to_region
 
 
@@ -57,8 +60,8 @@ def geo_by_zip(geo: DataFrame, regions: dict[str, list[str]] | None = None) -> D
         geo.filter(F.col("geolocation_zip_code_prefix").isNotNull())
         .groupBy("geolocation_zip_code_prefix")
         .agg(
-            F.avg("geolocation_lat").alias("lat_promedio"),
-            F.avg("geolocation_lng").alias("lng_promedio"),
+            exact_avg("geolocation_lat").alias("lat_promedio"),
+            exact_avg("geolocation_lng").alias("lng_promedio"),
             F.min("geolocation_state").alias("geolocation_state"),
         )
     )
@@ -72,9 +75,9 @@ def items_per_order(items: DataFrame) -> DataFrame:
         .groupBy("order_id")
         .agg(
             F.count("order_item_id").alias("num_items"),
-            F.avg("price").alias("ticket_promedio"),
-            F.coalesce(F.sum("price"), F.lit(0.0)).alias("ticket_total"),
-            F.coalesce(F.sum("freight_value"), F.lit(0.0)).alias("flete_total"),
+            exact_avg("price").alias("ticket_promedio"),
+            F.coalesce(exact_sum("price"), F.lit(0.0)).alias("ticket_total"),
+            F.coalesce(exact_sum("freight_value"), F.lit(0.0)).alias("flete_total"),
             F.size(F.collect_set("category")).cast("bigint").alias("categorias_distintas"),
         )
     )
@@ -88,7 +91,7 @@ def payments_per_order(payments: DataFrame) -> DataFrame:
         .agg(
             F.size(F.collect_set("payment_type")).cast("bigint").alias("metodos_pago"),
             F.max("payment_installments").alias("cuotas_maximas"),
-            F.sum("payment_value").alias("valor_total_pagado"),
+            exact_sum("payment_value").alias("valor_total_pagado"),
             F.max(F.when(F.col("payment_type") == config.CREDIT_CARD, 1).otherwise(0)).alias("uso_credito"),
         )
     )
@@ -100,7 +103,7 @@ def reviews_per_order(reviews: DataFrame) -> DataFrame:
         reviews.filter(F.col("order_id").isNotNull())
         .groupBy("order_id")
         .agg(
-            F.avg("review_score").alias("score_promedio"),
+            exact_avg("review_score").alias("score_promedio"),
             F.max("review_negativa").alias("review_negativa"),
         )
     )

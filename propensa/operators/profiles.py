@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from propensa import config
 from propensa.functions.dates import at_least, day_diff
+from propensa.functions.numbers import exact_avg
 from propensa.operators import cleaning, orders
 from propensa.schemas import PROFILE_COLUMNS, PROFILE_SCHEMA
 
@@ -38,11 +39,11 @@ def customer_rollup(facts: DataFrame) -> DataFrame:
         .groupBy("customer_unique_id")
         .agg(
             F.count("order_id").alias("total_ordenes"),
-            F.avg("ticket_total").alias("ticket_promedio_historico"),
+            exact_avg("ticket_total").alias("ticket_promedio_historico"),
             F.max("ticket_total").alias("ticket_maximo"),
             F.max("cuotas_maximas").alias("cuotas_maximas_historico"),
             F.max("uso_credito").alias("uso_credito_historico"),
-            F.avg("score_promedio").alias("score_promedio_historico"),
+            exact_avg("score_promedio").alias("score_promedio_historico"),
             F.coalesce(F.sum("review_negativa"), F.lit(0)).cast("bigint").alias("reviews_negativas"),
             F.avg("dias_entrega").alias("dias_entrega_promedio"),
             F.avg("dias_retraso").alias("retrasos_promedio"),
