@@ -45,3 +45,36 @@ def test_contract_violations_are_reported(spark):
     assert (r["rows"], r["null_ids"], r["bad_labels"], r["passed"]) == (4, 1, 3, False)
     with pytest.raises(ProfileContractError, match="1 null ids, 3 bad labels"):
         assert_profile_contract(bad)
+
+
+def test_hot_product_join_is_split_by_adaptive_execution(spark):
+    from pyspark.sql import functions as F
+
+    from propensa.operators import orders
+
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    old = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        # half of all lines name one product, as a best-seller does
+        lines = spark.range(40000).select(
+            F.col("id").cast("string").alias("order_id"), F.lit(1).alias("order_item_id"),
+            F.when(F.col("id") % 2 == 0, F.lit("hot")).otherwise((F.col("id") % 1000).cast("string"))
+            .alias("product_id"), F.lit(1.0).alias("price"), F.lit(0.5).alias("freight_value"))
+        cats = spark.range(1000).select(F.col("id").cast("string").alias("product_id"), F.lit("c").alias("category")) \
+            .unionByName(spark.createDataFrame([("hot", "h")], "product_id string, category string"))
+        joined = orders.items_with_category(lines, cats)
+        rows = joined.collect()
+        assert len(rows) == 40000 and sum(r["category"] == "h" for r in rows) == 20000
+        assert "SortMergeJoin(skew=true)" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
