@@ -17,13 +17,18 @@ DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}
 MICROS_PER_DAY = 86_400_000_000
 
 
-def parse_timestamp(text: Column) -> Column:
+def parse_timestamp(text: Column, fmt: str | None = None) -> Column:
     """Parse date text into ``timestamp_ntz``; invalid text gives null.
 
     Each row is parsed on its own: no format is inferred from other rows.
-    Impossible calendar dates (2018-02-30, 0000-00-00) fail the cast.
+    Impossible calendar dates (2018-02-30, 0000-00-00) fail the cast. By
+    default the text must be an ISO date with an optional time; ``fmt`` (a
+    Spark datetime pattern such as ``dd/MM/yyyy HH:mm``) parses an export
+    that uses one known layout instead.
     """
     t = F.trim(text)
+    if fmt is not None:
+        return F.try_to_timestamp(t, F.lit(fmt)).cast("timestamp_ntz")
     return F.when(t.rlike(DATE_TEXT_PATTERN), t.try_cast("timestamp_ntz"))
 
 

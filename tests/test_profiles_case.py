@@ -130,3 +130,9 @@ def test_profile_plan_has_no_python_and_no_cartesian_product(hand_raw):
     plan = build_profiles(hand_raw)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_date_text_with_an_explicit_format(spark):
+    df = spark.createDataFrame([("31/01/2018 10:00",), ("2018-01-31 10:00:00",), ("31/02/2018 10:00",)], "t string")
+    got = [r[0] for r in df.select(parse_timestamp(F.col("t"), "dd/MM/yyyy HH:mm")).collect()]
+    assert got == [dt.datetime(2018, 1, 31, 10), None, None]
