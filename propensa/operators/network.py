@@ -13,7 +13,6 @@ the preceding layer once per worker.
 
 from __future__ import annotations
 
-import os
 
 import numpy as np
 import pandas as pd
@@ -258,7 +257,3 @@ def with_prediction(df: DataFrame, p: Params, features: str = "features",
     return df.withColumn("_pred", pred).withColumns({
         "logit": F.col("_pred.logit"), "probability": F.col("_pred.probability"),
     }).drop("_pred")
-
-
-def default_weights_dir(root: str, tag: str) -> str:
-    return os.path.join(root, "weights", tag)

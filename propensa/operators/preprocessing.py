@@ -14,7 +14,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from propensa import config
 from propensa.operators import features as feats
@@ -141,8 +140,3 @@ def fit_preprocessor(profiles: DataFrame) -> Preprocessor:
     return Preprocessor(means=means, scales=scales, median_ticket=median,
                         vocabulary=fit_vocabulary(profiles))
 
-
-SCALER_SCHEMA = T.StructType([
-    T.StructField("position", T.IntegerType()), T.StructField("feature", T.StringType()),
-    T.StructField("mean", T.DoubleType()), T.StructField("scale", T.DoubleType()),
-])

@@ -19,14 +19,6 @@ from propensa.functions.numbers import exact_avg
 from propensa.operators import cleaning, orders
 from propensa.schemas import PROFILE_COLUMNS, PROFILE_SCHEMA
 
-ROLLUP_COLUMNS = [
-    "customer_unique_id", "total_ordenes", "ticket_promedio_historico", "ticket_maximo",
-    "cuotas_maximas_historico", "uso_credito_historico", "score_promedio_historico",
-    "reviews_negativas", "dias_entrega_promedio", "retrasos_promedio",
-    "categorias_exploradas", "region", "primera_compra", "ultima_compra",
-]
-
-
 def customer_rollup(facts: DataFrame) -> DataFrame:
     """Roll order facts up to one row per person (null person ids are dropped).
 
