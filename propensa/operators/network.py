@@ -13,7 +13,6 @@ the preceding layer once per worker.
 
 from __future__ import annotations
 
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
