@@ -233,7 +233,10 @@ def train_network(train: DataFrame, holdout: DataFrame, pos_weight: float, num_r
             t = int(avg["t"])
         batches = avg.get("batches", 0)
         epoch_loss = avg["loss_sum"] / batches if batches else float("nan")
-        metrics = ranking_metrics(nn.with_prediction(holdout, params)).first()
+        # Two jobs read the holdout scores (the range cut, then the sums): keep them once.
+        scored = nn.with_prediction(holdout, params).select("label", "probability").persist()
+        metrics = ranking_metrics(scored).first()
+        scored.unpersist()
         history.append({"epoch": epoch, "loss": epoch_loss, "auprc": metrics["average_precision"],
                         "auroc": metrics["roc_auc"], "learning_rate": lr})
         weights.append({k: a.copy() for k, a in params.items()})
