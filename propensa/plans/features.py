@@ -73,12 +73,14 @@ med AS (SELECT median(ticket_promedio_historico) AS m FROM profiles),
 feat AS (
   SELECT p.*,
     0.0 AS ratio_flete_ticket,
-    coalesce(total_ordenes / CASE WHEN antiguedad_dias / 30.0 < 1.0 THEN 1.0 ELSE antiguedad_dias / 30.0 END, 0.0)
-      AS frecuencia_compra,
-    CASE WHEN total_ordenes > 1 THEN 1 ELSE 0 END AS es_recurrente,
-    CASE WHEN ticket_maximo > (SELECT m FROM med) THEN 1 ELSE 0 END AS alto_valor_train,
-    CASE WHEN ticket_maximo > ticket_promedio_historico THEN 1 ELSE 0 END AS alto_valor_serve
-  FROM profiles p
+    coalesce(p.total_ordenes / CASE WHEN p.antiguedad_dias / 30.0 < 1.0 THEN 1.0 ELSE p.antiguedad_dias / 30.0 END,
+      0.0) AS frecuencia_compra,
+    CASE WHEN p.total_ordenes > 1 THEN 1 ELSE 0 END AS es_recurrente,
+    CASE WHEN p.ticket_maximo > (SELECT m FROM med) THEN 1 ELSE 0 END AS alto_valor_train,
+    -- max strictly above the mean, stated exactly: max * count > sum
+    CASE WHEN CAST(p.ticket_maximo AS DECIMAL(38,12)) * r.ticket_count > r.ticket_sum_exact
+         THEN 1 ELSE 0 END AS alto_valor_serve
+  FROM profiles p LEFT JOIN rollup r ON p.customer_unique_id = r.customer_unique_id
 ),
 feat2 AS (
   SELECT *, coalesce(CAST(0.4 AS DOUBLE) * score_promedio_historico

@@ -75,8 +75,9 @@ iwc AS (
 
 ITEMS_SQL_CTE = CATEGORIES_SQL_CTE + """,
 ipo AS (
-  SELECT order_id, count(order_item_id) AS num_items, avg(price) AS ticket_promedio,
-    coalesce(sum(price), 0) AS ticket_total, coalesce(sum(freight_value), 0) AS flete_total,
+  SELECT order_id, count(order_item_id) AS num_items, avg(CAST(price AS DECIMAL(38,12))) AS ticket_promedio,
+    coalesce(CAST(sum(CAST(price AS DECIMAL(38,12))) AS DOUBLE), 0) AS ticket_total,
+    coalesce(CAST(sum(CAST(freight_value AS DECIMAL(38,12))) AS DOUBLE), 0) AS flete_total,
     count(DISTINCT category) AS categorias_distintas
   FROM iwc WHERE order_id IS NOT NULL GROUP BY order_id
 )"""
@@ -90,21 +91,23 @@ pay AS (
 ),
 ppo AS (
   SELECT order_id, count(DISTINCT payment_type) AS metodos_pago,
-    max(payment_installments) AS cuotas_maximas, sum(payment_value) AS valor_total_pagado,
+    max(payment_installments) AS cuotas_maximas,
+    CAST(sum(CAST(payment_value AS DECIMAL(38,12))) AS DOUBLE) AS valor_total_pagado,
     max(CASE WHEN payment_type = 'credit_card' THEN 1 ELSE 0 END) AS uso_credito
   FROM pay WHERE order_id IS NOT NULL GROUP BY order_id
 )"""
 
 REVIEWS_PER_ORDER_SQL_CTE = REVIEWS_SQL_CTE + """,
 rpo AS (
-  SELECT order_id, avg(review_score) AS score_promedio, max(review_negativa) AS review_negativa
+  SELECT order_id, avg(CAST(review_score AS DECIMAL(38,12))) AS score_promedio,
+    max(review_negativa) AS review_negativa
   FROM rvn WHERE order_id IS NOT NULL GROUP BY order_id
 )"""
 
 GEO_SQL_CTE = f"""
 gz AS (
-  SELECT geolocation_zip_code_prefix, avg(geolocation_lat) AS lat_promedio,
-    avg(geolocation_lng) AS lng_promedio, min(geolocation_state) AS st
+  SELECT geolocation_zip_code_prefix, avg(CAST(geolocation_lat AS DECIMAL(38,12))) AS lat_promedio,
+    avg(CAST(geolocation_lng AS DECIMAL(38,12))) AS lng_promedio, min(geolocation_state) AS st
   FROM geo_points WHERE geolocation_zip_code_prefix IS NOT NULL
   GROUP BY geolocation_zip_code_prefix
 ),
@@ -135,18 +138,20 @@ facts AS (
 rollup AS (
   SELECT customer_unique_id,
     count(order_id) AS total_ordenes,
-    avg(ticket_total) AS ticket_promedio_historico,
+    avg(CAST(ticket_total AS DECIMAL(38,12))) AS ticket_promedio_historico,
     max(ticket_total) AS ticket_maximo,
     max(cuotas_maximas) AS cuotas_maximas_historico,
     max(uso_credito) AS uso_credito_historico,
-    avg(score_promedio) AS score_promedio_historico,
+    avg(CAST(score_promedio AS DECIMAL(38,12))) AS score_promedio_historico,
     CAST(coalesce(sum(review_negativa), 0) AS BIGINT) AS reviews_negativas,
     avg(dias_entrega) AS dias_entrega_promedio,
     avg(dias_retraso) AS retrasos_promedio,
     CAST(coalesce(sum(categorias_distintas), 0) AS BIGINT) AS categorias_exploradas,
     arg_min(region, order_id) FILTER (WHERE region IS NOT NULL) AS region,
     min(purchase_ts) AS primera_compra,
-    max(purchase_ts) AS ultima_compra
+    max(purchase_ts) AS ultima_compra,
+    sum(CAST(ticket_total AS DECIMAL(38,12))) AS ticket_sum_exact,
+    count(ticket_total) AS ticket_count
   FROM facts WHERE customer_unique_id IS NOT NULL GROUP BY customer_unique_id
 ),
 tenure AS (
