@@ -55,11 +55,12 @@ class Preprocessor:
         return (F.array_position(vocab, region) - 1).cast("int")
 
     # -- tables ----------------------------------------------------------------
-    def training_table(self, profiles: DataFrame) -> DataFrame:
-        """customer_unique_id, scaled training features, region index and label."""
+    def training_table(self, profiles: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+        """customer_unique_id, scaled training features, region index and label (plus ``keep`` columns)."""
         d = feats.with_feature_vector(profiles, feats.MEDIAN_RULE, self.median_ticket, name="raw_features")
         region = F.coalesce(F.col("region"), F.lit(config.UNKNOWN_REGION))
         return d.select(
+            *keep,
             "customer_unique_id",
             self.scaled(F.col("raw_features")).alias("features"),
             self.region_index(self.fallback_region(region)).alias("region_encoded"),

@@ -22,7 +22,9 @@ from propensa.operators.quality import imbalance_ratio
 from propensa.operators.sampling import stratified_split as split_rows
 from propensa.operators.sampling import weighted_resample as resample_rows
 from propensa.operators.training import TrainConfig, TrainResult, train_network as fit_network
+from propensa.operators.preprocessing import fit_preprocessor
 from propensa.plans.features import TRAINING_TABLE_SQL_CTE, fitted, training_state
+from propensa.plans.profiles import stored_profiles
 from propensa.session import run_dir, store_dir
 from propensa.sources.versions import new_version
 
@@ -78,12 +80,30 @@ def weighted_log_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- split and resample ---------------------------------------------------------
 
-def split_table(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, Preprocessor]:
-    """(profiles, persisted training table with its split column, preprocessor)."""
-    profiles, table, pre = training_state(spark, tables_dir)
-    path = run_dir(spark, "split")
-    split_rows(table).write.parquet(path)
-    return profiles, spark.read.parquet(path), pre
+def split_table(spark: SparkSession, tables_dir: str, fit_on_training_rows: bool = False
+                ) -> tuple[DataFrame, DataFrame, Preprocessor]:
+    """(profiles, persisted training table with its split column, preprocessor).
+
+    By default the preprocessor is fitted on all profiles before the split.
+    With ``fit_on_training_rows`` the profiles are split first (the split
+    depends only on id and label, so the holdout is the same) and the scaler,
+    median and vocabulary see the training rows only, keeping holdout
+    statistics out of the model's inputs.
+    """
+    if not fit_on_training_rows:
+        profiles, table, pre = training_state(spark, tables_dir)
+        path = run_dir(spark, "split")
+        split_rows(table).write.parquet(path)
+        return profiles, spark.read.parquet(path), pre
+    profiles = stored_profiles(spark, tables_dir)
+    path = run_dir(spark, "split_profiles")
+    split_rows(profiles.withColumn("label", F.col("propenso_credito").cast("int"))).drop("label") \
+        .write.parquet(path)
+    split = spark.read.parquet(path)
+    pre = fit_preprocessor(split.filter(F.col("split") == "train").drop("split"))
+    table_path = run_dir(spark, "split")
+    pre.training_table(split, keep=("split",)).write.parquet(table_path)
+    return profiles, spark.read.parquet(table_path), pre
 
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,10 +121,11 @@ def weighted_resample(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- training -----------------------------------------------------------------------
 
-def run_training(spark: SparkSession, tables_dir: str, cfg: TrainConfig | None = None
+def run_training(spark: SparkSession, tables_dir: str, cfg: TrainConfig | None = None,
+                 fit_on_training_rows: bool = False
                  ) -> tuple[TrainResult, DataFrame, DataFrame, Preprocessor, int]:
     """Split, train and evaluate. Returns (result, train rows, holdout rows, preprocessor, pos_weight)."""
-    profiles, table, pre = split_table(spark, tables_dir)
+    profiles, table, pre = split_table(spark, tables_dir, fit_on_training_rows)
     pw = _pos_weight(profiles)
     train = table.filter(F.col("split") == "train")
     holdout = table.filter(F.col("split") == "holdout")

@@ -174,3 +174,17 @@ def test_tree_average_equals_weighted_mean(spark):
         expect = (np.array([r[5 + i] for r in rows]) * w[:, None]).sum(axis=0) / w.sum()
         assert np.allclose(avg[c], expect, rtol=1e-12)
     assert avg["rows"] == w.sum() and avg["batches"] == 30 and avg["t"] == 14
+
+
+def test_fitting_on_training_rows_keeps_the_holdout(spark, sf001):
+    _, base, pre_all = model.split_table(spark, sf001)
+    _, only, pre_train = model.split_table(spark, sf001, fit_on_training_rows=True)
+    hold = lambda t: {r[0] for r in t.filter("split = 'holdout'").select("customer_unique_id").collect()}
+    assert hold(base) == hold(only)
+    assert pre_train.means != pre_all.means
+    train_profiles = features.fitted(spark, sf001)[0].join(
+        only.filter("split = 'train'").select("customer_unique_id"), "customer_unique_id")
+    from propensa.operators.ranking import exact_median
+    assert pre_train.median_ticket == exact_median(train_profiles, "ticket_promedio_historico")
+    result, *_ = model.run_training(spark, sf001, TrainConfig(epochs=2), fit_on_training_rows=True)
+    assert len(result.history) == 2
