@@ -492,27 +492,32 @@ ZERO_FILL_NUMERIC_SQL = ORDER_FACTS_SQL_CTE + " SELECT * FROM profiles"
 # --- data quality ------------------------------------------------------------
 
 def data_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw row counts and counts of the known dirty-data cases."""
+    """Raw row counts and counts of the known dirty-data cases.
+
+    Each raw table is read once: its row count and its checks are one
+    aggregation, and the one-row results are unpivoted into (check, value).
+    """
     r = read_raw_tables(spark, tables_dir)
-    rows = raw_row_counts(r).select(
-        F.concat(F.lit("rows_"), "table_name").alias("check_name"), F.col("row_count").alias("value"))
     od = cleaning.parse_order_dates(r["purchases"])
     d = day_diff(F.col("purchase_ts"), F.col("delivered_ts"))
-    order_checks = od.agg(
-        F.count_if(F.col("approved_ts").isNull()).alias("approvals_missing"),
-        F.count_if(F.col("delivered_ts").isNull()).alias("undelivered"),
-        F.count_if(d < 0).alias("negative_delivery_days"),
-    )
-    pay_checks = r["order_payments"].agg(F.count_if(F.col("payment_value") < 0).alias("payment_reversals"))
-    rev_checks = r["order_reviews"].agg(
-        F.count_if(F.col("review_comment_message").isNull()).alias("reviews_without_comment"))
-
-    def unpivot(df: DataFrame) -> DataFrame:
-        return df.unpivot([], df.columns, "check_name", "value")
-
-    return (rows.unionByName(unpivot(order_checks)).unionByName(unpivot(pay_checks))
-            .unionByName(unpivot(rev_checks))
-            .select("check_name", F.col("value").cast("bigint")))
+    checks = {
+        "purchases": [
+            F.count_if(F.col("approved_ts").isNull()).alias("approvals_missing"),
+            F.count_if(F.col("delivered_ts").isNull()).alias("undelivered"),
+            F.count_if(d < 0).alias("negative_delivery_days"),
+        ],
+        "order_payments": [F.count_if(F.col("payment_value") < 0).alias("payment_reversals")],
+        "order_reviews": [F.count_if(F.col("review_comment_message").isNull()).alias("reviews_without_comment")],
+    }
+    parts = []
+    for table in RAW_TABLE_NAMES:
+        df = od if table == "purchases" else r[table]
+        row = df.agg(F.count(F.lit(1)).alias(f"rows_{table}"), *checks.get(table, []))
+        parts.append(row.unpivot([], row.columns, "check_name", "value"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.select("check_name", F.col("value").cast("bigint"))
 
 
 DATA_QUALITY_COUNTS_SQL = ("WITH " + ORDER_DAYS_SQL_CTE + " "
