@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-# Reference date that tenure and recency are measured against.
+# Cutoff date that tenure and recency are measured against.
 CUTOFF = _dt.datetime(2018, 10, 1, 0, 0, 0)
 
 # Macro-region of each Brazilian state code (exact, case-sensitive match).

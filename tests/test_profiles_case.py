@@ -21,6 +21,7 @@ def _table(spark, name, rows):
 
 @pytest.fixture(scope="module")
 def hand_raw(spark):
+    # A tiny marketplace made up for the test, small enough to work out by hand.
     orders = [
         ("o1", "k1", "2018-01-01 10:00:00", "2018-01-11 09:00:00", "2018-01-08 00:00:00"),
         ("o2", "k2", "2018-06-01 12:00:00", "2018-06-01 11:00:00", "2018-06-10 00:00:00"),
