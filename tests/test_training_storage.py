@@ -188,3 +188,38 @@ def test_fitting_on_training_rows_keeps_the_holdout(spark, sf001):
     assert pre_train.median_ticket == exact_median(train_profiles, "ticket_promedio_historico")
     result, *_ = model.run_training(spark, sf001, TrainConfig(epochs=2), fit_on_training_rows=True)
     assert len(result.history) == 2
+
+
+def test_csv_without_timestamps_reads_them_as_null(spark):
+    from propensa.schemas import PROFILE_COLUMNS
+    df = spark.createDataFrame(ODD_PROFILES, PROFILE_SCHEMA).drop("primera_compra", "ultima_compra")
+    path = os.path.join(tempfile.mkdtemp(prefix="propensa-csv2-"), "p")
+    df.write.options(**profile_store.CSV_OPTIONS).csv(path)
+    back = profile_store.read_profile_store(spark, path, fmt="csv")
+    assert back.columns == PROFILE_COLUMNS
+    assert back.filter("primera_compra IS NOT NULL OR ultima_compra IS NOT NULL").count() == 0
+    assert back.count() == 3
+
+
+def test_unreadable_raw_values_become_null(spark):
+    root = tempfile.mkdtemp(prefix="propensa-raw-")
+    # made-up rows: a zip prefix that is not a number and a price given as text
+    spark.createDataFrame(
+        [("c1", "u1", "01037x", "sp city", "SP"), ("c2", "u2", "1037", "x", "RJ")],
+        "customer_id string, customer_unique_id string, customer_zip_code_prefix string, "
+        "customer_city string, customer_state string").write.parquet(os.path.join(root, "shoppers.parquet"))
+    rows = sorted(read_raw_table(spark, root, "shoppers").collect())
+    assert [r["customer_zip_code_prefix"] for r in rows] == [None, 1037]
+
+
+def test_documents_carry_exactly_the_profile_keys(spark):
+    import json
+
+    from propensa.schemas import PROFILE_COLUMNS
+    docs = profile_store.profile_documents(spark.createDataFrame(ODD_PROFILES, PROFILE_SCHEMA)).collect()
+    for d in docs:
+        obj = json.loads(d["document"])
+        assert sorted(obj) == sorted(PROFILE_COLUMNS)
+        assert obj["customer_unique_id"] == d["customer_unique_id"]
+    first = json.loads([d for d in docs if d["customer_unique_id"] == "a,b"][0]["document"])
+    assert first["primera_compra"] == "2018-01-02 03:04:05" and first["region"] == 'Sul "x"'
