@@ -138,3 +138,12 @@ def test_serving_defaults_for_absent_columns(spark):
     assert d["frecuencia_compra"] == 1.0
     assert d["score_comportamiento"] == pytest.approx(0.4 * 3 + 0.3 * 1 + 0.3 * 1)
     assert d["features"][0] == 0.0 and d["features"][2] == 100.0 and d["features"][10] == 0.0
+
+
+def test_promised_row_orders(spark, sf0001):
+    seg = [(r["segmento"], r["customers"]) for r in scoring_jobs.segment_distribution(spark, sf0001).collect()]
+    assert seg == sorted(seg, key=lambda s: (-s[1], s[0]))
+    top = [r["customer_unique_id"] for r in scoring_jobs.top_candidates(spark, sf0001).collect()]
+    assert top == sorted(top) and len(top) <= 10
+    summary = scoring_jobs.campaign_summary(spark, sf0001).first()
+    assert [c["customer_unique_id"] for c in summary["top_candidatos"]] == top
