@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensa.llm import mixing, quality, secrets, url_filter
+from propensa.llm import decontaminate, mixing, quality, secrets, url_filter
 from propensa.llm.common import held_out, one_label_each, stored, table
 
 #: (verdict, host, path)
@@ -50,3 +50,14 @@ def scan_secrets(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", count("assign"), count("access"), count("hex"),
         F.sha2(secrets.span_list(plain), 256).alias("base_sha256"), secrets.span_list(F.col("secrets")).alias("spans"),
     )
+
+
+def match_benchmark(spark: SparkSession, tables: str) -> DataFrame:
+    """Benchmark passages in each document: words hit, items found and a digest of their ids."""
+    docs = table(spark, tables, "documents").select("doc_id", "text")
+    hits = decontaminate.match_benchmark(docs, table(spark, tables, "benchmark")).select("doc_id", "benchmark_hits.*")
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return hits.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.sort_array("items"), ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
+    )
