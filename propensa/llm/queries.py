@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensa.llm import decontaminate, mixing, quality, secrets, url_filter
+from propensa.llm import decontaminate, mixing, quality, secrets, toxicity, url_filter
 from propensa.llm.common import held_out, one_label_each, stored, table
 
 #: (verdict, host, path)
@@ -61,3 +61,12 @@ def match_benchmark(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join(F.sort_array("items"), ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
     )
+
+
+def score_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity score of each document; a quarter of the ids is held out from learning."""
+    docs, out = table(spark, tables, "documents").select("doc_id", "text"), held_out(F.col("doc_id"), 4, 2)
+    model = toxicity.train(docs, one_label_each(table(spark, tables, "labels"), "toxic").where(~out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.3).cast("int").alias("predicted")
+    )
