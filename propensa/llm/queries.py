@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensa.llm import decontaminate, mixing, quality, secrets, toxicity, url_filter
+from propensa.llm import decontaminate, mixing, near_duplicates, quality, secrets, toxicity, url_filter
 from propensa.llm.common import held_out, one_label_each, stored, table
 
 #: (verdict, host, path)
@@ -70,3 +70,8 @@ def score_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.3).cast("int").alias("predicted")
     )
+
+
+def link_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Near-duplicate class and number of links of each document, on sets of five words."""
+    return near_duplicates.link_texts(table(spark, tables, "documents"))
