@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensa.llm import decontaminate, mixing, near_duplicates, quality, secrets, toxicity, url_filter
+from propensa.llm import decontaminate, mixing, near_duplicates, quality, secrets, toxicity, url_filter, vectors
 from propensa.llm.common import held_out, one_label_each, stored, table
 
 #: (verdict, host, path)
@@ -75,3 +75,8 @@ def score_toxicity(spark: SparkSession, tables: str) -> DataFrame:
 def link_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Near-duplicate class and number of links of each document, on sets of five words."""
     return near_duplicates.link_texts(table(spark, tables, "documents"))
+
+
+def link_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Links and component of each embedding at a cosine of 0.9 or more."""
+    return vectors.link_vectors(table(spark, tables, "embeddings"))
