@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensa.llm import decontaminate, mixing, near_duplicates, quality, secrets, toxicity, url_filter, vectors
+from propensa.llm import decontaminate, mixing, near_duplicates, page_text, quality, secrets, toxicity, url_filter, vectors
 from propensa.llm.common import held_out, one_label_each, stored, table
 
 #: (verdict, host, path)
@@ -80,3 +80,8 @@ def link_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 def link_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     """Links and component of each embedding at a cosine of 0.9 or more."""
     return vectors.link_vectors(table(spark, tables, "embeddings"))
+
+
+def extract_page_text(spark: SparkSession, tables: str) -> DataFrame:
+    """Main text of each page."""
+    return page_text.extract_text(table(spark, tables, "pages")).withColumn("n_chars", F.length("text").cast("long"))
