@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensa.llm import decontaminate, mixing, near_duplicates, page_text, quality, secrets, toxicity, url_filter, vectors
+from propensa.llm import decontaminate, mixing, near_duplicates, page_text, passages, quality, secrets, toxicity, url_filter, vectors
 from propensa.llm.common import held_out, one_label_each, stored, table
 
 #: (verdict, host, path)
@@ -85,3 +85,8 @@ def link_embeddings(spark: SparkSession, tables: str) -> DataFrame:
 def extract_page_text(spark: SparkSession, tables: str) -> DataFrame:
     """Main text of each page."""
     return page_text.extract_text(table(spark, tables, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def remove_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of each document without the passages of earlier ones: sizes and a digest."""
+    return passages.remove_repeated(table(spark, tables, "documents")).withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
