@@ -68,7 +68,8 @@ def window_runs(text: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, ...]:
     inverse = np.cumprod(np.full(len(text), pow(_BASE, -1, 1 << 64), np.uint64))
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_RANDOM[text] * powers, dtype=np.uint64)))
     content = (sums[last + LENGTH] - sums[first]) * inverse[first]
-    return keys[least[first]].view(np.int64), content.view(np.int64), first, last - first + 1
+    # 40 and 56 bits of them: fewer bytes to shuffle, and still 96 bits for each pair of runs.
+    return (keys[least[first]] >> np.uint64(24)).view(np.int64), (content >> np.uint64(8)).view(np.int64), first, last - first + 1
 
 
 def _runs_of(ids: np.ndarray, texts: list[str]) -> pd.DataFrame:
@@ -98,7 +99,7 @@ def _runs_of(ids: np.ndarray, texts: list[str]) -> pd.DataFrame:
     docs = ids[order][doc] if len(doc) else doc
     copy = docs > docs[earliest[same]]
     place = np.array(marks, np.int64)[doc] << PLACE_BITS | at if len(doc) else at
-    return pd.DataFrame({"key": np.where(copy, key ^ (place * 0x5851F42D4C957F2D), key), "content": content, "doc": docs, "place": place, "windows": windows, "copy": copy})
+    return pd.DataFrame({"key": np.where(copy, (place * 0x5851F42D4C957F2D >> 24) & 0xFFFFFF, key), "content": content, "doc": docs, "place": place, "windows": windows, "copy": copy})
 
 
 def _shared_windows(runs: pd.DataFrame) -> pd.DataFrame:
