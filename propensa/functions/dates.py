@@ -17,6 +17,9 @@ DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}
 MICROS_PER_DAY = 86_400_000_000
 
 
+WHITE_SPACE = " \t\n\r\f\v\u00a0"
+
+
 def parse_timestamp(text: Column, fmt: str | None = None) -> Column:
     """Parse date text into ``timestamp_ntz``; invalid text gives null.
 
@@ -26,7 +29,7 @@ def parse_timestamp(text: Column, fmt: str | None = None) -> Column:
     Spark datetime pattern such as ``dd/MM/yyyy HH:mm``) parses an export
     that uses one known layout instead.
     """
-    t = F.trim(text)
+    t = F.btrim(text, F.lit(WHITE_SPACE))
     if fmt is not None:
         return F.try_to_timestamp(t, F.lit(fmt)).cast("timestamp_ntz")
     return F.when(t.rlike(DATE_TEXT_PATTERN), t.try_cast("timestamp_ntz"))

@@ -34,6 +34,11 @@ DECODED_TYPE = T.StructType(
 )
 
 
+def _is_text(value: str) -> bool:
+    """False for text with half a surrogate pair, which JSON can spell but UTF-8 can't hold."""
+    return not any("\ud800" <= c <= "\udfff" for c in value)
+
+
 def decode_payload(text: str | None) -> dict:
     """Decode one payload into the typed fields, or ``{'reason': ...}`` when invalid.
 
@@ -48,6 +53,8 @@ def decode_payload(text: str | None) -> dict:
     cid = obj.get("customer_unique_id")
     if not isinstance(cid, str):
         return {"reason": "missing_id"}
+    if not _is_text(cid):
+        return {"reason": "malformed"}
     out: dict = {"reason": None, "customer_unique_id": cid}
     not_finite = False
     for name in NUMERIC_FIELDS:
@@ -68,12 +75,17 @@ def decode_payload(text: str | None) -> dict:
                 return {"reason": "bad_type"}
             out[name] = str(int(v))
         else:
-            out[name] = float(v)
+            try:
+                out[name] = float(v)
+            except OverflowError:  # a whole number beyond the largest double
+                not_finite = True
     region = obj.get("region")
     if region is None:
         region = REQUEST_DEFAULTS["region"]
     elif not isinstance(region, str):
         return {"reason": "bad_type"}
+    elif not _is_text(region):
+        return {"reason": "malformed"}
     if not_finite:
         return {"reason": "not_finite"}
     out["region"] = region

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propensa import config
-from propensa.functions.dates import at_least, at_most, day_diff, parse_timestamp
+from propensa.functions.dates import WHITE_SPACE, at_least, at_most, day_diff, parse_timestamp
 from propensa.functions.regions import region_of_state
 
 ORDER_DATE_COLUMNS = {
@@ -61,7 +61,7 @@ def fill_review_text(reviews: DataFrame) -> DataFrame:
 
 def normalize_review_score(reviews: DataFrame) -> DataFrame:
     """Score text -> number in [1, 5]; missing or non-numeric -> 3 (default first, clamp second)."""
-    t = F.trim(F.col("review_score"))
+    t = F.btrim(F.col("review_score"), F.lit(WHITE_SPACE))
     parsed = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
     filled = F.coalesce(parsed, F.lit(config.REVIEW_SCORE_DEFAULT))
     clamped = at_most(at_least(filled, config.REVIEW_SCORE_MIN), config.REVIEW_SCORE_MAX)

@@ -61,6 +61,22 @@ def stratified_split(df: DataFrame, label: str = "label", key: str = "customer_u
         "split", F.when(cond, F.lit("holdout")).otherwise(F.lit("train"))).drop("_h")
 
 
+#: Largest expected count of a single draw; larger ones are sums of several draws, since exp(-745) is 0.
+MAX_DRAW = 500
+
+
+def poisson_count(lam: float, key: Column, seed: int, epoch: int) -> Column:
+    """A Poisson(lam) count for each row, from hashes of its key."""
+    draws = max(1, math.ceil(lam / MAX_DRAW))
+    cdf = F.array(*[F.lit(c) for c in poisson_cdf(lam / draws)])
+    below = lambda u: F.size(F.filter(cdf, lambda c: c <= u)).cast("bigint")
+    count = below(uniform(key, seed, epoch))
+    if draws == 1:
+        return count
+    more = F.sequence(F.lit(2), F.lit(draws))
+    return F.aggregate(more, count, lambda n, k: n + below(uniform(key, seed, epoch, k)))
+
+
 def poisson_cdf(lam: float, tail: float = 1e-15) -> list[float]:
     """Cumulative Poisson(lam) probabilities up to where the tail is negligible."""
     if lam <= 0:
@@ -96,9 +112,5 @@ def weighted_resample(train: DataFrame, pos_weight: float, seed: int, epoch: int
     total_w = pos * pos_weight + neg
     lam_pos = n * pos_weight / total_w if total_w else 0.0
     lam_neg = n / total_w if total_w else 0.0
-    cdf_pos = F.array(*[F.lit(c) for c in poisson_cdf(lam_pos)])
-    cdf_neg = F.array(*[F.lit(c) for c in poisson_cdf(lam_neg)])
-    u = uniform(F.col(key), seed, epoch)
-    cdf = F.when(F.col(label) == 1, cdf_pos).otherwise(cdf_neg)
-    copies = F.size(F.filter(cdf, lambda c: c <= u))
-    return train.withColumn("copies", copies.cast("bigint"))
+    count = lambda lam: poisson_count(lam, F.col(key), seed, epoch)
+    return train.withColumn("copies", F.when(F.col(label) == 1, count(lam_pos)).otherwise(count(lam_neg)))

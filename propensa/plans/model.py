@@ -147,8 +147,11 @@ def train_network(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def best_epoch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The epoch with the strictly best holdout AUPRC (no row when all are 0)."""
+    """The epoch with the strictly best holdout AUPRC (no row when all are 0); stores its weights and the last epoch's."""
     result, *_ = run_training(spark, tables_dir)
+    if result.best_epoch is not None:
+        nn.publish_weights(spark, result.best_weights, store_dir(spark, "weights_best_epoch"))
+    nn.publish_weights(spark, result.last_weights, store_dir(spark, "weights_last_epoch"))
     rows = [] if result.best_epoch is None else [(result.best_epoch, result.best_auprc)]
     return spark.createDataFrame(rows, "best_epoch int, best_auprc double")
 
@@ -171,11 +174,15 @@ def run_parameters(result: TrainResult, pw: int, num_regions: int, train_rows: i
     ]
 
 
+def new_run_id() -> str:
+    return f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
 def log_run(spark: SparkSession, result: TrainResult, params: list[tuple[str, str]],
             root: str | None = None) -> str:
     """Append a run's parameters, per-epoch metrics and best AUPRC to the log tables."""
     root = root or store_dir(spark, "training_log")
-    run_id = f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    run_id = new_run_id()
     spark.createDataFrame([(run_id, k, v) for k, v in params], "run string, param string, value string") \
         .write.mode("append").parquet(os.path.join(root, "params"))
     spark.createDataFrame(
@@ -263,7 +270,8 @@ def evaluation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = run_dir(spark, "evaluation_report")
     report.write.parquet(path)
     out = spark.read.parquet(path)
-    out.write.mode("append").parquet(os.path.join(store_dir(spark, "training_log"), "evaluations"))
+    logged = out.withColumn("run", F.lit(new_run_id()))
+    logged.write.mode("append").parquet(os.path.join(store_dir(spark, "training_log"), "evaluations"))
     return out
 
 

@@ -104,10 +104,12 @@ def approx_ticket_median(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profile_contract_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Contract check of the stored profile table."""
+    """Contract check of the stored profile table; a table that breaks it fails the job, naming the violations."""
     _, path = profile_store.write_profile_store(profiles_from_tables(spark, tables_dir),
                                                 store_dir(spark, "profiles_checked"))
-    return quality.profile_contract(profile_store.read_profile_store(spark, path))
+    profiles = profile_store.read_profile_store(spark, path)
+    quality.assert_profile_contract(profiles)
+    return quality.profile_contract(profiles)
 
 
 PROFILE_CONTRACT_CHECK_SQL = ingest.ORDER_FACTS_SQL_CTE + """

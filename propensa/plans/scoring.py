@@ -6,6 +6,7 @@ way (see :mod:`propensa.plans.model`).
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,8 @@ from propensa.plans.features import fitted
 from propensa.plans import model
 from propensa.plans.model import scored_profiles
 from propensa.session import run_dir, store_dir
-from propensa.sources.versions import new_version
+from propensa.sources import profile_store
+from propensa.sources.versions import list_versions, new_version
 from propensa.streaming import requests as rq
 
 KEY = "customer_unique_id"
@@ -34,6 +36,13 @@ def _batch_scores(spark: SparkSession, tables_dir: str, rule: str = feats.OWN_ME
     return scores
 
 
+def _written_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The batch scores as a table, so that a report that reads them several times runs the network once."""
+    path = run_dir(spark, "scores")
+    _batch_scores(spark, tables_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def credit_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """0-1000 score (truncated) and 4-place probability per person."""
     d, _ = scored_profiles(spark, tables_dir)
@@ -72,14 +81,45 @@ def score_profiles_trained(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores
 
 
+def stored_model(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Preprocessor, nn.Params]:
+    """Stored profiles, preprocessor and best-epoch weights for a folder of raw tables.
+
+    Nothing is refitted. Only when nothing is stored yet for the folder are the
+    profiles built and a network trained and stored.
+    """
+    root = store_dir(spark, "campaign_model", hashlib.sha256(tables_dir.encode()).hexdigest()[:16])
+    profiles, preprocessor, weights = (os.path.join(root, part) for part in ("profiles", "preprocessor", "weights"))
+    if not list_versions(spark, weights):
+        result, _, _, pre, _ = model.run_training(spark, tables_dir)
+        profile_store.write_profile_store(fitted(spark, tables_dir)[0], profiles)
+        pre.publish(spark, preprocessor)
+        nn.publish_weights(spark, result.best_weights, weights)  # last, as it marks the whole as stored
+    return (profile_store.read_latest_profiles(spark, profiles), Preprocessor.load_latest(spark, preprocessor),
+            nn.load_latest_weights(spark, weights))
+
+
+def campaign_summary_trained(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row campaign summary of all stored profiles, scored once with the stored trained model."""
+    profiles, pre, params = stored_model(spark, tables_dir)
+    path = new_version(store_dir(spark, "campaign_scores"))
+    scoring.score_profiles(profiles, pre, params)[0].write.parquet(path)
+    return scoring.campaign_summary(spark.read.parquet(path))
+
+
+def score_requests_trained(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the request table as a stream with the stored trained model."""
+    _, pre, params = stored_model(spark, tables_dir)
+    return run_request_stream(spark, tables_dir, pre, params)
+
+
 def candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scored people in the CANDIDATO and PREMIUM segments."""
-    return scoring.candidates(_batch_scores(spark, tables_dir))
+    return scoring.candidates(_written_scores(spark, tables_dir))
 
 
 def top_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first ten candidates by person id."""
-    return scoring.top_candidates(_batch_scores(spark, tables_dir))
+    return scoring.top_candidates(_written_scores(spark, tables_dir))
 
 
 def segment_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,7 +129,7 @@ def segment_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def campaign_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row campaign summary of a scoring run over all profiles."""
-    return scoring.campaign_summary(_batch_scores(spark, tables_dir))
+    return scoring.campaign_summary(_written_scores(spark, tables_dir))
 
 
 # --- scoring requests ------------------------------------------------------------

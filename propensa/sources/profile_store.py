@@ -35,12 +35,22 @@ CSV_OPTIONS = {
     "quote": '"',
     "timestampNTZFormat": CSV_TIMESTAMP,
     "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
+def _text_columns() -> list[str]:
+    return [f.name for f in PROFILE_SCHEMA.fields if f.dataType.simpleString() == "string"]
+
+
 def write_profile_csv(profiles: DataFrame, path: str) -> None:
-    """CSV with a header into the new folder ``path``; null is \\N, empty text is empty."""
-    profiles.select(PROFILE_COLUMNS).write.options(**CSV_OPTIONS).csv(path)
+    """CSV with a header into the new folder ``path``; null is \\N, empty text is empty.
+
+    Text that starts with a backslash gets another one, so that it never looks like null.
+    """
+    marked = {c: F.regexp_replace(c, r"^\\", r"\\\\") for c in _text_columns()}
+    profiles.select(PROFILE_COLUMNS).withColumns(marked).write.options(**CSV_OPTIONS).csv(path)
 
 
 def publish_profile_csv(profiles: DataFrame, root: str) -> str:
@@ -80,6 +90,7 @@ def read_profile_store(spark: SparkSession, path: str, fmt: str = "parquet") ->
     """
     if fmt == "csv":
         df = spark.read.options(**CSV_OPTIONS).csv(path)
+        df = df.withColumns({c: F.regexp_replace(c, r"^\\\\", r"\\") for c in _text_columns() if c in df.columns})
     else:
         df = spark.read.format(fmt).load(path)
     cols = []

@@ -5,10 +5,10 @@ smallest payload text); valid copies become typed, defaulted profiles and
 invalid ones become rejects with a reason, so every id lands in exactly one
 of the two outputs.
 
-Stream: the same decoding and scoring per micro-batch, with retries removed
-by Spark's watermark-bounded deduplication on ``request_id`` (event time is
-``received_at``; since requests are read in arrival order no request is late,
-and the dedup state only holds ids inside the retry window). Each micro-batch
+Stream: the same decoding and scoring per micro-batch, without any state and
+so without a limit on how late a request or its retry may come. Each result
+keeps the arrival time and payload of its copy, and readers take the earliest
+copy of each id over all batches, scores and rejects alike. Each micro-batch
 writes its scores and rejects as a new version inside its own batch folder,
 and readers take the newest complete version of each batch, so a batch
 replayed after a failure supersedes its earlier attempt without deleting it
@@ -32,7 +32,7 @@ from propensa.schemas import REQUEST_FIELDS, SCORE_SCHEMA
 from propensa.sources.versions import latest_per_folder, new_version
 
 REQUEST_COLUMNS = [n for n, _ in REQUEST_FIELDS]
-RETRY_WINDOW = "7 days"
+COPY = ("received_at", "payload")  # which copy of a request a result comes from
 
 
 def first_copies(requests: DataFrame) -> DataFrame:
@@ -47,19 +47,19 @@ def decoded(requests: DataFrame) -> DataFrame:
     return requests.withColumn("d", decode_requests(F.col("payload")))
 
 
-def valid_requests(decoded_rows: DataFrame) -> DataFrame:
+def valid_requests(decoded_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return decoded_rows.filter(F.col("d.reason").isNull()).select(
-        "request_id", *[F.col(f"d.{c}").alias(c) for c in REQUEST_COLUMNS])
+        "request_id", *keep, *[F.col(f"d.{c}").alias(c) for c in REQUEST_COLUMNS])
 
 
-def rejected_requests(decoded_rows: DataFrame) -> DataFrame:
+def rejected_requests(decoded_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return decoded_rows.filter(F.col("d.reason").isNotNull()).select(
-        "request_id", "payload", F.col("d.reason").alias("reason"))
+        "request_id", *keep, "payload", F.col("d.reason").alias("reason"))
 
 
-def scores_for_requests(valid: DataFrame, pre: Preprocessor, params: Params) -> DataFrame:
+def scores_for_requests(valid: DataFrame, pre: Preprocessor, params: Params, keep: tuple[str, ...] = ()) -> DataFrame:
     """request_id plus the nine score columns, scored exactly as stored profiles are."""
-    return score_frame(valid, pre, params, feats.OWN_MEAN_RULE, keep=("request_id",)).drop("p")
+    return score_frame(valid, pre, params, feats.OWN_MEAN_RULE, keep=("request_id", *keep)).drop("p")
 
 
 def request_source(spark: SparkSession, path: str, schema,
@@ -68,43 +68,51 @@ def request_source(spark: SparkSession, path: str, schema,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if store.getFileStatus(folder).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
 
 def start_scoring_stream(spark: SparkSession, source: str, out_dir: str, pre: Preprocessor,
-                         params: Params, retry_window: str = RETRY_WINDOW,
+                         params: Params,
                          available_now: bool = True, max_files_per_trigger: int | None = None):
     """Start the scoring stream; scores and rejects land under ``out_dir``."""
     schema = spark.read.parquet(source).schema
     stream = request_source(spark, source, schema, max_files_per_trigger)
-    deduped = (stream.withColumn("_event", F.col("received_at").cast("timestamp"))
-               .withWatermark("_event", retry_window)
-               .dropDuplicatesWithinWatermark(["request_id"]))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = decoded(batch.drop("_event")).persist()
-        scores = scores_for_requests(valid_requests(rows), pre, params)
+        rows = decoded(first_copies(batch).withColumn("received_at", F.col("received_at").cast("timestamp_ntz"))).persist()
+        scores = scores_for_requests(valid_requests(rows, COPY), pre, params, COPY)
         scores.write.parquet(new_version(os.path.join(out_dir, "scores", f"batch={batch_id}")))
-        rejected_requests(rows).write.parquet(new_version(os.path.join(out_dir, "rejects", f"batch={batch_id}")))
+        rejected_requests(rows, ("received_at",)).write.parquet(new_version(os.path.join(out_dir, "rejects", f"batch={batch_id}")))
         rows.unpersist()
 
-    writer = (deduped.writeStream.foreachBatch(write_batch)
+    writer = (stream.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", os.path.join(out_dir, "_checkpoint")))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-SCORE_OUTPUT_SCHEMA = "request_id bigint, " + ", ".join(
+SCORE_OUTPUT_SCHEMA = "request_id bigint, received_at timestamp_ntz, payload string, " + ", ".join(
     f"{f.name} {f.dataType.simpleString()}" for f in SCORE_SCHEMA.fields)
-REJECT_OUTPUT_SCHEMA = "request_id bigint, payload string, reason string"
+REJECT_OUTPUT_SCHEMA = "request_id bigint, received_at timestamp_ntz, payload string, reason string"
 
 
-def read_stream_output(spark: SparkSession, out_dir: str, part: str = "scores") -> DataFrame:
-    """Everything the stream wrote to ``part``: the newest complete attempt of each batch."""
+def _written(spark: SparkSession, out_dir: str, part: str) -> DataFrame:
+    """The newest complete attempt of each batch."""
     schema = SCORE_OUTPUT_SCHEMA if part == "scores" else REJECT_OUTPUT_SCHEMA
     paths = latest_per_folder(spark, os.path.join(out_dir, part))
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def read_stream_output(spark: SparkSession, out_dir: str, part: str = "scores") -> DataFrame:
+    """The stream's ``scores`` or ``rejects``: one row for each request whose earliest copy ended there."""
+    both = [_written(spark, out_dir, p).select("request_id", *COPY, F.lit(p).alias("part")) for p in ("scores", "rejects")]
+    first = both[0].union(both[1]).groupBy("request_id").agg(F.min(F.struct(*COPY, "part")).alias("first"))
+    rows = _written(spark, out_dir, part).alias("r").join(
+        first.where(F.col("first.part") == part).alias("f"),
+        (F.col("r.request_id") == F.col("f.request_id")) & F.col("r.received_at").eqNullSafe(F.col("f.first.received_at"))
+        & F.col("r.payload").eqNullSafe(F.col("f.first.payload"))).select("r.*").dropDuplicates(["request_id"])
+    return rows.drop(*COPY) if part == "scores" else rows.drop("received_at")
