@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensa import config
+from propensa.functions.numbers import exact_avg
 from propensa.operators import features as feats
 from propensa.operators.ranking import exact_median
 from propensa.schemas import FEATURE_NAMES
@@ -120,12 +121,10 @@ def fit_vocabulary(profiles: DataFrame) -> list[str]:
 
 def fit_scaler(training_features: DataFrame, names: list[str] = FEATURE_NAMES) -> tuple[list[float], list[float]]:
     """Per-feature mean and population deviation (a zero deviation gives scale 1)."""
-    aggs = []
-    for i, _ in enumerate(names):
-        x = F.col("raw_features").getItem(i)
-        aggs += [F.avg(x).alias(f"m{i}"), F.stddev_pop(x).alias(f"s{i}")]
-    row = training_features.agg(*aggs).first()
-    means = [row[f"m{i}"] if row[f"m{i}"] is not None else 0.0 for i in range(len(names))]
+    values = [F.col("raw_features").getItem(i) for i in range(len(names))]
+    # Exact decimal sums, so that the statistics don't depend on how rows are partitioned.
+    means = [m if m is not None else 0.0 for m in training_features.agg(*[exact_avg(x).alias(f"m{i}") for i, x in enumerate(values)]).first()]
+    row = training_features.agg(*[F.sqrt(exact_avg((x - F.lit(m)) * (x - F.lit(m)))).alias(f"s{i}") for i, (x, m) in enumerate(zip(values, means))]).first()
     scales = []
     for i in range(len(names)):
         s = row[f"s{i}"]

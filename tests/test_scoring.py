@@ -116,18 +116,18 @@ def test_stream_equals_batch_across_a_restart(spark, sf0001):
 
 def test_serving_features_of_the_worked_example(spark):
     from propensa.operators import features as feats
-    # A made-up profile for the test: 4 orders over a year, good reviews, never late.
+    # A made-up profile for the test: 3 equal orders in half a year, mixed reviews, two days late on average.
     df = spark.createDataFrame(
-        [("ejemplo", 4, 250.0, 800.0, 12.0, 1.0, 4.5, 0.0, 7.0, 0.0, 5.0, 365.0, 30.0, "Sudeste")],
+        [("p-17", 3, 90.0, 90.0, 2.0, 0.0, 3.5, 1.0, 11.0, 2.0, 2.0, 180.0, 44.0, "Norte")],
         "customer_unique_id string, total_ordenes long, ticket_promedio_historico double, ticket_maximo double, "
         "cuotas_maximas_historico double, uso_credito_historico double, score_promedio_historico double, "
         "reviews_negativas double, dias_entrega_promedio double, retrasos_promedio double, "
         "categorias_exploradas double, antiguedad_dias double, dias_desde_ultima_compra double, region string")
     r = feats.with_derived_features(df, feats.OWN_MEAN_RULE, serving=True).first()
     assert r["ratio_flete_ticket"] == 0.0
-    assert r["frecuencia_compra"] == pytest.approx(0.328767, abs=1e-6)
-    assert r["score_comportamiento"] == pytest.approx(2.198630, abs=1e-6)
-    assert (r["es_recurrente"], r["alto_valor"]) == (1, 1)
+    assert r["frecuencia_compra"] == pytest.approx(0.5)
+    assert r["score_comportamiento"] == pytest.approx(0.4 * 3.5 + 0.3 / 2 + 0.3 * 0.5)
+    assert (r["es_recurrente"], r["alto_valor"]) == (1, 0)
 
 
 def test_serving_defaults_for_absent_columns(spark):
