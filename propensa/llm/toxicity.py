@@ -32,10 +32,14 @@ MIN_EXAMPLES = 30
 #: Further windows of a clean example, evenly spread over its text.
 CLEAN_WINDOWS = 3
 CHUNK = 4096  # windows read at once
+SPELLED = 50_000  # words spelled at once
 
 
 def spell(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Slot of each word; slots of its letter groups, which may start or end with its edge, and their words."""
+    if len(words) > SPELLED:
+        parts = [spell(words[k : k + SPELLED]) for k in range(0, len(words), SPELLED)]
+        return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts]), np.concatenate([p[2] + k * SPELLED for k, p in enumerate(parts)])
     text = np.frombuffer(b" ".join([b"", *words, b""]) + b" " * LETTERS, np.uint8).astype(np.uint64)
     edge = text[: len(text) - LETTERS + 1] == 32
     number = np.cumsum(text == 32)
@@ -150,7 +154,7 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         return ToxicityModel(None, None, share)
     shared = examples.sparkSession.sparkContext.broadcast(tendency)
 
-    @F.pandas_udf("array<array<binary>>")
+    @F.pandas_udf("array<binary>")
     def telling(texts: pd.Series, own: pd.Series) -> pd.Series:
         out = []
         for text, label in zip(texts, own):
@@ -159,19 +163,23 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
             starts, _ = _windows(np.zeros(1, np.int64), sizes)
             best = starts[np.argmax(speaks[np.minimum(starts + WINDOW, len(ids))] - speaks[starts])]
             spread = starts[np.linspace(0, len(starts) - 1, CLEAN_WINDOWS).astype(int)] if label == 0 else []
-            out.append([[distinct[i] for i in ids[k : k + WINDOW]] for k in dict.fromkeys([best, *spread])])
+            out.append([b" ".join(distinct[i] for i in ids[k : k + WINDOW]) for k in dict.fromkeys([best, *spread])])
         return pd.Series(out)
 
     sample = examples.select("doc_id", "label", F.posexplode(telling("text", "label")).alias("nth", "words")).toPandas().sort_values(["doc_id", "nth"], kind="stable")
     y = sample["label"].to_numpy()
-    # A word's evidence leaves out the example itself, so a word has one entry for each label.
-    entries: dict[tuple[int, bytes], int] = {}
-    ids = np.full((WINDOW, len(y)), -1, np.int64)
-    for k, (words, label) in enumerate(zip(sample["words"], y)):
-        ids[: len(words), k] = [entries.setdefault((label, bytes(w)), len(entries)) for w in words]
-    ids[ids < 0] = len(entries)
+    # A word's evidence leaves out the example itself, so a word has one number for each label.
+    numbers: tuple[dict[bytes, int], dict[bytes, int]] = ({}, {})
+    ids = np.full((WINDOW, len(y)), -1, np.int32)
+    for k, (window, label) in enumerate(zip(sample["words"], y)):
+        own = numbers[label]
+        words = [own.setdefault(w, len(own)) for w in bytes(window).split()]
+        ids[: len(words), k] = words
+    del sample
+    clean = len(numbers[0])
+    ids = np.where(ids < 0, clean + len(numbers[1]), ids + clean * (y == 1))
     network = WindowClassifier(4096)
-    network.train(tendency.inputs([w for _, w in entries], np.array([label for label, _ in entries])), ids, y.astype(np.float32))
+    network.train(tendency.inputs([*numbers[0], *numbers[1]], np.repeat([0, 1], [clean, len(numbers[1])])), ids, y.astype(np.float32))
     return ToxicityModel(tendency, network, share)
 
 
