@@ -94,6 +94,26 @@ def confusion_matrix(df: DataFrame, label: str = "label", score: str = "probabil
     )).alias("c")).select("c.actual", "c.predicted", F.col("c.count").cast("bigint").alias("count"))
 
 
+def threshold_tradeoff(df: DataFrame, label: str = "label", score: str = "probability") -> DataFrame:
+    """For each whole percentage t: rows with ``score >= t / 100`` and the positives among them.
+
+    Rows are first reduced to one per percentage, so the running sums cover 101 rows.
+    """
+    cuts = F.array(*[F.lit(t / 100) for t in range(101)])
+    reached = F.size(F.filter(cuts, lambda c: c <= F.col(score))) - 1
+    steps = df.groupBy(reached.alias("threshold_pct")).agg(F.count(F.lit(1)).alias("n"), F.sum(label).alias("pos"))
+    from_here = Window.orderBy(F.desc("threshold_pct")).rowsBetween(Window.unboundedPreceding, 0)
+    everyone = Window.orderBy(F.lit(0)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    count = lambda c, w: F.coalesce(F.sum(c).over(w), F.lit(0)).cast("bigint")
+    rows = (
+        df.sparkSession.range(101).select(F.col("id").cast("int").alias("threshold_pct")).join(steps, "threshold_pct", "left")
+        .select("threshold_pct", count("n", from_here).alias("contacted"), count("pos", from_here).alias("reached"),
+                count("pos", everyone).alias("positives"), count("n", everyone).alias("people"))
+    )
+    return rows.select("threshold_pct", "contacted", "reached", _div(F.col("reached"), F.col("contacted")).alias("precision"),
+                       _div(F.col("reached"), F.col("positives")).alias("recall"), "positives", "people")
+
+
 def _div(a, b):
     return F.when(b != 0, a / b).otherwise(F.lit(0.0))
 

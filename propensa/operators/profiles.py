@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propensa import config
-from propensa.functions.dates import at_least, day_diff
+from propensa.functions.dates import at_least, day_diff, parse_timestamp
 from propensa.functions.numbers import exact_avg
 from propensa.operators import cleaning, orders
 from propensa.schemas import PROFILE_COLUMNS, PROFILE_SCHEMA
@@ -101,3 +101,27 @@ def build_profiles(raw: dict[str, DataFrame], cutoff: _dt.datetime = config.CUTO
     rollup = customer_rollup(order_facts_from_raw(raw, regions))
     labelled = propensity_label(tenure_recency(rollup, cutoff), ticket_factor)
     return to_profile_schema(zero_fill_numeric(labelled)).select(PROFILE_COLUMNS)
+
+
+def build_profiles_as_of(raw: dict[str, DataFrame], as_of: _dt.datetime, end: _dt.datetime) -> DataFrame:
+    """Profiles from what was known before ``as_of``, with credit use from then until ``end`` as their label.
+
+    Later purchases, reviews and deliveries count as absent. ``credito_futuro`` is 1
+    for people who pay an order of the later period by credit card, and 0 for all
+    others, also for those who never return.
+    """
+    start, stop = (F.lit(t).cast("timestamp_ntz") for t in (as_of, end))
+    when = {c: parse_timestamp(F.col(c)) for c in ("order_purchase_timestamp", "order_delivered_customer_date", "review_creation_date")}
+    purchased, delivered = when["order_purchase_timestamp"], "order_delivered_customer_date"
+    past = raw | {
+        "purchases": raw["purchases"].where(purchased < start).withColumn(delivered, F.when(when[delivered] < start, F.col(delivered))),
+        "order_reviews": raw["order_reviews"].where(when["review_creation_date"] < start),
+    }
+    later = orders.orders_with_customer(raw["purchases"].where((purchased >= start) & (purchased < stop)), raw["shoppers"])
+    credit = orders.payments_per_order(cleaning.clean_payments(raw["order_payments"])).where("uso_credito = 1")
+    users = later.join(credit.select("order_id"), "order_id", "left_semi").select("customer_unique_id").distinct()
+    return (
+        build_profiles(past, cutoff=as_of).drop("propenso_credito")
+        .join(users.withColumn("credito_futuro", F.lit(1)), "customer_unique_id", "left")
+        .fillna(0, subset=["credito_futuro"])
+    )

@@ -8,17 +8,20 @@ it. The other jobs are views of the same profiles.
 
 from __future__ import annotations
 
+import datetime as _dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propensa import config
 from propensa.operators import quality
-from propensa.operators.profiles import build_profiles
+from propensa.operators.profiles import build_profiles, build_profiles_as_of
 from propensa.operators.ranking import exact_median
 from propensa.plans import ingest
 from propensa.session import run_dir, store_dir
 from propensa.sources import profile_store
+from propensa.schemas import RAW_TABLE_NAMES
 from propensa.sources.raw import read_raw_tables
 from propensa.sources.versions import new_version
 
@@ -59,6 +62,22 @@ def build_customer_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored
 
 
+def build_profiles_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the profiles from CSV exports alone and publish them as the profile table.
+
+    Every value is kept as written: only an unquoted empty field is null.
+    """
+    used = [t for t in RAW_TABLE_NAMES if t != "merchants"]
+    profiles = build_profiles(read_raw_tables(spark, tables_dir, used, "csv", null_tokens=()))
+    _, path = profile_store.write_profile_store(profiles, store_dir(spark, "profiles"))
+    return profile_store.read_profile_store(spark, path)
+
+
+def point_in_time_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profiles as they stood half a year before the cutoff, labelled with credit use since."""
+    return build_profiles_as_of(read_raw_tables(spark, tables_dir), _dt.datetime(2018, 4, 1), config.CUTOFF)
+
+
 BUILD_CUSTOMER_PROFILES_SQL = ingest.ZERO_FILL_NUMERIC_SQL
 
 

@@ -12,16 +12,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propensa import config
+from propensa.operators import drift
 from propensa.operators import features as feats
+from propensa.operators import metrics
 from propensa.operators import network as nn
 from propensa.operators import scoring
 from propensa.operators.preprocessing import Preprocessor
 from propensa.plans.features import fitted
 from propensa.plans import model
 from propensa.plans.model import scored_profiles
+from propensa.schemas import PROFILE_MEASURES
 from propensa.session import run_dir, store_dir
 from propensa.sources import profile_store
-from propensa.sources.versions import list_versions, new_version
+from propensa.sources.versions import latest_version, list_versions, new_version
 from propensa.streaming import requests as rq
 
 KEY = "customer_unique_id"
@@ -81,21 +85,69 @@ def score_profiles_trained(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores
 
 
-def stored_model(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Preprocessor, nn.Params]:
-    """Stored profiles, preprocessor and best-epoch weights for a folder of raw tables.
+def stored_run(spark: SparkSession, tables_dir: str) -> str:
+    """Folder of the training run stored for a folder of raw tables.
 
-    Nothing is refitted. Only when nothing is stored yet for the folder are the
-    profiles built and a network trained and stored.
+    Only when there is none yet are the profiles built and a network trained, logged
+    and stored, with its preprocessor and holdout rows.
     """
     root = store_dir(spark, "campaign_model", hashlib.sha256(tables_dir.encode()).hexdigest()[:16])
-    profiles, preprocessor, weights = (os.path.join(root, part) for part in ("profiles", "preprocessor", "weights"))
-    if not list_versions(spark, weights):
-        result, _, _, pre, _ = model.run_training(spark, tables_dir)
-        profile_store.write_profile_store(fitted(spark, tables_dir)[0], profiles)
-        pre.publish(spark, preprocessor)
-        nn.publish_weights(spark, result.best_weights, weights)  # last, as it marks the whole as stored
-    return (profile_store.read_latest_profiles(spark, profiles), Preprocessor.load_latest(spark, preprocessor),
-            nn.load_latest_weights(spark, weights))
+    if not list_versions(spark, os.path.join(root, "weights")):
+        result, train, holdout, pre, pos_weight = model.run_training(spark, tables_dir)
+        profile_store.write_profile_store(fitted(spark, tables_dir)[0], os.path.join(root, "profiles"))
+        pre.publish(spark, os.path.join(root, "preprocessor"))
+        holdout.write.parquet(new_version(os.path.join(root, "holdout")))
+        run = model.log_run(spark, result, model.run_parameters(result, pos_weight, len(pre.vocabulary), train.count(), holdout.count()))
+        spark.createDataFrame([(run, result.best_epoch, len(result.history))], "run string, best int, last int") \
+            .write.parquet(new_version(os.path.join(root, "epochs")))
+        nn.publish_weights(spark, result.last_weights, os.path.join(root, "last_weights"))
+        nn.publish_weights(spark, result.best_weights, os.path.join(root, "weights"))  # last, as it marks the whole as stored
+    return root
+
+
+def stored_model(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Preprocessor, nn.Params]:
+    """Profiles, preprocessor and best-epoch weights of the stored run; nothing is refitted."""
+    root = stored_run(spark, tables_dir)
+    return (profile_store.read_latest_profiles(spark, os.path.join(root, "profiles")),
+            Preprocessor.load_latest(spark, os.path.join(root, "preprocessor")), nn.load_latest_weights(spark, os.path.join(root, "weights")))
+
+
+def _stored_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return spark.read.parquet(latest_version(spark, os.path.join(root, name)))
+
+
+def holdout_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of the stored model on its holdout people: best and last epoch, each named. Also logged under the run's id."""
+    root = stored_run(spark, tables_dir)
+    holdout, epochs = _stored_table(spark, root, "holdout"), _stored_table(spark, root, "epochs").first()
+    path = run_dir(spark, "holdout_report")
+    for name, weights in (("best", "weights"), ("last", "last_weights")):
+        if epochs[name] is not None:
+            predicted = nn.with_prediction(holdout, nn.load_latest_weights(spark, os.path.join(root, weights))).select("label", "probability").persist()
+            report = metrics.evaluation_report(predicted)
+            report.select(F.lit(name).alias("model"), F.lit(epochs[name]).alias("epoch"), "*").write.mode("append").parquet(path)
+            predicted.unpersist()
+    report = spark.read.parquet(path)
+    report.withColumn("run", F.lit(epochs["run"])).write.mode("append").parquet(store_dir(spark, "training_log", "holdout_reports"))
+    return report
+
+
+def threshold_tradeoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People contacted and credit-prone people reached at each probability cut, on the stored model's holdout."""
+    root = stored_run(spark, tables_dir)
+    weights = nn.load_latest_weights(spark, os.path.join(root, "weights"))
+    return metrics.threshold_tradeoff(nn.with_prediction(_stored_table(spark, root, "holdout"), weights))
+
+
+def request_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far valid scoring requests differ from the profiles that the model is fitted on, for each of its inputs."""
+    profiles, pre = fitted(spark, tables_dir)
+    path = run_dir(spark, "valid_requests")
+    request_defaults(spark, tables_dir).withColumn("region", pre.fallback_region(F.col("region"))).write.parquet(path)
+    requests = spark.read.parquet(path)
+    profiles = profiles.fillna(config.UNKNOWN_REGION, subset=["region"])
+    found = drift.numeric_drift(profiles, requests, PROFILE_MEASURES).union(drift.category_drift(profiles, requests, "region"))
+    return found.select("measure", F.col("before").alias("profiles"), F.col("after").alias("requests"), "drift")
 
 
 def campaign_summary_trained(spark: SparkSession, tables_dir: str) -> DataFrame:

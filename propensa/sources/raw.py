@@ -10,6 +10,7 @@ prunes further to what a job actually uses).
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from propensa.schemas import RAW_TABLE_NAMES, RAW_TABLES
 
-# Text that the CSV exports use for a missing value.
+# Text that hand-edited CSV exports use for a missing value.
 CSV_NULL_TOKENS = ["", "NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None"]
 
 
@@ -33,35 +34,49 @@ def _with_declared_types(df: DataFrame, table: str) -> DataFrame:
     return df.select([F.col(c).try_cast(t).alias(c) for c, t in RAW_TABLES[table]])
 
 
-def read_raw_table(spark: SparkSession, tables_dir: str, table: str, fmt: str = "parquet",
-                   multiline: bool = True) -> DataFrame:
+def stored_format(spark: SparkSession, tables_dir: str, table: str) -> str:
+    """``csv`` if the folder holds the table as CSV only, else ``parquet``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(tables_dir).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    held = {fmt: fs.exists(path(os.path.join(tables_dir, f"{table}.{fmt}"))) for fmt in ("parquet", "csv")}
+    return "csv" if held["csv"] and not held["parquet"] else "parquet"
+
+
+def read_raw_table(spark: SparkSession, tables_dir: str, table: str, fmt: str | None = None,
+                   multiline: bool = True, null_tokens: Sequence[str] = CSV_NULL_TOKENS) -> DataFrame:
     """Read one raw table from ``tables_dir`` with its declared schema.
 
     ``fmt`` is ``parquet`` (one ``<table>.parquet`` file or folder) or ``csv``
-    (``<table>.csv`` with a header; quoted fields may hold line breaks unless
-    ``multiline`` is off, which lets Spark split large files).
+    (``<table>.csv``, a file or a folder of files, each with a header; quoted
+    fields may hold line breaks unless ``multiline`` is off, which lets Spark
+    split large files). By default it is what the folder holds.
+
+    In CSV an empty field is null, and so is text among ``null_tokens``. Without
+    such tokens a quoted empty field stays empty text.
     """
+    fmt = fmt or stored_format(spark, tables_dir, table)
     if fmt == "parquet":
         df = spark.read.parquet(os.path.join(tables_dir, f"{table}.parquet"))
     elif fmt == "csv":
         df = (
             spark.read.option("header", True).option("multiLine", multiline)
-            .option("escape", '"').option("quote", '"')
+            .option("escape", '"').option("quote", '"').option("enforceSchema", False)
             .csv(os.path.join(tables_dir, f"{table}.csv"))
         )
-        df = df.select([
-            F.when(F.col(c).isin(CSV_NULL_TOKENS), F.lit(None)).otherwise(F.col(c)).alias(c)
-            for c in df.columns
-        ])
+        if null_tokens:
+            df = df.select([
+                F.when(F.col(f"`{c}`").isin(list(null_tokens)), F.lit(None)).otherwise(F.col(f"`{c}`")).alias(c)
+                for c in df.columns
+            ])
     else:
         raise ValueError(f"unsupported raw format {fmt!r}")
     return _with_declared_types(df, table)
 
 
 def read_raw_tables(spark: SparkSession, tables_dir: str, tables: list[str] | None = None,
-                    fmt: str = "parquet") -> dict[str, DataFrame]:
-    """All (or the named) raw tables, lazily."""
-    return {t: read_raw_table(spark, tables_dir, t, fmt) for t in (tables or RAW_TABLE_NAMES)}
+                    fmt: str | None = None, **options) -> dict[str, DataFrame]:
+    """All (or the named) raw tables, lazily. ``options`` are those of :func:`read_raw_table`."""
+    return {t: read_raw_table(spark, tables_dir, t, fmt, **options) for t in (tables or RAW_TABLE_NAMES)}
 
 
 def raw_row_counts(raw: dict[str, DataFrame]) -> DataFrame:
