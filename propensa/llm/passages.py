@@ -8,6 +8,8 @@ always have equal keys. Runs under a key that one document alone holds are dropp
 early. Of equal runs all but the first document's go as a whole. What is left are
 runs at the edges of shared passages: they differ but may hold equal windows. Their
 suffixes are sorted in tasks of bounded size, which puts equal windows side by side.
+Runs that hold an equal window also agree on half of what it has around the key, so
+runs that agree with no other on either side aren't sorted.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from propensa.llm.suffix_groups import sorted_suffixes
 
 LENGTH, KEY = 50, 20
 SPAN = LENGTH - KEY + 1  # keys in a window, and windows in a run at most
+SIDE = (LENGTH - KEY) // 2  # bytes before or after the key that runs with an equal window share
 PIECE = 1 << 20  # bytes that are cut into runs at once
 #: Runs whose suffixes one task sorts, about.
 TASK_RUNS = 2000
@@ -34,7 +37,7 @@ PLACE_BITS = 40  # of a place: offset in the text; above it a mark of the text
 
 _RANDOM = np.random.default_rng(7).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
-RUNS = "key long, content long, doc long, place long, windows int, copy boolean"
+RUNS = "key long, content long, doc long, place long, form int, copy boolean"
 
 
 def _least_ahead(x: np.ndarray, width: int) -> np.ndarray:
@@ -46,7 +49,10 @@ def _least_ahead(x: np.ndarray, width: int) -> np.ndarray:
 
 
 def window_runs(text: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(key, content hash, first window, number of windows) of the runs in up to ``PIECE`` bytes; no window has two owners."""
+    """(key, content hash, first window, form) of the runs in up to ``PIECE`` bytes; no window has two owners.
+
+    The form is the number of windows, below 32, and 32 times the place of the key in the first one.
+    """
     if len(text) < LENGTH:
         return (np.zeros(0, np.int64),) * 4
     grams, reach, joined, width = _RANDOM[text], 1, None, 0
@@ -69,7 +75,7 @@ def window_runs(text: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, ...]:
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_RANDOM[text] * powers, dtype=np.uint64)))
     content = (sums[last + LENGTH] - sums[first]) * inverse[first]
     # 40 and 56 bits of them: fewer bytes to shuffle, and still 96 bits for each pair of runs.
-    return (keys[least[first]] >> np.uint64(24)).view(np.int64), (content >> np.uint64(8)).view(np.int64), first, last - first + 1
+    return (keys[least[first]] >> np.uint64(24)).view(np.int64), (content >> np.uint64(8)).view(np.int64), first, last - first + 1 + 32 * (least[first] - first)
 
 
 def _runs_of(ids: np.ndarray, texts: list[str]) -> pd.DataFrame:
@@ -86,30 +92,41 @@ def _runs_of(ids: np.ndarray, texts: list[str]) -> pd.DataFrame:
         if block and (piece is None or size + len(piece[2]) > PIECE):
             sizes = [len(p[2]) for p in block]
             number = np.repeat(np.arange(len(block)), sizes)
-            key, content, first, windows = window_runs(np.concatenate([p[2] for p in block]), number)
+            key, content, first, form = window_runs(np.concatenate([p[2] for p in block]), number)
             of = number[first]
             doc, at = np.array([p[0] for p in block])[of], np.array([p[1] for p in block])[of] + first - (np.cumsum(sizes) - sizes)[of]
-            parts.append((key, content, doc, at, windows))
+            parts.append((key, content, doc, at, form))
             block, size = [], 0
         if piece is not None:
             block.append(piece)
             size += len(piece[2])
-    key, content, doc, at, windows = map(np.concatenate, zip(*parts)) if parts else (np.zeros(0, np.int64),) * 5
+    key, content, doc, at, form = map(np.concatenate, zip(*parts)) if parts else (np.zeros(0, np.int64),) * 5
     _, earliest, same = np.unique(key * 31 + content, return_index=True, return_inverse=True)
     docs = ids[order][doc] if len(doc) else doc
     copy = docs > docs[earliest[same]]
     place = np.array(marks, np.int64)[doc] << PLACE_BITS | at if len(doc) else at
-    return pd.DataFrame({"key": np.where(copy, (place * 0x5851F42D4C957F2D >> 24) & 0xFFFFFF, key), "content": content, "doc": docs, "place": place, "windows": windows, "copy": copy})
+    return pd.DataFrame({"key": np.where(copy, (place * 0x5851F42D4C957F2D >> 24) & 0xFFFFFF, key), "content": content, "doc": docs, "place": place, "form": form, "copy": copy})
+
+
+def _may_share(runs: pd.DataFrame) -> np.ndarray:
+    """Runs that have the ``SIDE`` bytes before or after their key in common with another run under it."""
+    found = np.zeros(len(runs), bool)
+    for start in (-SIDE, KEY):
+        beside = pd.Series([bytes(t[a + start : a + start + SIDE]) if a + start >= 0 else b"" for t, a in zip(runs["text"], runs["at"])])
+        found |= (pd.DataFrame({"key": runs["key"].to_numpy(), "beside": beside}).duplicated(keep=False) & (beside.str.len() == SIDE)).to_numpy()
+    return found
 
 
 def _shared_windows(runs: pd.DataFrame) -> pd.DataFrame:
     """Which windows of each run an earlier document's run also holds, as bits; where a key is split, a hash of each other window."""
-    texts = [bytes(t) for t in runs["text"]]
-    docs, split = runs["doc"].to_numpy(), runs["_split"].iloc[0]
+    split = runs["_split"].iloc[0]
+    if not split:  # the others under a split key may be in other tasks
+        runs = runs[_may_share(runs)]
+    texts, docs = [bytes(t) for t in runs["text"]], runs["doc"].to_numpy()
     first = np.cumsum([0, *map(len, texts)])
     owner = np.repeat(np.arange(len(texts)), np.diff(first))
     text, bits, rest = b"".join(texts), [0] * len(texts), []
-    order = np.array(sorted_suffixes(text))
+    order = np.array(sorted_suffixes(text), np.int64)
     order = order[order + LENGTH <= first[owner[order] + 1]]
     for window, places in groupby(order.tolist(), lambda i: text[i : i + LENGTH]):
         places = list(places)
@@ -161,8 +178,9 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
                 for r in runs:
                     if r["place"] >> PLACE_BITS == mark:
                         at = r["place"] & (1 << PLACE_BITS) - 1
-                        out.append((r["key"], r["content"], doc, r["held"], raw[at : at + r["windows"] + LENGTH - 1]))
-            yield pd.DataFrame(out, columns=["key", "content", "doc", "held", "text"])
+                        windows, key_at = r["form"] % 32, r["form"] // 32
+                        out.append((r["key"], r["content"], doc, r["held"], key_at, raw[at : at + windows + LENGTH - 1]))
+            yield pd.DataFrame(out, columns=["key", "content", "doc", "held", "at", "text"])
 
     @F.pandas_udf("struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>")
     def without(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
@@ -176,10 +194,10 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
         .where("copy or _low < _high").drop("_low", "_high"),
         "passage-runs",
     )
-    firsts = stored(runs.where("not copy").groupBy("key", "content").agg(F.min_by(F.struct("doc", "place", "windows"), F.struct("doc", "place")).alias("first")).select("key", "content", "first.*"), "passage-firsts")
+    firsts = stored(runs.where("not copy").groupBy("key", "content").agg(F.min_by(F.struct("doc", "place", "form"), F.struct("doc", "place")).alias("first")).select("key", "content", "first.*"), "passage-firsts")
     several = firsts.groupBy("key").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
-    wanted = firsts.join(several, "key").groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list(F.struct("key", "content", "place", "windows", "held")).alias("runs"))
-    edges = stored(texts.join(wanted, "doc_id").mapInPandas(pieces, "key long, content long, doc long, held long, text binary"), "passage-edges").dropDuplicates(["key", "content"])
+    wanted = firsts.join(several, "key").groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list(F.struct("key", "content", "place", "form", "held")).alias("runs"))
+    edges = stored(texts.join(wanted, "doc_id").mapInPandas(pieces, "key long, content long, doc long, held long, at int, text binary"), "passage-edges").dropDuplicates(["key", "content"])
     tasks = edges.count() // TASK_RUNS + 1
     split = F.col("held") > TASK_RUNS
     shared = stored(
@@ -194,7 +212,7 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     late = open_.join(owners, "window").where("owner < doc").select("key", "content", "bits")
     bits = shared.where("window is null").select("key", "content", "bits").union(late).groupBy("key", "content").agg(F.bit_or("bits").alias("bits"))
     judged = firsts.select("key", "content", F.col("doc").alias("first")).join(bits, ["key", "content"], "left")
-    whole = F.expr("shiftleft(1L, windows) - 1")
+    whole = F.expr("shiftleft(1L, form % 32) - 1")
     gone = (
         runs.where("not copy").join(judged, ["key", "content"]).select("doc", "place", F.when(F.col("doc") > F.col("first"), whole).otherwise(F.col("bits")).alias("bits")).where("bits <> 0")
         .union(runs.where("copy").select("doc", "place", whole.alias("bits")))
