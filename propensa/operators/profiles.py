@@ -81,26 +81,37 @@ def to_profile_schema(profiles: DataFrame) -> DataFrame:
     return profiles.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in PROFILE_SCHEMA.fields])
 
 
+def order_measures(raw: dict[str, DataFrame], regions: dict[str, list[str]] | None = None) -> dict[str, DataFrame]:
+    """What order facts need besides purchases and accounts: items, payments and reviews per order, and zip locations."""
+    categories = orders.default_category(
+        orders.products_translated(raw["catalog_products"], raw["category_translation"]))
+    return {
+        "items": orders.items_per_order(orders.items_with_category(raw["order_lines"], categories)),
+        "payments": orders.payments_per_order(cleaning.clean_payments(raw["order_payments"])),
+        "reviews": orders.reviews_per_order(cleaning.clean_reviews(raw["order_reviews"])),
+        "zips": orders.geo_by_zip(raw["geo_points"], regions),
+    }
+
+
 def order_facts_from_raw(raw: dict[str, DataFrame],
                          regions: dict[str, list[str]] | None = None) -> DataFrame:
     """Cleaned, joined order-grain facts from the raw tables."""
     resolved = orders.orders_with_customer(cleaning.clean_orders(raw["purchases"]), raw["shoppers"])
-    categories = orders.default_category(
-        orders.products_translated(raw["catalog_products"], raw["category_translation"]))
-    items = orders.items_per_order(orders.items_with_category(raw["order_lines"], categories))
-    payments = orders.payments_per_order(cleaning.clean_payments(raw["order_payments"]))
-    reviews = orders.reviews_per_order(cleaning.clean_reviews(raw["order_reviews"]))
-    zips = orders.geo_by_zip(raw["geo_points"], regions)
-    return orders.order_facts(resolved, items, payments, reviews, zips)
+    return orders.order_facts(resolved, **order_measures(raw, regions))
+
+
+def profiles_from_facts(facts: DataFrame, cutoff: _dt.datetime = config.CUTOFF,
+                        ticket_factor: float = config.LABEL_TICKET_FACTOR) -> DataFrame:
+    """Labelled profiles with the 17 profile columns, one per person in ``facts``."""
+    labelled = propensity_label(tenure_recency(customer_rollup(facts), cutoff), ticket_factor)
+    return to_profile_schema(zero_fill_numeric(labelled)).select(PROFILE_COLUMNS)
 
 
 def build_profiles(raw: dict[str, DataFrame], cutoff: _dt.datetime = config.CUTOFF,
                    ticket_factor: float = config.LABEL_TICKET_FACTOR,
                    regions: dict[str, list[str]] | None = None) -> DataFrame:
     """Raw tables -> labelled profiles with the 17 profile columns."""
-    rollup = customer_rollup(order_facts_from_raw(raw, regions))
-    labelled = propensity_label(tenure_recency(rollup, cutoff), ticket_factor)
-    return to_profile_schema(zero_fill_numeric(labelled)).select(PROFILE_COLUMNS)
+    return profiles_from_facts(order_facts_from_raw(raw, regions), cutoff, ticket_factor)
 
 
 def build_profiles_as_of(raw: dict[str, DataFrame], as_of: _dt.datetime, end: _dt.datetime) -> DataFrame:

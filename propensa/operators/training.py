@@ -17,6 +17,9 @@ the partitioning for every epoch. Each epoch is then one narrow Spark job:
 After each epoch the holdout rows are scored with the new weights and the
 ranking metrics are computed by Spark. Only weights and metrics reach the
 driver; training rows never do.
+
+With a checkpoint folder, each epoch also stores all that the next one depends
+on, and a run that finds checkpoints there goes on after the last complete one.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensa import config
@@ -34,9 +37,14 @@ from propensa.operators import network as nn
 from propensa.operators.metrics import ranking_metrics
 from propensa.operators.sampling import weighted_resample
 from propensa.session import checkpoint_dir
+from propensa.sources.versions import list_versions, new_version
 
 ROWS_PER_SHARD = 65_536
 STATS = tuple(f"{k}{n}" for n in nn.LAYERS for k in ("rm", "rv"))
+KEYS = (*nn.TRAINABLE, *STATS)
+CHECKPOINT_SCHEMA = ("epoch int, loss double, auprc double, auroc double, learning_rate double, next_rate double, "
+                     "best_loss double, bad_epochs int, t long, best_epoch int, "
+                     "params array<double>, m array<double>, v array<double>")
 
 
 @dataclass
@@ -82,6 +90,45 @@ def choose_best_epoch(history: list[dict]) -> tuple[int | None, float | None]:
     return best, (best_ap if best is not None else None)
 
 
+@dataclass
+class TrainState:
+    """All that the next epoch depends on, and the finished epochs' metrics and weights."""
+
+    params: nn.Params
+    m: nn.Params
+    v: nn.Params
+    lr: float
+    t: int = 0
+    best_loss: float = math.inf
+    bad_epochs: int = 0
+    history: list[dict] = field(default_factory=list)
+    weights: list[nn.Params] = field(default_factory=list)
+
+    @classmethod
+    def fresh(cls, params: nn.Params, lr: float) -> TrainState:
+        return cls(params, *({k: np.zeros_like(params[k]) for k in nn.TRAINABLE} for _ in range(2)), lr)
+
+    def save(self, spark: SparkSession, root: str) -> None:
+        """Store the state after the last finished epoch as a new version under ``root``."""
+        h = self.history[-1]
+        row = (h["epoch"], h["loss"], h["auprc"], h["auroc"], h["learning_rate"], self.lr, self.best_loss, self.bad_epochs,
+               self.t, choose_best_epoch(self.history)[0], nn.flatten(self.params, KEYS).tolist(),
+               nn.flatten(self.m, nn.TRAINABLE).tolist(), nn.flatten(self.v, nn.TRAINABLE).tolist())
+        spark.createDataFrame([row], CHECKPOINT_SCHEMA).coalesce(1).write.parquet(new_version(root))
+
+    def resume(self, spark: SparkSession, root: str) -> None:
+        """Take over the complete checkpoints under ``root``, if any; a half-written one is ignored."""
+        paths = list_versions(spark, root)
+        rows = spark.read.schema(CHECKPOINT_SCHEMA).parquet(*paths).orderBy("epoch").collect() if paths else []
+        for r in rows:
+            self.history.append({k: r[k] for k in ("epoch", "loss", "auprc", "auroc", "learning_rate")})
+            self.weights.append(nn.unflatten(np.asarray(r["params"]), self.params, KEYS))
+        if rows:
+            self.params, self.lr, self.t = self.weights[-1], r["next_rate"], r["t"]
+            self.best_loss, self.bad_epochs = r["best_loss"], r["bad_epochs"]
+            self.m, self.v = (nn.unflatten(np.asarray(r[k]), self.params, nn.TRAINABLE) for k in ("m", "v"))
+
+
 def _adam_step(p, m, v, g, t, lr, wd, betas=config.ADAM_BETAS, eps=config.ADAM_EPS):
     b1, b2 = betas
     for k in nn.TRAINABLE:
@@ -130,10 +177,9 @@ def train_shard(rows: pd.DataFrame, state: dict) -> dict:
         p.update(stats)
         loss_sum += loss
         batches += 1
-    keys = list(nn.TRAINABLE) + list(STATS)
     return {
         "shard": shard, "rows": int(len(idx)), "batches": batches, "loss_sum": loss_sum, "t": t,
-        "params": nn.flatten(p, keys).tolist(),
+        "params": nn.flatten(p, KEYS).tolist(),
         "m": nn.flatten(m, nn.TRAINABLE).tolist(), "v": nn.flatten(v, nn.TRAINABLE).tolist(),
     }
 
@@ -182,37 +228,36 @@ def average_shards(out: DataFrame, shards: int, lengths: dict[str, int]) -> dict
 
 
 def train_network(train: DataFrame, holdout: DataFrame, pos_weight: float, num_regions: int,
-                  cfg: TrainConfig | None = None, init: nn.Params | None = None) -> TrainResult:
+                  cfg: TrainConfig | None = None, init: nn.Params | None = None,
+                  checkpoints: str | None = None) -> TrainResult:
     """Train for ``cfg.epochs`` epochs; evaluate on ``holdout`` after each one.
 
     ``train`` and ``holdout`` have customer_unique_id, features (17 scaled
-    doubles), region_encoded and label; both should be persisted.
+    doubles), region_encoded and label; both should be persisted. With a folder
+    for ``checkpoints``, each epoch is stored there, and epochs already stored
+    are taken over instead of trained; rows and settings must be those of the
+    interrupted run.
     """
     cfg = cfg or TrainConfig()
     spark = train.sparkSession
-    params = init or nn.init_weights(num_regions, seed=cfg.seed)
-    m = {k: np.zeros_like(params[k]) for k in nn.TRAINABLE}
-    v = {k: np.zeros_like(params[k]) for k in nn.TRAINABLE}
-    t = 0
-    lr = cfg.learning_rate
+    now = TrainState.fresh(init or nn.init_weights(num_regions, seed=cfg.seed), cfg.learning_rate)
+    if checkpoints:
+        now.resume(spark, checkpoints)
     loss_weight = float(pos_weight) if cfg.weighted_loss else 1.0
     counts = {row["label"]: row["count"] for row in train.groupBy("label").count().collect()}
     n_train = sum(counts.values())
     shards = max(1, math.ceil(n_train / cfg.rows_per_shard))
     data = shard_rows(train.select("customer_unique_id", "features", "region_encoded", "label"), shards)
     holdout = holdout.select("customer_unique_id", "features", "region_encoded", "label").checkpoint()
-    best_loss, bad_epochs = math.inf, 0
-    history, weights = [], []
-    keys = list(nn.TRAINABLE) + list(STATS)
-    lengths = {"params": sum(params[k].size for k in keys), "m": sum(params[k].size for k in nn.TRAINABLE)}
+    lengths = {"params": sum(now.params[k].size for k in KEYS), "m": sum(now.params[k].size for k in nn.TRAINABLE)}
     lengths["v"] = lengths["m"]
-    for epoch in range(1, cfg.epochs + 1):
+    for epoch in range(len(now.history) + 1, cfg.epochs + 1):
         if cfg.resample:
             sample = weighted_resample(data, float(pos_weight), cfg.seed, epoch, counts=counts)
         else:
             sample = data.withColumn("copies", F.lit(1).cast("bigint"))
         sample = sample.filter(F.col("copies") > 0).withColumn("shard", F.spark_partition_id())
-        state = {"params": params, "m": m, "v": v, "t": t, "lr": lr, "seed": cfg.seed, "epoch": epoch,
+        state = {"params": now.params, "m": now.m, "v": now.v, "t": now.t, "lr": now.lr, "seed": cfg.seed, "epoch": epoch,
                  "batch_size": cfg.batch_size, "pos_weight": loss_weight, "weight_decay": cfg.weight_decay}
         bc = spark.sparkContext.broadcast(state)
 
@@ -227,28 +272,30 @@ def train_network(train: DataFrame, holdout: DataFrame, pos_weight: float, num_r
         avg = average_shards(out, shards, lengths)
         bc.unpersist()
         if avg:
-            params = nn.unflatten(avg["params"], params, keys)
-            m = nn.unflatten(avg["m"], m, nn.TRAINABLE)
-            v = nn.unflatten(avg["v"], v, nn.TRAINABLE)
-            t = int(avg["t"])
+            now.m = nn.unflatten(avg["m"], now.m, nn.TRAINABLE)
+            now.v = nn.unflatten(avg["v"], now.v, nn.TRAINABLE)
+            now.params = nn.unflatten(avg["params"], now.params, KEYS)
+            now.t = int(avg["t"])
         batches = avg.get("batches", 0)
         epoch_loss = avg["loss_sum"] / batches if batches else float("nan")
         # Two jobs read the holdout scores (the range cut, then the sums): keep them once.
-        scored = nn.with_prediction(holdout, params).select("label", "probability").persist()
+        scored = nn.with_prediction(holdout, now.params).select("label", "probability").persist()
         metrics = ranking_metrics(scored).first()
         scored.unpersist()
-        history.append({"epoch": epoch, "loss": epoch_loss, "auprc": metrics["average_precision"],
-                        "auroc": metrics["roc_auc"], "learning_rate": lr})
-        weights.append({k: a.copy() for k, a in params.items()})
+        now.history.append({"epoch": epoch, "loss": epoch_loss, "auprc": metrics["average_precision"],
+                            "auroc": metrics["roc_auc"], "learning_rate": now.lr})
+        now.weights.append({k: a.copy() for k, a in now.params.items()})
         # Plateau schedule on the mean training loss.
-        if epoch_loss < best_loss * (1 - cfg.threshold):
-            best_loss, bad_epochs = epoch_loss, 0
+        if epoch_loss < now.best_loss * (1 - cfg.threshold):
+            now.best_loss, now.bad_epochs = epoch_loss, 0
         else:
-            bad_epochs += 1
-        if bad_epochs > cfg.patience:
-            lr *= cfg.factor
-            bad_epochs = 0
-    best, best_ap = choose_best_epoch(history)
-    return TrainResult(history=history, weights=weights, best_epoch=best, best_auprc=best_ap,
+            now.bad_epochs += 1
+        if now.bad_epochs > cfg.patience:
+            now.lr *= cfg.factor
+            now.bad_epochs = 0
+        if checkpoints:
+            now.save(spark, checkpoints)
+    best, best_ap = choose_best_epoch(now.history)
+    return TrainResult(history=now.history, weights=now.weights, best_epoch=best, best_auprc=best_ap,
                        pos_weight=float(pos_weight),
                        params={"shards": shards, "train_rows": n_train})

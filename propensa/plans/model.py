@@ -26,7 +26,7 @@ from propensa.operators.preprocessing import fit_preprocessor
 from propensa.plans.features import TRAINING_TABLE_SQL_CTE, fitted, training_state
 from propensa.plans.profiles import stored_profiles
 from propensa.session import run_dir, store_dir
-from propensa.sources.versions import new_version
+from propensa.sources.versions import list_versions, new_version
 
 KEY = "customer_unique_id"
 
@@ -133,6 +133,35 @@ def run_training(spark: SparkSession, tables_dir: str, cfg: TrainConfig | None =
     return result, train, holdout, pre, pw
 
 
+def run_stored_training(spark: SparkSession, tables_dir: str, root: str, cfg: TrainConfig | None = None) -> TrainResult:
+    """Train with a checkpoint per epoch under ``root``; a run interrupted there goes on from its last one.
+
+    The split rows and the preprocessor are stored first, so that a restart uses
+    the same training and holdout rows without building them again. At the end
+    the weights of the best and the last epoch are stored beside them.
+    """
+    rows, state = os.path.join(root, "rows"), os.path.join(root, "preprocessor")
+    if not list_versions(spark, rows):
+        _, table, pre = split_table(spark, tables_dir)
+        pre.publish(spark, state)
+        table.write.parquet(new_version(rows))
+    table, pre = spark.read.parquet(list_versions(spark, rows)[0]), Preprocessor.load_latest(spark, state)
+    pw = int(imbalance_ratio(table, "label").first()["pos_weight"])
+    result = fit_network(table.filter("split = 'train'"), table.filter("split = 'holdout'"), pw, len(pre.vocabulary), cfg,
+                         checkpoints=os.path.join(root, "epochs"))
+    nn.publish_weights(spark, result.best_weights, os.path.join(root, "best"))
+    nn.publish_weights(spark, result.last_weights, os.path.join(root, "last"))
+    return result
+
+
+def train_from_stored_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train half of the epochs, then resume from storage alone; per epoch its metrics and whether it came after the restart."""
+    root, half = run_dir(spark, "resumed_training"), config.EPOCHS // 2
+    run_stored_training(spark, tables_dir, root, TrainConfig(epochs=half))
+    history = history_frame(spark, run_stored_training(spark, tables_dir, root))
+    return history.select("epoch", (F.col("epoch") > half).alias("resumed"), "loss", "auprc", "auroc", "learning_rate")
+
+
 def history_frame(spark: SparkSession, result: TrainResult) -> DataFrame:
     return spark.createDataFrame(
         [(h["epoch"], float(h["loss"]), h["auprc"], h["auroc"], float(h["learning_rate"]))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from propensa.sources import profile_store
 from propensa.schemas import RAW_TABLE_NAMES
 from propensa.sources.raw import read_raw_tables
 from propensa.sources.versions import new_version
+from propensa.streaming.profiles import read_profiles, start_profile_refresh
 
 log = logging.getLogger(__name__)
 
@@ -78,6 +80,13 @@ def point_in_time_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_profiles_as_of(read_raw_tables(spark, tables_dir), _dt.datetime(2018, 4, 1), config.CUTOFF)
 
 
+def refresh_customer_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take in purchases as a stream, updating the stored profiles of the people concerned batch by batch."""
+    out_dir = run_dir(spark, "profile_refresh")
+    start_profile_refresh(spark, tables_dir, os.path.join(tables_dir, "purchases.parquet"), out_dir).awaitTermination()
+    return read_profiles(spark, out_dir)
+
+
 BUILD_CUSTOMER_PROFILES_SQL = ingest.ZERO_FILL_NUMERIC_SQL
 
 

@@ -15,6 +15,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from propensa.schemas import RAW_TABLE_NAMES, RAW_TABLES
 
@@ -26,7 +27,8 @@ class MissingColumnError(ValueError):
     """A declared column is absent from a raw table."""
 
 
-def _with_declared_types(df: DataFrame, table: str) -> DataFrame:
+def with_declared_types(df: DataFrame, table: str) -> DataFrame:
+    """The declared columns of a raw table; a value that can't take its type becomes null."""
     present = set(df.columns)
     for col, _ in RAW_TABLES[table]:
         if col not in present:
@@ -70,7 +72,7 @@ def read_raw_table(spark: SparkSession, tables_dir: str, table: str, fmt: str |
             ])
     else:
         raise ValueError(f"unsupported raw format {fmt!r}")
-    return _with_declared_types(df, table)
+    return with_declared_types(df, table)
 
 
 def read_raw_tables(spark: SparkSession, tables_dir: str, tables: list[str] | None = None,
@@ -87,3 +89,15 @@ def raw_row_counts(raw: dict[str, DataFrame]) -> DataFrame:
         for name, df in raw.items()
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def parquet_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of Parquet files: a folder of them, or one file's name within its folder."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if store.getFileStatus(folder).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))

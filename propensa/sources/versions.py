@@ -50,17 +50,17 @@ def latest_version(spark: SparkSession, root: str, marker: str = "_SUCCESS") ->
     return versions[-1]
 
 
-def latest_per_folder(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> list[str]:
-    """The newest complete version inside each sub-folder of ``root`` (one per folder)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
+def subfolders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders in ``root``, in order (empty when there is no such folder)."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return []
-    out = []
-    for status in fs.listStatus(path):
-        if status.isDirectory() and not status.getPath().getName().startswith(("_", ".")):
-            versions = list_versions(spark, os.path.join(root, status.getPath().getName()), marker)
-            if versions:
-                out.append(versions[-1])
-    return sorted(out)
+    names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
+    return sorted(n for n in names if not n.startswith(("_", ".")))
+
+
+def latest_per_folder(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> list[str]:
+    """The newest complete version inside each sub-folder of ``root`` (one per folder)."""
+    versions = [list_versions(spark, os.path.join(root, name), marker) for name in subfolders(spark, root)]
+    return sorted(v[-1] for v in versions if v)

@@ -29,6 +29,7 @@ from propensa.operators.network import Params
 from propensa.operators.preprocessing import Preprocessor
 from propensa.operators.scoring import score_frame
 from propensa.schemas import REQUEST_FIELDS, SCORE_SCHEMA
+from propensa.sources.raw import parquet_stream
 from propensa.sources.versions import latest_per_folder, new_version
 
 REQUEST_COLUMNS = [n for n, _ in REQUEST_FIELDS]
@@ -62,25 +63,12 @@ def scores_for_requests(valid: DataFrame, pre: Preprocessor, params: Params, kee
     return score_frame(valid, pre, params, feats.OWN_MEAN_RULE, keep=("request_id", *keep)).drop("p")
 
 
-def request_source(spark: SparkSession, path: str, schema,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of request files: a folder of them, or one file's name within its folder."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if store.getFileStatus(folder).isDirectory():
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
-
-
 def start_scoring_stream(spark: SparkSession, source: str, out_dir: str, pre: Preprocessor,
                          params: Params,
                          available_now: bool = True, max_files_per_trigger: int | None = None):
     """Start the scoring stream; scores and rejects land under ``out_dir``."""
     schema = spark.read.parquet(source).schema
-    stream = request_source(spark, source, schema, max_files_per_trigger)
+    stream = parquet_stream(spark, source, schema, max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = decoded(first_copies(batch).withColumn("received_at", F.col("received_at").cast("timestamp_ntz"))).persist()

@@ -223,3 +223,14 @@ def test_documents_carry_exactly_the_profile_keys(spark):
         assert obj["customer_unique_id"] == d["customer_unique_id"]
     first = json.loads([d for d in docs if d["customer_unique_id"] == "a,b"][0]["document"])
     assert first["primera_compra"] == "2018-01-02 03:04:05" and first["region"] == 'Sul "x"'
+
+
+def test_resumed_training_equals_an_unbroken_run(spark, sf001):
+    root = tempfile.mkdtemp(prefix="propensa-resume-")
+    whole = model.run_stored_training(spark, sf001, os.path.join(root, "whole"), TrainConfig(epochs=4))
+    broken = os.path.join(root, "broken")
+    first = model.run_stored_training(spark, sf001, broken, TrainConfig(epochs=2))
+    os.makedirs(os.path.join(broken, "epochs", "v99999999999999999999-half"))  # a checkpoint without its end mark
+    resumed = model.run_stored_training(spark, sf001, broken, TrainConfig(epochs=4))
+    assert resumed.history[:2] == first.history and resumed.history == whole.history
+    assert all(np.array_equal(whole.last_weights[k], resumed.last_weights[k]) for k in whole.last_weights)
