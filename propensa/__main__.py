@@ -47,11 +47,12 @@ def main(argv: list[str] | None = None) -> int:
 
     from pyspark.sql import SparkSession
 
-    from propensa.session import apply_recommended_conf
+    from propensa.session import apply_recommended_conf, ship_package
     from propensa.sources.versions import new_version
 
     spark = SparkSession.builder.appName(f"propensa-{args.job}").getOrCreate()
     apply_recommended_conf(spark)
+    ship_package(spark)
     result = JOBS[args.job](spark, args.tables_dir)
     if args.out:
         path = new_version(args.out)

@@ -10,6 +10,7 @@ without either setting gets a fresh private folder of its own.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -44,9 +45,21 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the session's Python workers, which need it wherever a job was started.
+
+    A package that itself came as an archive (``--py-files``) is there already.
+    """
+    package = os.path.dirname(os.path.abspath(__file__))
+    if os.path.isdir(package):
+        archive = os.path.join(tempfile.mkdtemp(prefix="propensa-code-"), f"propensa-{uuid.uuid4().hex[:12]}")
+        spark.sparkContext.addPyFile(shutil.make_archive(archive, "zip", os.path.dirname(package), os.path.basename(package)))
+
+
 def apply_recommended_conf(spark: SparkSession) -> None:
     for k, v in RECOMMENDED_CONF.items():
         spark.conf.set(k, v)
