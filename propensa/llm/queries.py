@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensa.llm import decontaminate, mixing, near_duplicates, page_text, passages, quality, secrets, toxicity, url_filter, vectors
+from propensa.llm import decontaminate, manifest, mixing, near_duplicates, page_text, passages, quality, secrets, toxicity, url_filter, vectors
 from propensa.llm.common import held_out, one_label_each, stored, table
 
 #: (verdict, host, path)
@@ -90,3 +90,12 @@ def extract_page_text(spark: SparkSession, tables: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of each document without the passages of earlier ones: sizes and a digest."""
     return passages.remove_repeated(table(spark, tables, "documents")).withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def verify_manifest(spark: SparkSession, tables: str) -> DataFrame:
+    """Proof of each document in a manifest by language, and the root as it would be if some documents' ``n_chars`` were off by one."""
+    docs = table(spark, tables, "documents")
+    digest = lambda n_chars: manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    altered = (F.crc32(F.col("doc_id").cast("string")) % 7 == 0) & F.col("n_chars").isNotNull()
+    rows = docs.select("doc_id", "lang", digest(F.col("n_chars")).alias("leaf"), F.when(altered, digest(F.col("n_chars") + 1)).alias("current"))
+    return manifest.verify(rows, "lang", "doc_id").withColumn("verified", F.col("folded_root") == F.col("root"))
