@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensa.llm import decontaminate, manifest, mixing, near_duplicates, page_text, passages, quality, secrets, toxicity, url_filter, vectors
+from propensa.llm import decontaminate, manifest, mixing, near_duplicates, packing, page_text, passages, quality, secrets, toxicity, url_filter, vectors
 from propensa.llm.common import held_out, one_label_each, stored, table
 
 #: (verdict, host, path)
@@ -99,3 +101,9 @@ def verify_manifest(spark: SparkSession, tables: str) -> DataFrame:
     altered = (F.crc32(F.col("doc_id").cast("string")) % 7 == 0) & F.col("n_chars").isNotNull()
     rows = docs.select("doc_id", "lang", digest(F.col("n_chars")).alias("leaf"), F.when(altered, digest(F.col("n_chars") + 1)).alias("current"))
     return manifest.verify(rows, "lang", "doc_id").withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def pack_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Place of each piece of each document in training sequences of 2048 tokens. The vocabulary lies in the folder that ``TOKENIZER_DIR`` names."""
+    pieces = packing.cut_into_pieces(table(spark, tables, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return packing.pack_pieces(pieces.select("doc_id", "piece", "start", F.col("length").cast("long").alias("length"), F.crc32("ids").alias("ids_crc32")))
