@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensa.llm import decontaminate, manifest, mixing, near_duplicates, packing, page_text, passages, quality, secrets, toxicity, url_filter, vectors
+from propensa.llm import decontaminate, manifest, mixing, near_duplicates, negatives, packing, page_text, passages, quality, secrets, toxicity, url_filter, vectors
 from propensa.llm.common import held_out, one_label_each, stored, table
 
 #: (verdict, host, path)
@@ -107,3 +107,9 @@ def pack_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Place of each piece of each document in training sequences of 2048 tokens. The vocabulary lies in the folder that ``TOKENIZER_DIR`` names."""
     pieces = packing.cut_into_pieces(table(spark, tables, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     return packing.pack_pieces(pieces.select("doc_id", "piece", "start", F.col("length").cast("long").alias("length"), F.crc32("ids").alias("ids_crc32")))
+
+
+def mine_hard_negatives(spark: SparkSession, tables: str) -> DataFrame:
+    """Hard negatives of every fiftieth embedding. Every seventh has its label moved on by one, as noise in the labels."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.mine_negatives(table(spark, tables, "embeddings").withColumn("label", moved), F.col("vec_id") % 50 == 0)
