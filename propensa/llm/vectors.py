@@ -22,7 +22,7 @@ from propensa.llm.links import TASK, comparison_tasks, components, join_labels
 #: Vectors that a cell holds, about, while there are fewer than ``MAX_PIVOTS`` cells; larger cells are joined in parts.
 CELL = 8192
 MAX_PIVOTS = 512
-PART = 512  # rows compared with all others at once
+PART = 128  # rows compared with all others at once
 
 
 def unit(vectors: pd.Series) -> np.ndarray:
@@ -44,6 +44,20 @@ def cells(x: np.ndarray, pivots: np.ndarray, reach: float) -> tuple[np.ndarray,
     return row, cell, home[row] == cell
 
 
+def partners(lives: np.ndarray, chunk: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Blocks of rows to compare: each pair of a cell's rows once, if one of them lives there.
+
+    With rows of two chunks, only pairs across them; those within a chunk are met elsewhere.
+    """
+    here, away = np.flatnonzero(lives), np.flatnonzero(~lives)
+    if len(chunk) and chunk.min() < chunk.max():
+        second = chunk == chunk.max()
+        for left, right in ((here[~second[here]], np.flatnonzero(second)), (away[~second[away]], here[second[here]])):
+            yield from ((left[low : low + PART], right) for low in range(0, len(left), PART))
+    else:
+        yield from ((here[low : low + PART], np.concatenate((here[low:], away))) for low in range(0, len(here), PART))
+
+
 def link_vectors(vectors: DataFrame, similarity: float = 0.9, cell: int = CELL) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for each row of ``vectors`` (vec_id, embedding).
 
@@ -87,18 +101,19 @@ def link_vectors(vectors: DataFrame, similarity: float = 0.9, cell: int = CELL)
             group = group.sort_values("first")
             ids, copies, chunk, lives = (group[c].to_numpy() for c in ("first", "copies", "_chunk", "lives"))
             x, labels, links = unit(group["embedding"]), np.arange(len(ids)), np.zeros(len(ids), np.int64)
-            within = group["_low"].iloc[0] == group["_high"].iloc[0]
-            for low in range(0, len(ids), PART):
-                i, j = np.nonzero(x[low : low + PART] @ x[low:].T >= similarity)
-                i, j = i + low, j + low
-                met = (i < j) & (lives[i] | lives[j]) & (within | (chunk[i] != chunk[j]))
-                i, j = i[met], j[met]
+            if group["_low"].iloc[0] < group["_high"].iloc[0] and len(np.unique(chunk)) < 2:
+                continue  # the other chunk is empty
+            for left, right in partners(lives, chunk):
+                i, j = np.nonzero(x[left] @ x[right].T >= similarity)
+                i, j = left[i], right[j]
+                once = (i < j) | (lives[i] != lives[j]) | (chunk[i] != chunk[j])
+                i, j = i[once], j[once]
                 links += (np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))).astype(np.int64)
                 join_labels(labels, i, j)
             out.append(pd.DataFrame({"a": ids, "b": ids[labels], "links": links})[links > 0])
         return pd.concat(out)
 
-    tasks = comparison_tasks(placed, "cell", "first", "size", 2 * cell)
+    tasks = comparison_tasks(placed, "cell", "first", "size", 8 * cell)
     found = stored(tasks.groupBy(*TASK).applyInPandas(compare, "a long, b long, links long"), "vector-links")
     groups = components(found.select("a", "b"), "vector-groups")
     counts = found.groupBy("a").agg(F.sum("links").alias("links"))
