@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+from inspect import isfunction
 
 from pyspark.sql import DataFrame
 
@@ -24,8 +25,8 @@ JOBS = {
     name: fn
     for module in (ingest, profiles, features, model, scoring)
     for name, fn in vars(module).items()
-    if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_")
-    and fn.__code__.co_varnames[:2] == ("spark", "tables_dir") and fn.__code__.co_argcount == 2
+    if isfunction(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_")
+    and fn.__code__.co_varnames[:2] == ("spark", "tables_dir") and fn.__code__.co_varnames[2 : fn.__code__.co_argcount] in ((), ("people",))
     and fn.__annotations__.get("return") in ("DataFrame", DataFrame)
 }
 
@@ -34,6 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="propensa", description="Run one credit-propensity job.")
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("tables_dir", nargs="?", help="folder of raw tables, one <table>.parquet each")
+    parser.add_argument("--people", type=int, help="score only the first so many profiles by id (scoring and campaign jobs)")
     parser.add_argument("--out", help="write the result as a new version under this folder")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -45,6 +47,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in JOBS or not args.tables_dir:
         parser.error("give a job from --list and a tables folder")
 
+    limited = {} if args.people is None else {"people": args.people}
+    if limited and JOBS[args.job].__code__.co_argcount == 2:
+        parser.error(f"{args.job} doesn't take --people")
+
     from pyspark.sql import SparkSession
 
     from propensa.session import apply_recommended_conf, ship_package
@@ -53,7 +59,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"propensa-{args.job}").getOrCreate()
     apply_recommended_conf(spark)
     ship_package(spark)
-    result = JOBS[args.job](spark, args.tables_dir)
+    result = JOBS[args.job](spark, args.tables_dir, **limited)
     if args.out:
         path = new_version(args.out)
         result.write.parquet(path)

@@ -17,6 +17,7 @@ from propensa.operators import features as feats
 from propensa.operators.network import Params, with_prediction
 from propensa.operators.preprocessing import Preprocessor
 from propensa.schemas import PROFILE_MEASURES, SCORE_COLUMNS
+from propensa.session import run_dir
 
 
 def credit_score(p: Column) -> Column:
@@ -64,6 +65,11 @@ def invalid_reason(df: DataFrame) -> Column:
             .when(F.coalesce(bad_measure, F.lit(False)), F.lit("not_finite")))
 
 
+def has_probability(p: str = "p") -> Column:
+    """Whether the network gave a probability; finite measures near the largest number can still overflow in it."""
+    return F.coalesce(_finite(F.col(p)), F.lit(False))
+
+
 def split_scorable(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(scorable rows, rejected rows with ``reason``); one bad row never stops the rest."""
     tagged = profiles.withColumn("_reason", invalid_reason(profiles))
@@ -103,16 +109,21 @@ def score_profiles(profiles: DataFrame, pre: Preprocessor, params: Params, limit
                    rule: str = feats.OWN_MEAN_RULE) -> tuple[DataFrame, DataFrame]:
     """(scores, rejects) for the first ``limit`` profiles by id, or all of them.
 
-    The limit is applied before inference, so only those rows reach Python.
+    The limit is applied before inference, so only those rows reach Python. The
+    network runs once and its output is written as a table, which both results
+    read. A profile without a finite probability is rejected like one with a
+    measure that isn't finite.
     """
     if limit is not None and limit < 1:
         raise ValueError("limit must be at least 1 (or None for all profiles)")
     if limit is not None:
         profiles = profiles.orderBy("customer_unique_id").limit(limit)
     ok, bad = split_scorable(profiles)
-    scores = score_frame(ok, pre, params, rule).drop("p")
-    rejects = bad.select("customer_unique_id", "reason")
-    return scores, rejects
+    path = run_dir(profiles.sparkSession, "scored")
+    score_frame(ok, pre, params, rule).write.parquet(path)
+    scored = profiles.sparkSession.read.parquet(path)
+    rejects = bad.select("customer_unique_id", "reason").union(scored.where(~has_probability()).select("customer_unique_id", F.lit("not_finite")))
+    return scored.where(has_probability()).drop("p"), rejects
 
 
 def candidates(scores: DataFrame) -> DataFrame:

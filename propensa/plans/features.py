@@ -2,49 +2,61 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensa.operators import features as feats
-from propensa.operators.preprocessing import Preprocessor, fit_preprocessor
+from propensa.operators.preprocessing import COMPLETE_MARKER, Preprocessor, fit_preprocessor
 from propensa.plans import ingest
-from propensa.plans.profiles import profiles_from_tables, stored_profiles
+from propensa.plans.profiles import current_build, stored_profiles
 from propensa.schemas import FEATURE_NAMES
-from propensa.session import run_dir, store_dir
-from propensa.sources.versions import new_version
+from propensa.session import run_dir, source_dir, store_dir
+from propensa.sources.profile_store import read_profile_store
+from propensa.sources.versions import list_versions, new_version
 
 KEY = "customer_unique_id"
 
 
 def fitted(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Preprocessor]:
-    """Stored profiles and the preprocessor fitted on all of them."""
-    profiles = stored_profiles(spark, tables_dir)
-    return profiles, fit_preprocessor(profiles)
+    """The newest stored profiles and the preprocessor fitted on all of them, which is stored for each build."""
+    sink, path = current_build(spark, tables_dir)
+    profiles, root = read_profile_store(spark, path, sink), _preprocessors(spark, tables_dir, path)
+    if list_versions(spark, root, COMPLETE_MARKER):
+        return profiles, Preprocessor.load_latest(spark, root)
+    pre = fit_preprocessor(profiles)
+    pre.publish(spark, root)
+    return profiles, pre
+
+
+def _preprocessors(spark: SparkSession, tables_dir: str, build: str) -> str:
+    return source_dir(spark, tables_dir, "preprocessors", os.path.basename(build))
 
 
 # --- derived features ----------------------------------------------------------
 
 def freight_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Freight over mean ticket per person (0: the profile carries no freight)."""
-    p = profiles_from_tables(spark, tables_dir)
+    p = stored_profiles(spark, tables_dir)
     return p.select(KEY, feats.freight_ratio(p).cast("double").alias("ratio_flete_ticket"))
 
 
 def purchase_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders per 30-day month of tenure."""
-    p = profiles_from_tables(spark, tables_dir)
+    p = stored_profiles(spark, tables_dir)
     return p.select(KEY, feats.purchase_frequency(p).alias("frecuencia_compra"))
 
 
 def behavior_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weighted satisfaction, punctuality and frequency score."""
-    p = profiles_from_tables(spark, tables_dir)
+    p = stored_profiles(spark, tables_dir)
     return p.select(KEY, feats.behavior_score(p, feats.purchase_frequency(p)).alias("score_comportamiento"))
 
 
 def repeat_customer_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """1 for people with more than one order."""
-    p = profiles_from_tables(spark, tables_dir)
+    p = stored_profiles(spark, tables_dir)
     return p.select(KEY, feats.repeat_customer_flag(p).alias("es_recurrente"))
 
 
@@ -56,7 +68,7 @@ def high_value_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def serving_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scoring-time derived features (own-mean high-value rule, no freight)."""
-    p = profiles_from_tables(spark, tables_dir)
+    p = stored_profiles(spark, tables_dir)
     d = feats.with_derived_features(p, feats.OWN_MEAN_RULE, serving=True)
     return d.select(KEY, "ratio_flete_ticket", "frecuencia_compra", "score_comportamiento",
                     "es_recurrente", "alto_valor")
@@ -116,8 +128,9 @@ FIT_FEATURE_PREPROCESSOR_SQL = FEATURES_SQL_CTE + "\n" + " UNION ALL ".join(
 
 def fit_feature_preprocessor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit scaler statistics, median ticket and region vocabulary; store and return the scaler."""
-    _, pre = fitted(spark, tables_dir)
-    pre.publish(spark, store_dir(spark, "preprocessor"))
+    sink, path = current_build(spark, tables_dir)
+    pre = fit_preprocessor(read_profile_store(spark, path, sink))
+    pre.publish(spark, _preprocessors(spark, tables_dir, path))
     return pre.scaler_rows(spark)
 
 

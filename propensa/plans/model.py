@@ -9,8 +9,10 @@ from __future__ import annotations
 import datetime as _dt
 import os
 import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from propensa import config
@@ -24,8 +26,8 @@ from propensa.operators.sampling import weighted_resample as resample_rows
 from propensa.operators.training import TrainConfig, TrainResult, train_network as fit_network
 from propensa.operators.preprocessing import fit_preprocessor
 from propensa.plans.features import TRAINING_TABLE_SQL_CTE, fitted, training_state
-from propensa.plans.profiles import stored_profiles
-from propensa.session import run_dir, store_dir
+from propensa.plans.profiles import current_build, stored_profiles
+from propensa.session import run_dir, source_dir, store_dir
 from propensa.sources.versions import list_versions, new_version
 
 KEY = "customer_unique_id"
@@ -35,11 +37,12 @@ def _pos_weight(profiles: DataFrame) -> int:
     return int(imbalance_ratio(profiles).first()["pos_weight"])
 
 
-def scored_profiles(spark: SparkSession, tables_dir: str, params: nn.Params | None = None,
+def scored_profiles(spark: SparkSession, tables_dir: str,
+                    weights: Callable[[Preprocessor], nn.Params] = lambda pre: nn.fixed_weights(len(pre.vocabulary)),
                     rule: str = feats.OWN_MEAN_RULE) -> tuple[DataFrame, Preprocessor]:
     """Profiles with serving features scaled, region index, logit and probability."""
     profiles, pre = fitted(spark, tables_dir)
-    params = params or nn.fixed_weights(len(pre.vocabulary))
+    params = weights(pre)
     d = feats.with_feature_vector(profiles, rule, pre.median_ticket, serving=True, name="raw_features")
     d = d.withColumn("region_out", pre.fallback_region(F.col("region")))
     d = d.withColumn("region_encoded", pre.region_index(F.col("region_out")))
@@ -207,13 +210,17 @@ def new_run_id() -> str:
     return f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
+def log_parameters(spark: SparkSession, run: str, params: list[tuple[str, str]], root: str) -> None:
+    spark.createDataFrame([(run, k, v) for k, v in params], "run string, param string, value string") \
+        .write.mode("append").parquet(os.path.join(root, "params"))
+
+
 def log_run(spark: SparkSession, result: TrainResult, params: list[tuple[str, str]],
             root: str | None = None) -> str:
     """Append a run's parameters, per-epoch metrics and best AUPRC to the log tables."""
     root = root or store_dir(spark, "training_log")
     run_id = new_run_id()
-    spark.createDataFrame([(run_id, k, v) for k, v in params], "run string, param string, value string") \
-        .write.mode("append").parquet(os.path.join(root, "params"))
+    log_parameters(spark, run_id, params, root)
     spark.createDataFrame(
         [(run_id, h["epoch"], round(h["loss"], 4),
           None if h["auprc"] is None else round(h["auprc"], 4),
@@ -227,22 +234,59 @@ def log_run(spark: SparkSession, result: TrainResult, params: list[tuple[str, st
     return run_id
 
 
+@dataclass(frozen=True)
+class StoredRun:
+    """A finished training run in storage: all that scoring and reports need of it."""
+
+    spark: SparkSession
+    path: str
+
+    def weights(self, which: str = "best") -> nn.Params:
+        """Weights of the "best" or the "last" epoch."""
+        return nn.load_weights(self.spark, os.path.join(self.path, which))
+
+    def preprocessor(self) -> Preprocessor:
+        return Preprocessor.load(self.spark, os.path.join(self.path, "preprocessor"))
+
+    def holdout(self) -> DataFrame:
+        return self.spark.read.parquet(os.path.join(self.path, "holdout"))
+
+    def epochs(self) -> Row:
+        """The run's id in the log (run) and the numbers of its ``best`` and ``last`` epochs."""
+        return self.spark.read.parquet(os.path.join(self.path, "epochs")).first()
+
+
+def train_and_store(spark: SparkSession, tables_dir: str, cfg: TrainConfig | None = None) -> StoredRun:
+    """Train on the stored profiles, log the run, and store it as the current model of ``tables_dir``."""
+    result, train, holdout, pre, pw = run_training(spark, tables_dir, cfg)
+    run = StoredRun(spark, new_version(source_dir(spark, tables_dir, "models")))
+    part = lambda name: os.path.join(run.path, name)
+    nn.save_weights(spark, result.best_weights, part("best"))
+    nn.save_weights(spark, result.last_weights, part("last"))
+    pre.save(spark, part("preprocessor"))
+    holdout.write.parquet(part("holdout"))
+    name = log_run(spark, result, run_parameters(result, pw, len(pre.vocabulary), train.count(), holdout.count(), cfg))
+
+    path = part("last_epoch_predictions")
+    nn.with_prediction(holdout, result.last_weights).select("label", "probability").write.parquet(path)
+    last, epoch = spark.read.parquet(path), F.lit(len(result.history)).alias("epoch")
+    metrics.classification_report(metrics.confusion_counts(last)).select("*", epoch).write.parquet(part("report_last_epoch"))
+    metrics.confusion_matrix(last).select("*", epoch).write.parquet(part("confusion_last_epoch"))
+    spark.createDataFrame([(name, result.best_epoch, len(result.history))], "run string, best int, last int") \
+        .coalesce(1).write.parquet(part("epochs"))  # last, as it marks the run as complete
+    return run
+
+
+def current_run(spark: SparkSession, tables_dir: str) -> StoredRun:
+    """The newest stored model of ``tables_dir``; trains one only when there is none."""
+    found = list_versions(spark, source_dir(spark, tables_dir, "models"), marker="epochs/_SUCCESS")
+    return StoredRun(spark, found[-1]) if found else train_and_store(spark, tables_dir)
+
+
 def train_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train, keep the best epoch, log the run and report; return holdout probabilities."""
-    result, train, holdout, pre, pw = run_training(spark, tables_dir)
-    n_train, n_test = train.count(), holdout.count()
-    root = store_dir(spark, "model")
-    nn.publish_weights(spark, result.best_weights, os.path.join(root, "best"))
-    nn.publish_weights(spark, result.last_weights, os.path.join(root, "last"))
-    log_run(spark, result, run_parameters(result, pw, len(pre.vocabulary), n_train, n_test))
-    last = nn.with_prediction(holdout, result.last_weights)
-    report = metrics.classification_report(metrics.confusion_counts(last))
-    report.withColumn("epoch", F.lit(len(result.history))).write.parquet(
-        new_version(os.path.join(root, "report_last_epoch")))
-    metrics.confusion_matrix(last).withColumn("epoch", F.lit(len(result.history))).write.parquet(
-        new_version(os.path.join(root, "confusion_last_epoch")))
-    best = nn.with_prediction(holdout, result.best_weights)
-    return best.select(KEY, "label", "probability")
+    run = train_and_store(spark, tables_dir)
+    return nn.with_prediction(run.holdout(), run.weights()).select(KEY, "label", "probability")
 
 
 def training_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -255,22 +299,26 @@ def training_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save network weights, load them, and score every profile with the loaded copy."""
-    _, pre = fitted(spark, tables_dir)
-    path = run_dir(spark, "weights")
-    nn.save_weights(spark, nn.fixed_weights(len(pre.vocabulary)), path)
-    loaded = nn.load_weights(spark, path)
-    expected = nn.param_shapes(len(pre.feature_names), len(pre.vocabulary))
-    if {k: v.shape for k, v in loaded.items()} != expected:
-        raise ValueError("stored weights do not fit the stored preprocessor")
-    d, _ = scored_profiles(spark, tables_dir, loaded)
+    def reloaded(pre: Preprocessor) -> nn.Params:
+        path = run_dir(spark, "weights")
+        nn.save_weights(spark, nn.fixed_weights(len(pre.vocabulary)), path)
+        loaded = nn.load_weights(spark, path)
+        if {k: v.shape for k, v in loaded.items()} != nn.param_shapes(len(pre.feature_names), len(pre.vocabulary)):
+            raise ValueError("stored weights do not fit the stored preprocessor")
+        return loaded
+
+    d, _ = scored_profiles(spark, tables_dir, reloaded)
     return d.select(KEY, "probability")
 
 
 # --- evaluation with the fixed network ------------------------------------------
 
 def _labelled_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label and probability of each profile as a table, so that the passes of a report run the network once."""
     d, _ = scored_profiles(spark, tables_dir)
-    return d.select(F.col("propenso_credito").alias("label"), "probability")
+    path = run_dir(spark, "labelled_predictions")
+    d.select(F.col("propenso_credito").alias("label"), "probability").write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def average_precision(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -294,13 +342,14 @@ def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def evaluation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One-row quality report; also appended to the training log."""
+    """One-row quality report of the fixed network; also logged, as a run whose parameters say what was evaluated."""
     report = metrics.evaluation_report(_labelled_predictions(spark, tables_dir))
     path = run_dir(spark, "evaluation_report")
     report.write.parquet(path)
     out = spark.read.parquet(path)
-    logged = out.withColumn("run", F.lit(new_run_id()))
-    logged.write.mode("append").parquet(os.path.join(store_dir(spark, "training_log"), "evaluations"))
+    run, log = new_run_id(), store_dir(spark, "training_log")
+    log_parameters(spark, run, [("weights", "fixed"), ("profiles", current_build(spark, tables_dir)[1])], log)
+    out.withColumn("run", F.lit(run)).write.mode("append").parquet(os.path.join(log, "evaluations"))
     return out
 
 

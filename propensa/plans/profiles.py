@@ -3,7 +3,8 @@
 ``build_customer_profiles`` is the ingest job proper: it builds the profile
 plan, replaces the profile table (falling back to CSV), checks the table's
 contract and publishes the data-quality counts and label distribution beside
-it. The other jobs are views of the same profiles.
+it. All other jobs read the newest stored profiles of their folder of raw tables,
+and build them only when none are stored yet.
 """
 
 from __future__ import annotations
@@ -20,11 +21,11 @@ from propensa.operators import quality
 from propensa.operators.profiles import build_profiles, build_profiles_as_of
 from propensa.operators.ranking import exact_median
 from propensa.plans import ingest
-from propensa.session import run_dir, store_dir
+from propensa.session import run_dir, source_dir, store_dir
 from propensa.sources import profile_store
 from propensa.schemas import RAW_TABLE_NAMES
 from propensa.sources.raw import read_raw_tables
-from propensa.sources.versions import new_version
+from propensa.sources.versions import list_versions, new_version
 from propensa.streaming.profiles import read_profiles, start_profile_refresh
 
 log = logging.getLogger(__name__)
@@ -38,29 +39,42 @@ def profiles_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_profiles(read_raw_tables(spark, tables_dir))
 
 
-def stored_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Profiles materialised once in the shared store and read back.
+def publish_profiles(spark: SparkSession, tables_dir: str, profiles: DataFrame) -> DataFrame:
+    """Store ``profiles`` as the current ones of ``tables_dir``; if the table can't be written, as CSV.
 
-    Jobs that make several passes over the profiles (fitting, training)
-    read this table instead of re-running the joins on every pass.
+    They become current only once they keep the table's contract. A record then
+    names the sink and the folder, and readers follow the newest record.
     """
-    path = run_dir(spark, "profiles")
-    profiles_from_tables(spark, tables_dir).write.parquet(path)
-    return profile_store.read_profile_store(spark, path)
+    sink, path = profile_store.write_profile_store(
+        profiles, source_dir(spark, tables_dir, "profiles"), csv_fallback=source_dir(spark, tables_dir, "profiles_csv"))
+    stored = profile_store.read_profile_store(spark, path, sink)
+    quality.assert_profile_contract(stored)
+    spark.createDataFrame([(sink, path)], "sink string, path string").coalesce(1).write.parquet(
+        new_version(source_dir(spark, tables_dir, "profile_sink")))
+    log.info("profiles written to the %s sink at %s", sink, path)
+    return stored
+
+
+def current_build(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
+    """(sink, folder) of the newest stored profiles; builds them when there are none."""
+    records = source_dir(spark, tables_dir, "profile_sink")
+    if not list_versions(spark, records):
+        publish_profiles(spark, tables_dir, profiles_from_tables(spark, tables_dir))
+    newest = spark.read.parquet(list_versions(spark, records)[-1]).first()
+    return newest["sink"], newest["path"]
+
+
+def stored_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest stored profiles, from the table or its CSV fallback."""
+    sink, path = current_build(spark, tables_dir)
+    return profile_store.read_profile_store(spark, path, sink)
 
 
 def build_customer_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the profiles, publish a new version of the profile table and its checks."""
-    profiles = profiles_from_tables(spark, tables_dir)
-    sink, path = profile_store.write_profile_store(
-        profiles, store_dir(spark, "profiles"), csv_fallback=store_dir(spark, "profiles_csv"))
-    stored = profile_store.read_profile_store(spark, path, fmt="csv" if sink == "csv" else "parquet")
-    quality.assert_profile_contract(stored)
-    ingest.data_quality_counts(spark, tables_dir).write.parquet(new_version(store_dir(spark, "data_quality_counts")))
-    quality.label_distribution(stored).write.parquet(new_version(store_dir(spark, "label_distribution")))
-    spark.createDataFrame([(sink, path)], "sink string, path string").write.parquet(
-        new_version(store_dir(spark, "profile_sink")))
-    log.info("profiles written to the %s sink at %s", sink, path)
+    stored = publish_profiles(spark, tables_dir, profiles_from_tables(spark, tables_dir))
+    ingest.data_quality_counts(spark, tables_dir).write.parquet(new_version(source_dir(spark, tables_dir, "data_quality_counts")))
+    quality.label_distribution(stored).write.parquet(new_version(source_dir(spark, tables_dir, "label_distribution")))
     return stored
 
 
@@ -71,8 +85,7 @@ def build_profiles_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     used = [t for t in RAW_TABLE_NAMES if t != "merchants"]
     profiles = build_profiles(read_raw_tables(spark, tables_dir, used, "csv", null_tokens=()))
-    _, path = profile_store.write_profile_store(profiles, store_dir(spark, "profiles"))
-    return profile_store.read_profile_store(spark, path)
+    return publish_profiles(spark, tables_dir, profiles)
 
 
 def point_in_time_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,7 +105,7 @@ BUILD_CUSTOMER_PROFILES_SQL = ingest.ZERO_FILL_NUMERIC_SQL
 
 def label_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profiles per label value and their share."""
-    return quality.label_distribution(profiles_from_tables(spark, tables_dir))
+    return quality.label_distribution(stored_profiles(spark, tables_dir))
 
 
 LABEL_DISTRIBUTION_SQL = ingest.ORDER_FACTS_SQL_CTE + """,
@@ -106,7 +119,7 @@ GROUP BY lv.propenso_credito"""
 
 def imbalance_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positives, negatives, their ratio and the positive-class weight."""
-    return quality.imbalance_ratio(profiles_from_tables(spark, tables_dir))
+    return quality.imbalance_ratio(stored_profiles(spark, tables_dir))
 
 
 IMBALANCE_RATIO_SQL = ingest.ORDER_FACTS_SQL_CTE + """,
@@ -127,15 +140,13 @@ TICKET_MEDIAN_SQL = ingest.ORDER_FACTS_SQL_CTE + " SELECT median(ticket_promedio
 
 def approx_ticket_median(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median of the mean ticket, from a mergeable quantile sketch."""
-    return profiles_from_tables(spark, tables_dir).agg(
+    return stored_profiles(spark, tables_dir).agg(
         F.percentile_approx("ticket_promedio_historico", 0.5, APPROX_MEDIAN_ACCURACY).alias("approx_median"))
 
 
 def profile_contract_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contract check of the stored profile table; a table that breaks it fails the job, naming the violations."""
-    _, path = profile_store.write_profile_store(profiles_from_tables(spark, tables_dir),
-                                                store_dir(spark, "profiles_checked"))
-    profiles = profile_store.read_profile_store(spark, path)
+    profiles = stored_profiles(spark, tables_dir)
     quality.assert_profile_contract(profiles)
     return quality.profile_contract(profiles)
 
@@ -151,14 +162,14 @@ FROM profiles"""
 
 def export_profile_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write each profile as a JSON document (JSON lines) and return what was written."""
-    path = profile_store.write_profile_documents(profiles_from_tables(spark, tables_dir),
+    path = profile_store.write_profile_documents(stored_profiles(spark, tables_dir),
                                                  store_dir(spark, "profile_documents"))
     return profile_store.read_profile_documents(spark, path)
 
 
 def export_profile_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the profiles as CSV with a header and read them back with the profile schema."""
-    path = profile_store.publish_profile_csv(profiles_from_tables(spark, tables_dir),
+    path = profile_store.publish_profile_csv(stored_profiles(spark, tables_dir),
                                              store_dir(spark, "profiles_csv_export"))
     return profile_store.read_profile_store(spark, path, fmt="csv")
 
@@ -167,10 +178,8 @@ EXPORT_PROFILE_CSV_SQL = ingest.ZERO_FILL_NUMERIC_SQL
 
 
 def read_profile_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the profile table, then read back its newest version."""
-    root = store_dir(spark, "profiles_read")
-    profile_store.write_profile_store(profiles_from_tables(spark, tables_dir), root)
-    return profile_store.read_latest_profiles(spark, root)
+    """The newest profiles that were stored, whichever sink they went to."""
+    return stored_profiles(spark, tables_dir)
 
 
 READ_PROFILE_STORE_SQL = ingest.ZERO_FILL_NUMERIC_SQL

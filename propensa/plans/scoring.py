@@ -6,7 +6,6 @@ way (see :mod:`propensa.plans.model`).
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,29 +21,26 @@ from propensa.operators.preprocessing import Preprocessor
 from propensa.plans.features import fitted
 from propensa.plans import model
 from propensa.plans.model import scored_profiles
+from propensa.plans.profiles import stored_profiles
 from propensa.schemas import PROFILE_MEASURES
-from propensa.session import run_dir, store_dir
-from propensa.sources import profile_store
-from propensa.sources.versions import latest_version, list_versions, new_version
+from propensa.session import run_dir, source_dir, store_dir
+from propensa.sources.versions import new_version
 from propensa.streaming import requests as rq
 
 KEY = "customer_unique_id"
 
 
-def _batch_scores(spark: SparkSession, tables_dir: str, rule: str = feats.OWN_MEAN_RULE,
-                  limit: int | None = None) -> DataFrame:
-    profiles, pre = fitted(spark, tables_dir)
-    params = nn.fixed_weights(len(pre.vocabulary))
-    scores, rejects = scoring.score_profiles(profiles, pre, params, limit=limit, rule=rule)
+def _scores(spark: SparkSession, profiles: DataFrame, pre: Preprocessor, params: nn.Params, people: int | None = None,
+            rule: str = feats.OWN_MEAN_RULE) -> DataFrame:
+    """Scores as a table; profiles that can't be scored are written beside it with a reason."""
+    scores, rejects = scoring.score_profiles(profiles, pre, params, limit=people, rule=rule)
     rejects.write.parquet(new_version(store_dir(spark, "scoring_rejects_profiles")))
     return scores
 
 
-def _written_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The batch scores as a table, so that a report that reads them several times runs the network once."""
-    path = run_dir(spark, "scores")
-    _batch_scores(spark, tables_dir).write.parquet(path)
-    return spark.read.parquet(path)
+def _batch_scores(spark: SparkSession, tables_dir: str, people: int | None = None, rule: str = feats.OWN_MEAN_RULE) -> DataFrame:
+    profiles, pre = fitted(spark, tables_dir)
+    return _scores(spark, profiles, pre, nn.fixed_weights(len(pre.vocabulary)), people, rule)
 
 
 def credit_score(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,9 +56,9 @@ def segment_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.with_segments(d).select(KEY, "segmento", "motivo")
 
 
-def score_profiles_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scores of all stored profiles (skipped ones are written with a reason)."""
-    return _batch_scores(spark, tables_dir)
+def score_profiles_batch(spark: SparkSession, tables_dir: str, people: int | None = None) -> DataFrame:
+    """Scores of all stored profiles, or of the first ``people`` by id (skipped ones are written with a reason)."""
+    return _batch_scores(spark, tables_dir, people)
 
 
 def score_profiles_fitted_median(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,54 +72,18 @@ def score_profiles_trained(spark: SparkSession, tables_dir: str) -> DataFrame:
     This is the campaign run as the service performs it: the stored best
     checkpoint and the stored preprocessor, loaded once, score all profiles.
     """
-    result, _, _, pre, _ = model.run_training(spark, tables_dir)
-    path = run_dir(spark, "trained_weights")
-    nn.save_weights(spark, result.best_weights, path)
-    profiles, _ = fitted(spark, tables_dir)
-    scores, rejects = scoring.score_profiles(profiles, pre, nn.load_weights(spark, path))
-    rejects.write.parquet(new_version(store_dir(spark, "scoring_rejects_profiles")))
-    return scores
-
-
-def stored_run(spark: SparkSession, tables_dir: str) -> str:
-    """Folder of the training run stored for a folder of raw tables.
-
-    Only when there is none yet are the profiles built and a network trained, logged
-    and stored, with its preprocessor and holdout rows.
-    """
-    root = store_dir(spark, "campaign_model", hashlib.sha256(tables_dir.encode()).hexdigest()[:16])
-    if not list_versions(spark, os.path.join(root, "weights")):
-        result, train, holdout, pre, pos_weight = model.run_training(spark, tables_dir)
-        profile_store.write_profile_store(fitted(spark, tables_dir)[0], os.path.join(root, "profiles"))
-        pre.publish(spark, os.path.join(root, "preprocessor"))
-        holdout.write.parquet(new_version(os.path.join(root, "holdout")))
-        run = model.log_run(spark, result, model.run_parameters(result, pos_weight, len(pre.vocabulary), train.count(), holdout.count()))
-        spark.createDataFrame([(run, result.best_epoch, len(result.history))], "run string, best int, last int") \
-            .write.parquet(new_version(os.path.join(root, "epochs")))
-        nn.publish_weights(spark, result.last_weights, os.path.join(root, "last_weights"))
-        nn.publish_weights(spark, result.best_weights, os.path.join(root, "weights"))  # last, as it marks the whole as stored
-    return root
-
-
-def stored_model(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Preprocessor, nn.Params]:
-    """Profiles, preprocessor and best-epoch weights of the stored run; nothing is refitted."""
-    root = stored_run(spark, tables_dir)
-    return (profile_store.read_latest_profiles(spark, os.path.join(root, "profiles")),
-            Preprocessor.load_latest(spark, os.path.join(root, "preprocessor")), nn.load_latest_weights(spark, os.path.join(root, "weights")))
-
-
-def _stored_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(latest_version(spark, os.path.join(root, name)))
+    run = model.train_and_store(spark, tables_dir)
+    return _scores(spark, stored_profiles(spark, tables_dir), run.preprocessor(), run.weights())
 
 
 def holdout_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of the stored model on its holdout people: best and last epoch, each named. Also logged under the run's id."""
-    root = stored_run(spark, tables_dir)
-    holdout, epochs = _stored_table(spark, root, "holdout"), _stored_table(spark, root, "epochs").first()
+    run = model.current_run(spark, tables_dir)
+    holdout, epochs = run.holdout(), run.epochs()
     path = run_dir(spark, "holdout_report")
-    for name, weights in (("best", "weights"), ("last", "last_weights")):
+    for name in ("best", "last"):
         if epochs[name] is not None:
-            predicted = nn.with_prediction(holdout, nn.load_latest_weights(spark, os.path.join(root, weights))).select("label", "probability").persist()
+            predicted = nn.with_prediction(holdout, run.weights(name)).select("label", "probability").persist()
             report = metrics.evaluation_report(predicted)
             report.select(F.lit(name).alias("model"), F.lit(epochs[name]).alias("epoch"), "*").write.mode("append").parquet(path)
             predicted.unpersist()
@@ -134,9 +94,8 @@ def holdout_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def threshold_tradeoff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """People contacted and credit-prone people reached at each probability cut, on the stored model's holdout."""
-    root = stored_run(spark, tables_dir)
-    weights = nn.load_latest_weights(spark, os.path.join(root, "weights"))
-    return metrics.threshold_tradeoff(nn.with_prediction(_stored_table(spark, root, "holdout"), weights))
+    run = model.current_run(spark, tables_dir)
+    return metrics.threshold_tradeoff(nn.with_prediction(run.holdout(), run.weights()))
 
 
 def request_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,28 +109,28 @@ def request_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("measure", F.col("before").alias("profiles"), F.col("after").alias("requests"), "drift")
 
 
-def campaign_summary_trained(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One-row campaign summary of all stored profiles, scored once with the stored trained model."""
-    profiles, pre, params = stored_model(spark, tables_dir)
-    path = new_version(store_dir(spark, "campaign_scores"))
-    scoring.score_profiles(profiles, pre, params)[0].write.parquet(path)
+def campaign_summary_trained(spark: SparkSession, tables_dir: str, people: int | None = None) -> DataFrame:
+    """One-row campaign summary of all stored profiles, or the first ``people`` by id, scored with the stored trained model."""
+    run = model.current_run(spark, tables_dir)
+    path = new_version(source_dir(spark, tables_dir, "campaign_scores"))
+    _scores(spark, stored_profiles(spark, tables_dir), run.preprocessor(), run.weights(), people).write.parquet(path)
     return scoring.campaign_summary(spark.read.parquet(path))
 
 
 def score_requests_trained(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the request table as a stream with the stored trained model."""
-    _, pre, params = stored_model(spark, tables_dir)
-    return run_request_stream(spark, tables_dir, pre, params)
+    run = model.current_run(spark, tables_dir)
+    return run_request_stream(spark, tables_dir, run.preprocessor(), run.weights())
 
 
 def candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scored people in the CANDIDATO and PREMIUM segments."""
-    return scoring.candidates(_written_scores(spark, tables_dir))
+    return scoring.candidates(_batch_scores(spark, tables_dir))
 
 
 def top_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first ten candidates by person id."""
-    return scoring.top_candidates(_written_scores(spark, tables_dir))
+    return scoring.top_candidates(_batch_scores(spark, tables_dir))
 
 
 def segment_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,9 +138,9 @@ def segment_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.segment_distribution(_batch_scores(spark, tables_dir))
 
 
-def campaign_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One-row campaign summary of a scoring run over all profiles."""
-    return scoring.campaign_summary(_written_scores(spark, tables_dir))
+def campaign_summary(spark: SparkSession, tables_dir: str, people: int | None = None) -> DataFrame:
+    """One-row campaign summary of a scoring run over all profiles, or the first ``people`` by id."""
+    return scoring.campaign_summary(_batch_scores(spark, tables_dir, people))
 
 
 # --- scoring requests ------------------------------------------------------------

@@ -9,6 +9,7 @@ without either setting gets a fresh private folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import shutil
 import tempfile
@@ -95,6 +96,11 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return store_dir(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def source_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
+    """Folder of what is stored for one folder of raw tables: its profiles, what was fitted on them, and its models."""
+    return store_dir(spark, "sources", hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16], *parts)
+
+
 def store_dir(spark: SparkSession, *parts: str) -> str:
     """Folder for a named table of this library, under the shared store."""
     root = spark.conf.get(STORE_CONF, None)

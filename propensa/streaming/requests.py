@@ -27,7 +27,7 @@ from propensa.functions.requests import decode_requests
 from propensa.operators import features as feats
 from propensa.operators.network import Params
 from propensa.operators.preprocessing import Preprocessor
-from propensa.operators.scoring import score_frame
+from propensa.operators.scoring import has_probability, score_frame
 from propensa.schemas import REQUEST_FIELDS, SCORE_SCHEMA
 from propensa.sources.raw import parquet_stream
 from propensa.sources.versions import latest_per_folder, new_version
@@ -59,8 +59,8 @@ def rejected_requests(decoded_rows: DataFrame, keep: tuple[str, ...] = ()) -> Da
 
 
 def scores_for_requests(valid: DataFrame, pre: Preprocessor, params: Params, keep: tuple[str, ...] = ()) -> DataFrame:
-    """request_id plus the nine score columns, scored exactly as stored profiles are."""
-    return score_frame(valid, pre, params, feats.OWN_MEAN_RULE, keep=("request_id", *keep)).drop("p")
+    """request_id, the nine score columns and the unrounded ``p``, scored exactly as stored profiles are."""
+    return score_frame(valid, pre, params, feats.OWN_MEAN_RULE, keep=("request_id", *keep))
 
 
 def start_scoring_stream(spark: SparkSession, source: str, out_dir: str, pre: Preprocessor,
@@ -72,9 +72,12 @@ def start_scoring_stream(spark: SparkSession, source: str, out_dir: str, pre: Pr
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = decoded(first_copies(batch).withColumn("received_at", F.col("received_at").cast("timestamp_ntz"))).persist()
-        scores = scores_for_requests(valid_requests(rows, COPY), pre, params, COPY)
-        scores.write.parquet(new_version(os.path.join(out_dir, "scores", f"batch={batch_id}")))
-        rejected_requests(rows, ("received_at",)).write.parquet(new_version(os.path.join(out_dir, "rejects", f"batch={batch_id}")))
+        scored = scores_for_requests(valid_requests(rows, COPY), pre, params, COPY).persist()
+        scored.where(has_probability()).drop("p").write.parquet(new_version(os.path.join(out_dir, "scores", f"batch={batch_id}")))
+        unscored = scored.where(~has_probability()).select("request_id", *COPY, F.lit("not_finite").alias("reason"))
+        rejects = rejected_requests(rows, ("received_at",)).union(unscored)
+        rejects.write.parquet(new_version(os.path.join(out_dir, "rejects", f"batch={batch_id}")))
+        scored.unpersist()
         rows.unpersist()
 
     writer = (stream.writeStream.foreachBatch(write_batch)
