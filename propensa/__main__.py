@@ -19,11 +19,11 @@ from inspect import isfunction
 
 from pyspark.sql import DataFrame
 
-from propensa.plans import features, ingest, model, profiles, scoring
+from propensa.plans import features, ingest, insights, model, profiles, scoring
 
 JOBS = {
     name: fn
-    for module in (ingest, profiles, features, model, scoring)
+    for module in (ingest, profiles, features, model, scoring, insights)
     for name, fn in vars(module).items()
     if isfunction(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_")
     and fn.__code__.co_varnames[:2] == ("spark", "tables_dir") and fn.__code__.co_varnames[2 : fn.__code__.co_argcount] in ((), ("people",))

@@ -34,7 +34,7 @@ from propensa.operators import scoring
 from propensa.operators.preprocessing import Preprocessor, fit_preprocessor
 from propensa.operators.quality import imbalance_ratio
 from propensa.operators.sampling import stratified_split
-from propensa.operators.training import TrainConfig, train_network
+from propensa.operators.training import SHARDS, TrainConfig, train_network
 
 
 class _RuleParams(Params):
@@ -120,13 +120,13 @@ class _TrainParams(Params):
     batchSize = Param(Params._dummy(), "batchSize", "mini-batch rows", typeConverter=TypeConverters.toInt)
     learningRate = Param(Params._dummy(), "learningRate", "Adam learning rate", typeConverter=TypeConverters.toFloat)
     seed = Param(Params._dummy(), "seed", "seed of split, resample, order and dropout", typeConverter=TypeConverters.toInt)
-    rowsPerShard = Param(Params._dummy(), "rowsPerShard", "largest shard a task trains", typeConverter=TypeConverters.toInt)
+    shards = Param(Params._dummy(), "shards", "tasks that train side by side", typeConverter=TypeConverters.toInt)
     numRegions = Param(Params._dummy(), "numRegions", "region vocabulary size", typeConverter=TypeConverters.toInt)
 
     def __init__(self):
         super().__init__()
         self._setDefault(epochs=config.EPOCHS, batchSize=config.BATCH_SIZE, learningRate=config.LEARNING_RATE,
-                         seed=config.SEED, rowsPerShard=65_536)
+                         seed=config.SEED, shards=SHARDS)
 
 
 class PropensityClassifier(Estimator, _TrainParams):
@@ -139,7 +139,7 @@ class PropensityClassifier(Estimator, _TrainParams):
     @keyword_only
     def __init__(self, epochs: int = config.EPOCHS, batchSize: int = config.BATCH_SIZE,
                  learningRate: float = config.LEARNING_RATE, seed: int = config.SEED,
-                 rowsPerShard: int = 65_536, numRegions: int | None = None):
+                 shards: int = SHARDS, numRegions: int | None = None):
         super().__init__()
         self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
 
@@ -153,7 +153,7 @@ class PropensityClassifier(Estimator, _TrainParams):
                    else int(d.agg(F.max("region_encoded")).first()[0]) + 1)
         cfg = TrainConfig(epochs=self.getOrDefault("epochs"), batch_size=self.getOrDefault("batchSize"),
                           learning_rate=self.getOrDefault("learningRate"), seed=seed,
-                          rows_per_shard=self.getOrDefault("rowsPerShard"))
+                          shards=self.getOrDefault("shards"))
         result = train_network(train, holdout, pw, regions, cfg)
         model = PropensityModel(result.best_weights, result.history, result.best_epoch)
         return self._copyValues(model)

@@ -1,9 +1,11 @@
 """Data-parallel training of the propensity network.
 
-The training rows are hash-partitioned once into shards of at most
-``rows_per_shard`` rows (the shard count grows with the data, so no task holds
-more than a bounded slice) and checkpointed, which cuts the lineage and keeps
-the partitioning for every epoch. Each epoch is then one narrow Spark job:
+The training rows are hash-partitioned once into ``shards`` parts and
+checkpointed, which cuts the lineage and keeps the partitioning for every epoch.
+The number of shards is a setting and doesn't depend on the data, so training
+works alike at every size; a task holds one shard, so larger tables need more of
+them. The shards share each mini-batch: every one takes its part of the rows, and
+as many steps as a single shard would. Each epoch is then one narrow Spark job:
 
 1. every row gets a Poisson number of copies (the weighted resample), drawn
    from a hash of its key, the seed and the epoch;
@@ -11,8 +13,7 @@ the partitioning for every epoch. Each epoch is then one narrow Spark job:
    weights over its rows in a seeded order and returns its weights, Adam
    moments and loss totals (one row per shard); no shuffle is needed;
 3. the driver averages those by row count (local SGD with model averaging,
-   McMahan et al., 2017); with a single shard this is exactly sequential
-   mini-batch training.
+   McMahan et al., 2017).
 
 After each epoch the holdout rows are scored with the new weights and the
 ranking metrics are computed by Spark. Only weights and metrics reach the
@@ -39,7 +40,9 @@ from propensa.operators.sampling import weighted_resample
 from propensa.session import checkpoint_dir
 from propensa.sources.versions import list_versions, new_version
 
-ROWS_PER_SHARD = 65_536
+SHARDS = 8
+#: Rows of a mini-batch that a shard takes at least, for its batch normalisation.
+SHARE = 32
 STATS = tuple(f"{k}{n}" for n in nn.LAYERS for k in ("rm", "rv"))
 KEYS = (*nn.TRAINABLE, *STATS)
 CHECKPOINT_SCHEMA = ("epoch int, loss double, auprc double, auroc double, learning_rate double, next_rate double, "
@@ -57,7 +60,7 @@ class TrainConfig:
     patience: int = config.PLATEAU_PATIENCE
     factor: float = config.PLATEAU_FACTOR
     threshold: float = config.PLATEAU_THRESHOLD
-    rows_per_shard: int = ROWS_PER_SHARD
+    shards: int = SHARDS
     resample: bool = True
     weighted_loss: bool = True
 
@@ -246,7 +249,7 @@ def train_network(train: DataFrame, holdout: DataFrame, pos_weight: float, num_r
     loss_weight = float(pos_weight) if cfg.weighted_loss else 1.0
     counts = {row["label"]: row["count"] for row in train.groupBy("label").count().collect()}
     n_train = sum(counts.values())
-    shards = max(1, math.ceil(n_train / cfg.rows_per_shard))
+    shards = cfg.shards
     data = shard_rows(train.select("customer_unique_id", "features", "region_encoded", "label"), shards)
     holdout = holdout.select("customer_unique_id", "features", "region_encoded", "label").checkpoint()
     lengths = {"params": sum(now.params[k].size for k in KEYS), "m": sum(now.params[k].size for k in nn.TRAINABLE)}
@@ -258,7 +261,7 @@ def train_network(train: DataFrame, holdout: DataFrame, pos_weight: float, num_r
             sample = data.withColumn("copies", F.lit(1).cast("bigint"))
         sample = sample.filter(F.col("copies") > 0).withColumn("shard", F.spark_partition_id())
         state = {"params": now.params, "m": now.m, "v": now.v, "t": now.t, "lr": now.lr, "seed": cfg.seed, "epoch": epoch,
-                 "batch_size": cfg.batch_size, "pos_weight": loss_weight, "weight_decay": cfg.weight_decay}
+                 "batch_size": max(cfg.batch_size // shards, SHARE), "pos_weight": loss_weight, "weight_decay": cfg.weight_decay}
         bc = spark.sparkContext.broadcast(state)
 
         def run(batches):

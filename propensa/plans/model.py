@@ -313,7 +313,7 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- evaluation with the fixed network ------------------------------------------
 
-def _labelled_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def labelled_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label and probability of each profile as a table, so that the passes of a report run the network once."""
     d, _ = scored_profiles(spark, tables_dir)
     path = run_dir(spark, "labelled_predictions")
@@ -323,27 +323,27 @@ def _labelled_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def average_precision(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Step-wise average precision of the probabilities against the labels."""
-    return metrics.ranking_metrics(_labelled_predictions(spark, tables_dir)).select("average_precision")
+    return metrics.ranking_metrics(labelled_predictions(spark, tables_dir)).select("average_precision")
 
 
 def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ROC AUC of the probabilities against the labels, ties counting half."""
-    return metrics.ranking_metrics(_labelled_predictions(spark, tables_dir)).select("roc_auc")
+    return metrics.ranking_metrics(labelled_predictions(spark, tables_dir)).select("roc_auc")
 
 
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """2x2 counts at the 0.3 threshold."""
-    return metrics.confusion_matrix(_labelled_predictions(spark, tables_dir))
+    return metrics.confusion_matrix(labelled_predictions(spark, tables_dir))
 
 
 def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-class precision, recall, F-score and support at the 0.3 threshold."""
-    return metrics.classification_report(metrics.confusion_counts(_labelled_predictions(spark, tables_dir)))
+    return metrics.classification_report(metrics.confusion_counts(labelled_predictions(spark, tables_dir)))
 
 
 def evaluation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row quality report of the fixed network; also logged, as a run whose parameters say what was evaluated."""
-    report = metrics.evaluation_report(_labelled_predictions(spark, tables_dir))
+    report = metrics.evaluation_report(labelled_predictions(spark, tables_dir))
     path = run_dir(spark, "evaluation_report")
     report.write.parquet(path)
     out = spark.read.parquet(path)

@@ -141,9 +141,8 @@ def test_missing_declared_column_is_named(spark):
 
 
 def test_many_shards_train_and_average(spark, sf001):
-    cfg = TrainConfig(rows_per_shard=500)
-    result, train, *_ = model.run_training(spark, sf001, cfg)
-    assert result.params["shards"] == -(-train.count() // 500) > 1
+    result, *_ = model.run_training(spark, sf001, TrainConfig(shards=6))
+    assert result.params["shards"] == 6
     hist = result.history
     assert hist[-1]["loss"] < hist[0]["loss"]
     assert max(h["auroc"] for h in hist) >= 0.9
