@@ -2,11 +2,11 @@
 
 A payload is a JSON object with a text ``customer_unique_id``, twelve numeric
 measures and a text ``region``; absent fields (JSON null included) take the
-service defaults. Spark's JSON readers cannot do this check alone: the
-VARIANT parser rejects the NaN and Infinity tokens that must be reported as
-non-finite, and ``from_json`` into strings cannot tell the number 5 from the
-text "5". Validation is therefore one small vectorised UDF over Arrow
-batches; everything around it (copy choice, scoring, rejects) is built-in.
+service defaults. Ordinary payloads, with known fields in their usual order and
+plain values, are recognised by a pattern and read by Spark. Spark's JSON readers
+cannot judge the others: the VARIANT parser rejects the NaN and Infinity tokens
+that must be reported as non-finite, and ``from_json`` into strings cannot tell
+the number 5 from the text "5". They go to a small vectorised UDF.
 """
 
 from __future__ import annotations
@@ -34,6 +34,26 @@ DECODED_TYPE = T.StructType(
 )
 
 
+_TEXT, _WHOLE = r'"[^"\\\x00-\x1F]*"', r"(?:0|[1-9][0-9]{0,14})"
+_VALUES = {"customer_unique_id": _TEXT, "region": _TEXT, "total_ordenes": _WHOLE}
+#: Known fields in order, each once at most: text without escapes, and numbers that aren't negative and have no exponent.
+ORDINARY = r"^\{" + "".join(
+    f'{", " if i else ""}"{name}": {_VALUES[name]}' if name == "customer_unique_id" else f'(?:, "{name}": {_VALUES.get(name, _WHOLE + r"(?:[.][0-9]{1,17})?")})?'
+    for i, (name, _) in enumerate(REQUEST_FIELDS)) + r"\}$(?!\n)"
+
+
+def is_ordinary(payload: Column) -> Column:
+    """Whether ``decode_ordinary`` reads the payload as ``decode_requests`` does; such payloads are valid."""
+    return F.coalesce(payload.rlike(ORDINARY), F.lit(False))
+
+
+def decode_ordinary(payload: Column) -> Column:
+    """The struct of ``decode_requests`` for an ordinary payload, without Python."""
+    read = F.from_json(payload, T.StructType([T.StructField(n, t) for n, t in REQUEST_FIELDS]))
+    default = lambda name, kind: F.lit(REQUEST_DEFAULTS.get(name, 0)).cast(kind)
+    return F.struct(F.lit(None).cast("string").alias("reason"), *[F.coalesce(read[n], default(n, t)).alias(n) for n, t in REQUEST_FIELDS])
+
+
 def _is_text(value: str) -> bool:
     """False for text with half a surrogate pair, which JSON can spell but UTF-8 can't hold."""
     return not any("\ud800" <= c <= "\udfff" for c in value)

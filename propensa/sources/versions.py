@@ -58,9 +58,3 @@ def subfolders(spark: SparkSession, root: str) -> list[str]:
         return []
     names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
     return sorted(n for n in names if not n.startswith(("_", ".")))
-
-
-def latest_per_folder(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> list[str]:
-    """The newest complete version inside each sub-folder of ``root`` (one per folder)."""
-    versions = [list_versions(spark, os.path.join(root, name), marker) for name in subfolders(spark, root)]
-    return sorted(v[-1] for v in versions if v)

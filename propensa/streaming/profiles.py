@@ -3,7 +3,8 @@
 Each micro-batch stores its purchases, finds the people they belong to, and
 rebuilds the profiles of those people alone from all their purchases so far.
 What doesn't depend on purchases (measures per order, zip locations, accounts)
-is reduced once, when the stream first starts.
+is reduced once, when the stream first starts. Of the measures per order, a batch
+joins only those of the orders that it rebuilds from.
 
 A batch has a folder of its own, in which each attempt is a new version, so a
 batch replayed after a failure supersedes its earlier attempt. Readers take a
@@ -61,6 +62,15 @@ def _reduced_once(df: DataFrame, root: str) -> DataFrame:
     return spark.read.parquet(latest_version(spark, root))
 
 
+def measures_of(orders_: DataFrame, measures: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """``measures`` cut down to ``orders_`` where they are per order.
+
+    Few orders are sent to the measures, so these aren't shuffled.
+    """
+    ids = orders_.select("order_id").distinct()
+    return {name: m.join(ids, "order_id", "left_semi") if "order_id" in m.columns else m for name, m in measures.items()}
+
+
 def start_profile_refresh(spark: SparkSession, tables_dir: str, purchases: str, out_dir: str,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the stream over the ``purchases`` files; it ends when all present ones are taken in.
@@ -82,13 +92,14 @@ def start_profile_refresh(spark: SparkSession, tables_dir: str, purchases: str,
 
         people = accounts.join(arrived, "customer_id", "left_semi").select(PERSON).dropna().distinct().persist()
         theirs = accounts.join(people, PERSON, "left_semi")
-        bought = cleaning.clean_orders(so_far.join(theirs, "customer_id", "left_semi"))
-        changed = profiles_from_facts(orders.order_facts(orders.orders_with_customer(bought, theirs), **measures))
+        bought = cleaning.clean_orders(so_far.join(theirs, "customer_id", "left_semi")).persist()
+        bought.count()  # its size decides how the measures are joined
+        changed = profiles_from_facts(orders.order_facts(orders.orders_with_customer(bought, theirs), **measures_of(bought, measures)))
         if folder.endswith(FULL):
             changed = changed.union(read_profiles(spark, out_dir, before=folder).join(people, PERSON, "left_anti"))
         changed.withColumn("batch", F.lit(batch_id)).write.parquet(new_version(os.path.join(stored, folder)))
-        people.unpersist()
-        arrived.unpersist()
+        for kept in (people, arrived, bought):
+            kept.unpersist()
 
     stream = parquet_stream(spark, purchases, spark.read.parquet(purchases).schema, max_files_per_trigger)
     return (stream.writeStream.foreachBatch(update).trigger(availableNow=True)

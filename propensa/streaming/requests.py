@@ -14,6 +14,11 @@ and readers take the newest complete version of each batch, so a batch
 replayed after a failure supersedes its earlier attempt without deleting it
 and never repeats a request; the checkpoint records progress so a restart
 neither loses nor repeats one.
+
+Every ``MERGED``-th batch also holds the results of the batches since the last
+such one, every ``MERGED``-th of these all since the last of its kind, and so on.
+Readers skip what a later batch holds. So they open few folders however long the
+stream has run, and a result is rewritten only as often as there are levels.
 """
 
 from __future__ import annotations
@@ -23,17 +28,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensa.functions.requests import decode_requests
+from propensa.functions.requests import decode_ordinary, decode_requests, is_ordinary
 from propensa.operators import features as feats
 from propensa.operators.network import Params
 from propensa.operators.preprocessing import Preprocessor
 from propensa.operators.scoring import has_probability, score_frame
 from propensa.schemas import REQUEST_FIELDS, SCORE_SCHEMA
 from propensa.sources.raw import parquet_stream
-from propensa.sources.versions import latest_per_folder, new_version
+from propensa.sources.versions import list_versions, new_version, subfolders
 
 REQUEST_COLUMNS = [n for n, _ in REQUEST_FIELDS]
 COPY = ("received_at", "payload")  # which copy of a request a result comes from
+MERGED = 50
 
 
 def first_copies(requests: DataFrame) -> DataFrame:
@@ -44,8 +50,10 @@ def first_copies(requests: DataFrame) -> DataFrame:
 
 
 def decoded(requests: DataFrame) -> DataFrame:
-    """Requests with the decode struct ``d`` (reason plus typed fields)."""
-    return requests.withColumn("d", decode_requests(F.col("payload")))
+    """Requests with the decode struct ``d`` (reason plus typed fields); only payloads out of the ordinary reach Python."""
+    ordinary = is_ordinary(F.col("payload"))
+    read = requests.where(ordinary).withColumn("d", decode_ordinary(F.col("payload")))
+    return read.union(requests.where(~ordinary).withColumn("d", decode_requests(F.col("payload"))))
 
 
 def valid_requests(decoded_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -63,6 +71,24 @@ def scores_for_requests(valid: DataFrame, pre: Preprocessor, params: Params, kee
     return score_frame(valid, pre, params, feats.OWN_MEAN_RULE, keep=("request_id", *keep))
 
 
+def batches_held(batch_id: int) -> int:
+    """How many batches, up to this one, the folder of a batch holds."""
+    held = 1
+    while (batch_id + 1) % (held * MERGED) == 0:
+        held *= MERGED
+    return held
+
+
+def _folders(spark: SparkSession, root: str, last: int, first: int = 0) -> list[str]:
+    """Folders that together hold the batches from ``first`` to ``last``: the newest complete attempt of each."""
+    found = []
+    while last >= first:
+        attempts = list_versions(spark, os.path.join(root, f"batch={last}"))
+        found += attempts[-1:]
+        last -= batches_held(last) if attempts else 1
+    return found
+
+
 def start_scoring_stream(spark: SparkSession, source: str, out_dir: str, pre: Preprocessor,
                          params: Params,
                          available_now: bool = True, max_files_per_trigger: int | None = None):
@@ -70,13 +96,19 @@ def start_scoring_stream(spark: SparkSession, source: str, out_dir: str, pre: Pr
     schema = spark.read.parquet(source).schema
     stream = parquet_stream(spark, source, schema, max_files_per_trigger)
 
+    def publish(results: DataFrame, part: str, batch_id: int) -> None:
+        root = os.path.join(out_dir, part)
+        earlier = _folders(spark, root, batch_id - 1, batch_id - batches_held(batch_id) + 1)
+        if earlier:
+            results = results.unionByName(spark.read.schema(OUTPUT_SCHEMAS[part]).parquet(*earlier))
+        results.write.parquet(new_version(os.path.join(root, f"batch={batch_id}")))
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = decoded(first_copies(batch).withColumn("received_at", F.col("received_at").cast("timestamp_ntz"))).persist()
         scored = scores_for_requests(valid_requests(rows, COPY), pre, params, COPY).persist()
-        scored.where(has_probability()).drop("p").write.parquet(new_version(os.path.join(out_dir, "scores", f"batch={batch_id}")))
+        publish(scored.where(has_probability()).drop("p"), "scores", batch_id)
         unscored = scored.where(~has_probability()).select("request_id", *COPY, F.lit("not_finite").alias("reason"))
-        rejects = rejected_requests(rows, ("received_at",)).union(unscored)
-        rejects.write.parquet(new_version(os.path.join(out_dir, "rejects", f"batch={batch_id}")))
+        publish(rejected_requests(rows, ("received_at",)).union(unscored), "rejects", batch_id)
         scored.unpersist()
         rows.unpersist()
 
@@ -86,24 +118,23 @@ def start_scoring_stream(spark: SparkSession, source: str, out_dir: str, pre: Pr
     return writer.start()
 
 
-SCORE_OUTPUT_SCHEMA = "request_id bigint, received_at timestamp_ntz, payload string, " + ", ".join(
+_SCORES = "request_id bigint, received_at timestamp_ntz, payload string, " + ", ".join(
     f"{f.name} {f.dataType.simpleString()}" for f in SCORE_SCHEMA.fields)
-REJECT_OUTPUT_SCHEMA = "request_id bigint, received_at timestamp_ntz, payload string, reason string"
+OUTPUT_SCHEMAS = {"scores": _SCORES, "rejects": "request_id bigint, received_at timestamp_ntz, payload string, reason string"}
 
 
 def _written(spark: SparkSession, out_dir: str, part: str) -> DataFrame:
-    """The newest complete attempt of each batch."""
-    schema = SCORE_OUTPUT_SCHEMA if part == "scores" else REJECT_OUTPUT_SCHEMA
-    paths = latest_per_folder(spark, os.path.join(out_dir, part))
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    """All results of one kind that the stream has written."""
+    root = os.path.join(out_dir, part)
+    last = max((int(name.removeprefix("batch=")) for name in subfolders(spark, root)), default=-1)
+    paths = _folders(spark, root, last)
+    return spark.read.schema(OUTPUT_SCHEMAS[part]).parquet(*paths) if paths else spark.createDataFrame([], OUTPUT_SCHEMAS[part])
 
 
 def read_stream_output(spark: SparkSession, out_dir: str, part: str = "scores") -> DataFrame:
     """The stream's ``scores`` or ``rejects``: one row for each request whose earliest copy ended there."""
-    both = [_written(spark, out_dir, p).select("request_id", *COPY, F.lit(p).alias("part")) for p in ("scores", "rejects")]
-    first = both[0].union(both[1]).groupBy("request_id").agg(F.min(F.struct(*COPY, "part")).alias("first"))
-    rows = _written(spark, out_dir, part).alias("r").join(
-        first.where(F.col("first.part") == part).alias("f"),
-        (F.col("r.request_id") == F.col("f.request_id")) & F.col("r.received_at").eqNullSafe(F.col("f.first.received_at"))
-        & F.col("r.payload").eqNullSafe(F.col("f.first.payload"))).select("r.*").dropDuplicates(["request_id"])
-    return rows.drop(*COPY) if part == "scores" else rows.drop("received_at")
+    scores, rejects = (_written(spark, out_dir, p).withColumn("part", F.lit(p)) for p in OUTPUT_SCHEMAS)
+    first = F.min_by(F.struct("*"), F.struct(*COPY)).alias("first")
+    rows = scores.unionByName(rejects, allowMissingColumns=True).groupBy("request_id").agg(first).select("first.*")
+    kept = [c for c in (scores if part == "scores" else rejects).columns if c not in ("part", "received_at", *(["payload"] if part == "scores" else []))]
+    return rows.where(F.col("part") == part).select(kept)

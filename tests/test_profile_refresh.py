@@ -41,3 +41,15 @@ def test_refreshed_profiles_equal_a_full_build(spark, tables, request, monkeypat
     got, want = refresh.read_profiles(spark, out), profiles_from_tables(spark, folder)
     assert len(refresh.subfolders(spark, os.path.join(out, "profiles"))) == 4
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_measures_are_cut_down_without_a_shuffle(spark, tmp_path):
+    for name in ("items", "zips"):
+        spark.range(50_000).withColumnRenamed("id", "order_id" if name == "items" else "zip").write.parquet(f"{tmp_path}/{name}")
+    measures = {name: spark.read.parquet(f"{tmp_path}/{name}") for name in ("items", "zips")}
+    few = spark.range(3).withColumnRenamed("id", "order_id").persist()
+    few.count()
+    cut = refresh.measures_of(few, measures)
+    assert cut["items"].count() == 3 and cut["zips"] is measures["zips"]
+    plan = cut["items"]._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan and "SortMergeJoin" not in plan

@@ -26,7 +26,8 @@ def test_damaged_payloads_become_rejects():
     assert decode_payload('{"customer_unique_id": "a"}')["reason"] is None
 
 
-def test_stream_keeps_late_requests_and_earliest_copies(spark):
+def test_stream_keeps_late_requests_and_earliest_copies(spark, monkeypatch):
+    monkeypatch.setattr(rq, "MERGED", 2)  # the second batch then holds the first
     day = lambda n: dt.datetime(2018, 10, 1) + dt.timedelta(days=n)
     good, bad = json.dumps({"customer_unique_id": "a"}), "{"
     batches = [[(1, day(40), good), (2, day(40), bad)], [(3, day(1), good), (1, day(80), bad)], [(2, day(2), good)]]
