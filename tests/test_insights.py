@@ -7,7 +7,8 @@ import os
 import numpy as np
 import pytest
 
-from propensa.operators import intervals, matching, nearest
+from propensa.operators import attributions, calibration, intervals, matching, nearest
+from propensa.operators import network as nn
 from propensa.plans import insights, profiles
 from tests.helpers import spark_vs_sql
 
@@ -111,3 +112,49 @@ def test_changes_and_pairs_of_profiles(spark, sf0001):
     assert all(r.segmento_antes != r.segmento_ahora for r in changes.values())
     pairs = insights.matched_controls(spark, sf0001).collect()
     assert pairs and all(r.difference == now[r.user_id].ticket_promedio_historico - now[r.control_id].ticket_promedio_historico for r in pairs)
+
+
+def test_contributions_add_up_and_follow_the_gradient():
+    draw = np.random.default_rng(3)
+    params = nn.fixed_weights(6)
+    x, region = draw.normal(size=(40, 17)), draw.integers(0, 6, 40)
+    inputs = np.concatenate([x, params["emb"][region]], axis=1)
+    base = np.concatenate([np.zeros(17), params["emb"][2]])
+    found, fine = (attributions.contributions(params, inputs, base, steps) for steps in (attributions.STEPS, 4000))
+    size = np.abs(fine).sum(axis=1, keepdims=True)
+    assert (np.abs(found - fine) <= 0.02 * size + 0.001).all()
+    change = nn.logits(params, x, region) - nn.logits(params, np.zeros((1, 17)), np.array([2]))
+    assert (np.abs(found.sum(axis=1) - change) <= 0.02 * size[:, 0] + 0.001).all()
+    # Near the person, the logit changes as the derivatives say.
+    step = np.zeros((1, 17))
+    step[0, 4] = 1e-6
+    slope = (nn.logits(params, x + step, region) - nn.logits(params, x, region)) / 1e-6
+    near = attributions.contributions(params, inputs, inputs - np.append(step, np.zeros(4)), 1)[:, 4] / 1e-6
+    assert near == pytest.approx(slope, abs=1e-4)
+
+
+def test_calibration_is_the_best_rising_function(spark):
+    draw = np.random.default_rng(8)
+    p = np.round(draw.random(400), 2)
+    label = (draw.random(400) < p**2).astype(int)
+    table = spark.createDataFrame(list(zip(label.tolist(), p.tolist())) + [(None, 0.5), (1, None)], "label int, probability double")
+    levels = calibration.calibration_levels(table.repartition(4)).orderBy("level").collect()
+    values = np.unique(p)
+    people, positives = np.array([(p == v).sum() for v in values]), np.array([label[p == v].sum() for v in values])
+    share = lambda a, b: positives[a:b].sum() / people[a:b].sum()
+    best = [max(min(share(a, b) for b in range(i + 1, len(values) + 1)) for a in range(i + 1)) for i in range(len(values))]
+    for v, expected in zip(values, best):
+        assert [r.calibrated for r in levels if r.p_from <= v <= r.p_to] == [pytest.approx(expected)]
+    assert [r.level for r in levels] == list(range(1, len(levels) + 1)) and sum(r.people for r in levels) == 400
+    assert all(a.calibrated < b.calibrated and a.p_to < b.p_from for a, b in zip(levels, levels[1:]))
+    assert calibration.calibration_levels(table.limit(0)).count() == 0
+
+
+def test_every_profile_is_explained_and_calibrated(spark, sf0001):
+    n = profiles.stored_profiles(spark, sf0001).count()
+    rows = insights.score_attributions(spark, sf0001).collect()
+    assert len(rows) == n and {len(r.contributions) for r in rows} == {18}
+    for r in rows:
+        assert sum(r.contributions) == pytest.approx(r.logit - r.baseline_logit, abs=0.02 * sum(map(abs, r.contributions)) + 0.001)
+        assert r.contributions[12] == 0  # freight isn't part of a profile
+    assert sum(r.people for r in insights.calibrate_probabilities(spark, sf0001).collect()) == n
