@@ -41,8 +41,8 @@ def metric_intervals(predictions: DataFrame, samples: int = SAMPLES, seed: int =
     """
     spark = predictions.sparkSession
     known = predictions.where(F.col("label").isNotNull() & F.col("probability").isNotNull())
-    points = [k / CUTS for k in range(CUTS + 1)]
-    cuts = known.where("label = 1").agg(F.percentile_approx("probability", points, 10 * CUTS).alias("cuts")).first()["cuts"] or []
+    points = ", ".join(f"{k / CUTS}D" for k in range(CUTS + 1))  # as text, since thousands of literal columns take seconds to make
+    cuts = known.where("label = 1").agg(F.expr(f"percentile_approx(probability, array({points}), {10 * CUTS})").alias("cuts")).first()["cuts"] or []
     edges = np.unique([*cuts, threshold])
 
     @F.pandas_udf("int")
