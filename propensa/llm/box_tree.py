@@ -13,7 +13,7 @@ import numpy as np
 LEAF, CHILDREN = 512, 16
 
 
-def tiles(points: np.ndarray, leaf: int = LEAF) -> list[np.ndarray]:
+def tiles(points: np.ndarray, leaf: int) -> list[np.ndarray]:
     """Row numbers of ``points`` in tiles of ``leaf`` at most: sorted and cut by one coordinate after the other."""
     parts = [np.arange(len(points))]
     for column in range(points.shape[1]):
@@ -29,9 +29,9 @@ def tiles(points: np.ndarray, leaf: int = LEAF) -> list[np.ndarray]:
 class BoxTree:
     """Vectors with a label and an id each. The label is the first coordinate of every box, and weighs nothing in products."""
 
-    def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray):
+    def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray, leaf: int = LEAF):
         points = np.column_stack((labels, vectors))
-        parts = tiles(points)
+        parts = tiles(points, leaf)
         order = np.concatenate(parts)
         self.ids, self.points = ids[order], points[order]
         starts = np.cumsum([0, *map(len, parts)])

@@ -40,7 +40,6 @@ def embeddings(seed, n, width=6):
 def test_negatives_equal_a_search_through_all_rows(spark, monkeypatch):
     monkeypatch.setattr(negatives, "SMALL", 100)
     monkeypatch.setattr(negatives, "ANCHORS", 4)
-    monkeypatch.setattr(box_tree, "LEAF", 8)
     rows = embeddings(1, 500)
     df = spark.createDataFrame([(*r, "x", 1, 2) for r in rows], SCHEMA).repartition(3)
     got = negatives.mine_negatives(df, F.col("vec_id") % 50 == 0).collect()
@@ -59,7 +58,7 @@ def test_registered_query_moves_labels(spark, tmp_path):
 def test_tree_opens_few_boxes_where_vectors_lie_in_groups():
     draw = np.random.default_rng(4)
     vectors = np.floor(256 * (np.repeat(np.eye(8), 500, 0) * 4 + draw.normal(scale=0.1, size=(4000, 8))))
-    tree = box_tree.BoxTree(np.arange(4000), np.zeros(4000), vectors)
+    tree = box_tree.BoxTree(np.arange(4000), np.zeros(4000), vectors, leaf=64)
     opened = []
 
     class Counted(np.ndarray):
@@ -71,4 +70,17 @@ def test_tree_opens_few_boxes_where_vectors_lie_in_groups():
     found = tree.search(-1, 0, vectors[0], True, np.array([-np.inf]), np.array([np.inf]), 3)[0]
     scores = vectors @ vectors[0]
     assert [i for _, i in found] == sorted(range(4000), key=lambda i: (-scores[i], i))[:3]
-    assert sum(isinstance(k, slice) for k in opened) <= 8 < len(box_tree.tiles(vectors)) - 20
+    assert sum(isinstance(k, slice) for k in opened) <= 16 < len(box_tree.tiles(vectors, 64)) - 20
+
+
+def test_tree_finds_what_a_full_search_finds():
+    draw = np.random.default_rng(6)
+    vectors, labels, ids = draw.integers(-9, 9, (900, 5)).astype(float), draw.integers(0, 4, 900), draw.permutation(900)
+    tree = box_tree.BoxTree(ids, labels, vectors, leaf=7)
+    low, high = np.array([-np.inf, 0, 40, 500]), np.array([np.inf, 30, 41, 600])
+    for row in range(0, 900, 30):
+        scores = vectors @ vectors[row]
+        for same in (True, False):
+            others = [(-s, int(i)) for s, i, label in zip(scores, ids, labels) if (label == labels[row]) == same and i != ids[row]]
+            expected = [sorted(o for o in others if a <= -o[0] <= b)[:4] for a, b in zip(low, high)]
+            assert tree.search(ids[row], labels[row], vectors[row], same, low, high, 4) == expected
