@@ -6,10 +6,10 @@ a smaller id. To find such strings without comparing all of them, each window of
 windows mostly share that key, so a text falls into runs of windows; equal windows
 always have equal keys. Runs under a key that one document alone holds are dropped
 early. Of equal runs all but the first document's go as a whole. What is left are
-runs at the edges of shared passages: they differ but may hold equal windows. Their
-suffixes are sorted in tasks of bounded size, which puts equal windows side by side.
-Runs that hold an equal window also agree on half of what it has around the key, so
-runs that agree with no other on either side aren't sorted.
+runs at the edges of shared passages: they differ but may hold equal windows. Each is
+cut down to the stretch around the key on which it agrees with others. The suffixes of
+all different stretches are sorted in tasks of bounded size, which puts equal windows
+side by side.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from hashlib import blake2b
-from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -29,7 +28,6 @@ from propensa.llm.suffix_groups import sorted_suffixes
 
 LENGTH, KEY = 50, 20
 SPAN = LENGTH - KEY + 1  # keys in a window, and windows in a run at most
-SIDE = (LENGTH - KEY) // 2  # bytes before or after the key that runs with an equal window share
 PIECE = 1 << 20  # bytes that are cut into runs at once
 #: Runs whose suffixes one task sorts, about.
 TASK_RUNS = 2000
@@ -38,6 +36,7 @@ PLACE_BITS = 40  # of a place: offset in the text; above it a mark of the text
 _RANDOM = np.random.default_rng(7).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 RUNS = "key long, content long, doc long, place long, form int, copy boolean"
+RUN = ("key", "content", "place", "form", "held")
 
 
 def _least_ahead(x: np.ndarray, width: int) -> np.ndarray:
@@ -108,47 +107,77 @@ def _runs_of(ids: np.ndarray, texts: list[str]) -> pd.DataFrame:
     return pd.DataFrame({"key": np.where(copy, (place * 0x5851F42D4C957F2D >> 24) & 0xFFFFFF, key), "content": content, "doc": docs, "place": place, "form": form, "copy": copy})
 
 
-def _may_share(runs: pd.DataFrame) -> np.ndarray:
-    """Runs that have the ``SIDE`` bytes before or after their key in common with another run under it."""
-    found = np.zeros(len(runs), bool)
-    for start in (-SIDE, KEY):
-        beside = pd.Series([bytes(t[a + start : a + start + SIDE]) if a + start >= 0 else b"" for t, a in zip(runs["text"], runs["at"])])
-        found |= (pd.DataFrame({"key": runs["key"].to_numpy(), "beside": beside}).duplicated(keep=False) & (beside.str.len() == SIDE)).to_numpy()
-    return found
+def _reach(keys: np.ndarray, beside: list[bytes]) -> np.ndarray:
+    """How many first bytes of ``beside`` each run has in common with another run under its key, at least."""
+    wide = np.array(beside, f"S{LENGTH - KEY}").view(np.uint8).reshape(len(beside), -1)
+    rows = np.concatenate((keys.astype(">i8").view(np.uint8).reshape(-1, 8), wide), axis=1)
+    order = np.argsort(np.ascontiguousarray(rows).view(f"S{rows.shape[1]}").ravel(), kind="stable")
+    rows = rows[order]
+    differ = np.concatenate((rows[1:] != rows[:-1], np.ones((len(rows) - 1, 1), bool)), axis=1).argmax(1) - 8  # the nearest in order agree most
+    most = np.full(len(rows), -1)
+    most[order[1:]] = differ
+    most[order[:-1]] = np.maximum(most[order[:-1]], differ)
+    return np.minimum(most, [len(b) for b in beside])
+
+
+def _common_stretches(runs: pd.DataFrame) -> tuple[np.ndarray, list[bytes], np.ndarray]:
+    """(row, stretch, its place in the run) of each run that may hold a window of another one.
+
+    Runs under a key are aligned at it. An equal window lies within the bytes on either
+    side of the key on which a run agrees with others, so the rest is cut off.
+    """
+    keys, texts, at = runs["key"].to_numpy(np.int64), [bytes(t) for t in runs["text"]], runs["at"].to_numpy(np.int64)
+    left = _reach(keys, [t[:a][::-1] for t, a in zip(texts, at)])
+    right = _reach(keys, [t[a + KEY :] for t, a in zip(texts, at)])
+    rows = np.flatnonzero((left >= 0) & (left + right >= LENGTH - KEY))
+    return rows, [texts[k][at[k] - left[k] : at[k] + KEY + right[k]] for k in rows], (at - left)[rows]
+
+
+def _first_holders(stretches: list[bytes], docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each stretch begins in their concatenation, and for each place there the first document that holds its window."""
+    first = np.cumsum([0, *map(len, stretches)])
+    text = b"".join(stretches)
+    holder = np.repeat(docs, np.diff(first))
+    end = np.repeat(first[1:], np.diff(first))
+    order = np.array(sorted_suffixes(text), np.int64)
+    order = order[order + LENGTH <= end[order]]
+    if len(order):
+        windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(text, np.uint8), LENGTH)[order]
+        starts = np.flatnonzero(np.concatenate(([True], (windows[1:] != windows[:-1]).any(1))))
+        holder[order] = np.repeat(np.minimum.reduceat(holder[order], starts), np.diff([*starts, len(order)]))
+    return first, holder
 
 
 def _shared_windows(runs: pd.DataFrame) -> pd.DataFrame:
     """Which windows of each run an earlier document's run also holds, as bits; where a key is split, a hash of each other window."""
-    split = runs["_split"].iloc[0]
-    if not split:  # the others under a split key may be in other tasks
-        runs = runs[_may_share(runs)]
-    texts, docs = [bytes(t) for t in runs["text"]], runs["doc"].to_numpy()
-    first = np.cumsum([0, *map(len, texts)])
-    owner = np.repeat(np.arange(len(texts)), np.diff(first))
-    text, bits, rest = b"".join(texts), [0] * len(texts), []
-    order = np.array(sorted_suffixes(text), np.int64)
-    order = order[order + LENGTH <= first[owner[order] + 1]]
-    for window, places in groupby(order.tolist(), lambda i: text[i : i + LENGTH]):
-        places = list(places)
-        holders = owner[places]
-        earliest = docs[holders].min()
-        for i, k in zip(places, holders):
-            if docs[k] > earliest:
-                bits[k] |= 1 << int(i - first[k])
-            elif split:
-                rest.append((k, 1 << int(i - first[k]), int.from_bytes(blake2b(window, digest_size=8).digest(), "big", signed=True)))
-    found = [(k, b, None) for k, b in enumerate(bits) if b] + rest
-    rows = runs.iloc[[k for k, _, _ in found]]
-    return pd.DataFrame({"key": rows["key"].to_numpy(), "content": rows["content"].to_numpy(), "doc": rows["doc"].to_numpy(), "bits": [b for _, b, _ in found], "window": pd.array([w for _, _, w in found], "Int64")})
-
-
-def _cut(text: str | None, places: list[tuple[int, int]] | None) -> tuple[int, int, int, bytes]:
-    """Bytes, removed bytes, removed spans and what is left. ``places``: where windows start, with their bits."""
+    split, docs = runs["_split"].iloc[0], runs["doc"].to_numpy(np.int64)
+    if split:  # the others under a split key may be in other tasks
+        rows, stretches, skipped = np.arange(len(runs)), [bytes(t) for t in runs["text"]], np.zeros(len(runs), np.int64)
+    else:
+        rows, stretches, skipped = _common_stretches(runs)
+    number, distinct = pd.factorize(np.array(stretches, object))
+    earliest = np.full(len(distinct), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, number, docs[rows])
+    first, holder = _first_holders(list(distinct), earliest)
+    found = []
+    for k, u, skip in zip(rows, number, skipped):
+        earlier = holder[first[u] : first[u + 1] - LENGTH + 1] < docs[k]
+        places = np.flatnonzero(earlier)
+        if len(places):
+            found.append((k, int((1 << places + skip).sum()), None))
+        if split:
+            found += [(k, 1 << int(i), int.from_bytes(blake2b(distinct[u][i : i + LENGTH], digest_size=8).digest(), "big", signed=True)) for i in np.flatnonzero(~earlier)]
+    of = runs.iloc[[k for k, _, _ in found]]
+    return pd.DataFrame({"key": of["key"].to_numpy(), "content": of["content"].to_numpy(), "doc": of["doc"].to_numpy(), "bits": [b for _, b, _ in found], "window": pd.array([w for _, _, w in found], "Int64")})
+
+
+def _cut(text: str | None, places: np.ndarray | None, bits: np.ndarray | None) -> tuple[int, int, int, bytes]:
+    """Bytes, removed bytes, removed spans and what is left. ``places``: where runs start; ``bits``: their windows to remove."""
     raw = (text or "").encode("utf-8", "surrogatepass")
-    mine = [(p & (1 << PLACE_BITS) - 1, b) for p, b in places or () if p >> PLACE_BITS == zlib.crc32(raw) & 0xFFFFF]
-    if not mine:
+    mine = np.zeros(0, bool) if places is None else places >> PLACE_BITS == zlib.crc32(raw) & 0xFFFFF
+    if not mine.any():
         return len(raw), 0, 0, raw
-    at, bits = np.array(mine).T
+    at, bits = places[mine] & (1 << PLACE_BITS) - 1, bits[mine]
     row, offset = np.nonzero(bits[:, None] >> np.arange(SPAN) & 1)
     starts = np.bincount(at[row] + offset, minlength=len(raw) + 1) > 0
     run = np.cumsum(starts)
@@ -171,21 +200,19 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            out = []
-            for doc, text, runs in zip(rows["doc_id"], rows["text"], rows["runs"]):
+            parts, held = [np.zeros((0, 5), np.int64)], []
+            for doc, text, *columns in rows.itertuples(index=False):
                 raw = text.encode("utf-8", "surrogatepass")
-                mark = zlib.crc32(raw) & 0xFFFFF
-                for r in runs:
-                    if r["place"] >> PLACE_BITS == mark:
-                        at = r["place"] & (1 << PLACE_BITS) - 1
-                        windows, key_at = r["form"] % 32, r["form"] // 32
-                        out.append((r["key"], r["content"], doc, r["held"], key_at, raw[at : at + windows + LENGTH - 1]))
-            yield pd.DataFrame(out, columns=["key", "content", "doc", "held", "at", "text"])
+                runs = np.array(columns)
+                key, content, place, form, shared = runs[:, runs[2] >> PLACE_BITS == zlib.crc32(raw) & 0xFFFFF]
+                first = place & (1 << PLACE_BITS) - 1
+                held += [raw[a:b] for a, b in zip(first, first + form % 32 + LENGTH - 1)]
+                parts.append(np.stack((key, content, np.full(len(key), doc), shared, form // 32), axis=1))
+            yield pd.DataFrame(np.concatenate(parts), columns=["key", "content", "doc", "held", "at"]).assign(text=held)
 
     @F.pandas_udf("struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>")
-    def without(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
-        rows = [_cut(t, None if p is None else [(x["place"], x["bits"]) for x in p]) for t, p in zip(texts, places)]
-        return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
+    def without(texts: pd.Series, places: pd.Series, bits: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(_cut, texts, places, bits), columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
     by_key = Window.partitionBy("key")
@@ -196,8 +223,8 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     )
     firsts = stored(runs.where("not copy").groupBy("key", "content").agg(F.min_by(F.struct("doc", "place", "form"), F.struct("doc", "place")).alias("first")).select("key", "content", "first.*"), "passage-firsts")
     several = firsts.groupBy("key").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
-    wanted = firsts.join(several, "key").groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list(F.struct("key", "content", "place", "form", "held")).alias("runs"))
-    edges = stored(texts.join(wanted, "doc_id").mapInPandas(pieces, "key long, content long, doc long, held long, at int, text binary"), "passage-edges").dropDuplicates(["key", "content"])
+    wanted = firsts.join(several, "key").groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list(F.struct(*RUN)).alias("runs"))
+    edges = stored(texts.join(wanted, "doc_id").select("doc_id", "text", *[F.col(f"runs.{c}").alias(c) for c in RUN]).mapInPandas(pieces, "key long, content long, doc long, held long, at int, text binary"), "passage-edges").dropDuplicates(["key", "content"])
     tasks = edges.count() // TASK_RUNS + 1
     split = F.col("held") > TASK_RUNS
     shared = stored(
@@ -218,4 +245,4 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
         .union(runs.where("copy").select("doc", "place", whole.alias("bits")))
         .groupBy(F.col("doc").alias("_doc")).agg(F.collect_list(F.struct("place", "bits")).alias("places"))
     )
-    return docs.select("doc_id", "text").join(gone, F.col("doc_id") == F.col("_doc"), "left").select("doc_id", without("text", "places").alias("r")).select("doc_id", "r.*")
+    return docs.select("doc_id", "text").join(gone, F.col("doc_id") == F.col("_doc"), "left").select("doc_id", without("text", "places.place", "places.bits").alias("r")).select("doc_id", "r.*")
