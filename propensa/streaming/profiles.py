@@ -31,11 +31,11 @@ FULL_EVERY = 50
 FULL = "-full"
 
 
-def _folder(batch_id: int) -> str:
+def batch_folder(batch_id: int) -> str:
     return f"{batch_id:012d}" + (FULL if (batch_id + 1) % FULL_EVERY == 0 else "")
 
 
-def _parts(spark: SparkSession, root: str, before: str | None = None) -> list[str]:
+def batch_parts(spark: SparkSession, root: str, before: str | None = None) -> list[str]:
     """The newest complete attempt of each batch before the named one, back to the last full batch."""
     parts = []
     for name in reversed(subfolders(spark, root)):
@@ -48,7 +48,7 @@ def _parts(spark: SparkSession, root: str, before: str | None = None) -> list[st
 
 def read_profiles(spark: SparkSession, out_dir: str, before: str | None = None) -> DataFrame:
     """The stored profiles, as of the last complete batch."""
-    parts = _parts(spark, os.path.join(out_dir, "profiles"), before)
+    parts = batch_parts(spark, os.path.join(out_dir, "profiles"), before)
     if not parts:
         return spark.createDataFrame([], PROFILE_SCHEMA)
     newest = spark.read.parquet(*parts).groupBy(PERSON).agg(F.max_by(F.struct(*PROFILE_COLUMNS), "batch").alias("p"))
@@ -84,8 +84,8 @@ def start_profile_refresh(spark: SparkSession, tables_dir: str, purchases: str,
     received, stored = os.path.join(out_dir, "purchases"), os.path.join(out_dir, "profiles")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        folder = _folder(batch_id)
-        earlier = _parts(spark, received, before=folder)
+        folder = batch_folder(batch_id)
+        earlier = batch_parts(spark, received, before=folder)
         arrived = with_declared_types(batch, "purchases").persist()
         so_far = arrived.union(spark.read.schema(arrived.schema).parquet(*earlier)) if earlier else arrived
         (so_far if folder.endswith(FULL) else arrived).write.parquet(new_version(os.path.join(received, folder)))
