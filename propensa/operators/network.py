@@ -136,12 +136,13 @@ def loss_and_grads(p: Params, x: np.ndarray, r: np.ndarray, y: np.ndarray, pos_w
     for name, drop in zip(LAYERS, dropout):
         a = h @ p[f"W{name}"].T + p[f"b{name}"]
         mu = a.mean(axis=0)
-        var = a.var(axis=0)
+        centred = a - mu
+        var = (centred * centred).mean(axis=0)
         inv = 1.0 / np.sqrt(var + eps)
-        xhat = (a - mu) * inv
+        xhat = centred * inv
         yv = p[f"g{name}"] * xhat + p[f"beta{name}"]
         act = np.maximum(yv, 0.0)
-        mask = (rng.random(act.shape) >= drop) / (1.0 - drop) if drop > 0 else np.ones_like(act)
+        mask = (rng.random(act.shape) >= drop) * (1.0 / (1.0 - drop)) if drop > 0 else np.ones_like(act)
         cache.append((h, xhat, inv, yv, mask))
         stats[f"rm{name}"] = (1 - momentum) * p[f"rm{name}"] + momentum * mu
         stats[f"rv{name}"] = (1 - momentum) * p[f"rv{name}"] + momentum * var * n / max(n - 1, 1)

@@ -9,14 +9,14 @@ as many steps as a single shard would. Each epoch is then one narrow Spark job:
 
 1. every row gets a Poisson number of copies (the weighted resample), drawn
    from a hash of its key, the seed and the epoch;
-2. each shard, in ``mapInPandas``, runs mini-batch Adam from the broadcast
+2. each shard, in ``mapInArrow``, runs mini-batch Adam from the broadcast
    weights over its rows in a seeded order and returns its weights, Adam
    moments and loss totals (one row per shard); no shuffle is needed;
 3. the driver averages those by row count (local SGD with model averaging,
    McMahan et al., 2017).
 
 After each epoch the holdout rows are scored with the new weights and the
-ranking metrics are computed by Spark. Only weights and metrics reach the
+ranking metrics are computed by Spark, while the next epoch is trained. Only weights and metrics reach the
 driver; training rows never do.
 
 With a checkpoint folder, each epoch also stores all that the next one depends
@@ -26,10 +26,12 @@ on, and a run that finds checkpoints there goes on after the last complete one.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import dataclass, field, replace
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -133,40 +135,42 @@ class TrainState:
 
 
 def _adam_step(p, m, v, g, t, lr, wd, betas=config.ADAM_BETAS, eps=config.ADAM_EPS):
+    """One step over all weights at once, in place; each argument up to ``g`` is one flat array."""
     b1, b2 = betas
-    for k in nn.TRAINABLE:
-        grad = g[k] + wd * p[k]
-        m[k] = b1 * m[k] + (1 - b1) * grad
-        v[k] = b2 * v[k] + (1 - b2) * grad * grad
-        mhat = m[k] / (1 - b1 ** t)
-        vhat = v[k] / (1 - b2 ** t)
-        p[k] = p[k] - lr * mhat / (np.sqrt(vhat) + eps)
+    g += wd * p
+    m *= b1
+    m += (1 - b1) * g
+    v *= b2
+    g *= (1 - b2) * g
+    v += g
+    root = np.sqrt(v / (1 - b2 ** t))
+    root += eps
+    p -= lr * (m / (1 - b1 ** t)) / root
 
 
 def shard_rows(train: DataFrame, shards: int) -> DataFrame:
-    """Hash-partition rows by key into ``shards`` partitions and checkpoint them.
+    """Hash-partition rows by key into ``shards`` partitions, sort each and checkpoint them.
 
     Hash partitioning is deterministic, so reruns put every row in the same
-    shard; the checkpoint (in the session's shared checkpoint folder) keeps
+    shard, in the same order; the checkpoint (in the session's shared checkpoint folder) keeps
     that partitioning for all epochs and survives the loss of executors.
     """
     checkpoint_dir(train.sparkSession)
-    return train.repartition(shards, "customer_unique_id").checkpoint()
+    return train.repartition(shards, "customer_unique_id").sortWithinPartitions("customer_unique_id").checkpoint()
 
 
-def train_shard(rows: pd.DataFrame, state: dict) -> dict:
+def train_shard(rows: pa.Table, state: dict) -> dict:
     """Mini-batch Adam over one shard's resampled rows, from the broadcast state."""
-    p = {k: a.copy() for k, a in state["params"].items()}
-    m = {k: a.copy() for k, a in state["m"].items()}
-    v = {k: a.copy() for k, a in state["v"].items()}
+    stats = {k: state["params"][k] for k in STATS}
+    weights, m, v = (nn.flatten(state[k], nn.TRAINABLE) for k in ("params", "m", "v"))
+    p = nn.unflatten(weights, state["params"], nn.TRAINABLE) | stats  # views of ``weights``, which each step changes in place
     t = state["t"]
-    rows = rows.sort_values("customer_unique_id", kind="stable")
-    reps = rows["copies"].to_numpy().astype(np.int64)
-    x = np.stack(rows["features"].to_numpy()).astype(np.float64) if len(rows) else np.zeros((0, 17))
-    r = rows["region_encoded"].to_numpy().astype(np.int64)
+    features = rows["features"].combine_chunks()
+    x = features.flatten().to_numpy().reshape(len(rows), -1)
+    reps, r = (rows[c].to_numpy().astype(np.int64) for c in ("copies", "region_encoded"))
     y = rows["label"].to_numpy().astype(np.float64)
     idx = np.repeat(np.arange(len(rows)), reps)
-    shard = int(rows["shard"].iloc[0]) if len(rows) else 0
+    shard = rows["shard"][0].as_py()
     rng = np.random.default_rng([state["seed"], state["epoch"], shard])
     idx = idx[rng.permutation(len(idx))]
     bs, loss_sum, batches = state["batch_size"], 0.0, 0
@@ -176,19 +180,21 @@ def train_shard(rows: pd.DataFrame, state: dict) -> dict:
             continue
         loss, g, stats = nn.loss_and_grads(p, x[b], r[b], y[b], state["pos_weight"], rng)
         t += 1
-        _adam_step(p, m, v, g, t, state["lr"], state["weight_decay"])
+        _adam_step(weights, m, v, nn.flatten(g, nn.TRAINABLE), t, state["lr"], state["weight_decay"])
         p.update(stats)
         loss_sum += loss
         batches += 1
     return {
         "shard": shard, "rows": int(len(idx)), "batches": batches, "loss_sum": loss_sum, "t": t,
         "params": nn.flatten(p, KEYS).tolist(),
-        "m": nn.flatten(m, nn.TRAINABLE).tolist(), "v": nn.flatten(v, nn.TRAINABLE).tolist(),
+        "m": m.tolist(), "v": v.tolist(),
     }
 
 
 SHARD_SCHEMA = ("shard int, rows long, batches long, loss_sum double, t long, "
                 "params array<double>, m array<double>, v array<double>")
+SHARD_TYPES = {"shard": pa.int32(), "rows": pa.int64(), "batches": pa.int64(), "loss_sum": pa.float64(), "t": pa.int64(),
+               **{c: pa.list_(pa.float64()) for c in ("params", "m", "v")}}
 ARRAYS = ("params", "m", "v")
 
 
@@ -254,50 +260,57 @@ def train_network(train: DataFrame, holdout: DataFrame, pos_weight: float, num_r
     holdout = holdout.select("customer_unique_id", "features", "region_encoded", "label").checkpoint()
     lengths = {"params": sum(now.params[k].size for k in KEYS), "m": sum(now.params[k].size for k in nn.TRAINABLE)}
     lengths["v"] = lengths["m"]
-    for epoch in range(len(now.history) + 1, cfg.epochs + 1):
-        if cfg.resample:
-            sample = weighted_resample(data, float(pos_weight), cfg.seed, epoch, counts=counts)
-        else:
-            sample = data.withColumn("copies", F.lit(1).cast("bigint"))
-        sample = sample.filter(F.col("copies") > 0).withColumn("shard", F.spark_partition_id())
-        state = {"params": now.params, "m": now.m, "v": now.v, "t": now.t, "lr": now.lr, "seed": cfg.seed, "epoch": epoch,
-                 "batch_size": max(cfg.batch_size // shards, SHARE), "pos_weight": loss_weight, "weight_decay": cfg.weight_decay}
-        bc = spark.sparkContext.broadcast(state)
-
-        def run(batches):
-            parts = list(batches)
-            if not parts or not sum(len(p) for p in parts):
-                return
-            yield pd.DataFrame([train_shard(pd.concat(parts, ignore_index=True), bc.value)])
-
-        out = (sample.select("customer_unique_id", "features", "region_encoded", "label", "copies", "shard")
-               .mapInPandas(run, SHARD_SCHEMA))
-        avg = average_shards(out, shards, lengths)
-        bc.unpersist()
-        if avg:
-            now.m = nn.unflatten(avg["m"], now.m, nn.TRAINABLE)
-            now.v = nn.unflatten(avg["v"], now.v, nn.TRAINABLE)
-            now.params = nn.unflatten(avg["params"], now.params, KEYS)
-            now.t = int(avg["t"])
-        batches = avg.get("batches", 0)
-        epoch_loss = avg["loss_sum"] / batches if batches else float("nan")
+    evaluated: list[Future] = []
+
+    def evaluate(done: TrainState) -> None:
         # Two jobs read the holdout scores (the range cut, then the sums): keep them once.
-        scored = nn.with_prediction(holdout, now.params).select("label", "probability").persist()
-        metrics = ranking_metrics(scored).first()
+        scored = nn.with_prediction(holdout, done.params).select("label", "probability").persist()
+        found = ranking_metrics(scored).first()
         scored.unpersist()
-        now.history.append({"epoch": epoch, "loss": epoch_loss, "auprc": metrics["average_precision"],
-                            "auroc": metrics["roc_auc"], "learning_rate": now.lr})
-        now.weights.append({k: a.copy() for k, a in now.params.items()})
-        # Plateau schedule on the mean training loss.
-        if epoch_loss < now.best_loss * (1 - cfg.threshold):
-            now.best_loss, now.bad_epochs = epoch_loss, 0
-        else:
-            now.bad_epochs += 1
-        if now.bad_epochs > cfg.patience:
-            now.lr *= cfg.factor
-            now.bad_epochs = 0
+        done.history[-1].update(auprc=found["average_precision"], auroc=found["roc_auc"])
         if checkpoints:
-            now.save(spark, checkpoints)
+            done.save(spark, checkpoints)
+
+    # One thread evaluates and stores the epochs in turn, while the next one is trained.
+    with ThreadPoolExecutor(1) as pool:
+        for epoch in range(len(now.history) + 1, cfg.epochs + 1):
+            if cfg.resample:
+                sample = weighted_resample(data, float(pos_weight), cfg.seed, epoch, counts=counts)
+            else:
+                sample = data.withColumn("copies", F.lit(1).cast("bigint"))
+            sample = sample.filter(F.col("copies") > 0).withColumn("shard", F.spark_partition_id())
+            state = {"params": now.params, "m": now.m, "v": now.v, "t": now.t, "lr": now.lr, "seed": cfg.seed, "epoch": epoch,
+                     "batch_size": max(cfg.batch_size // shards, SHARE), "pos_weight": loss_weight, "weight_decay": cfg.weight_decay}
+            bc = spark.sparkContext.broadcast(state)
+
+            def run(batches):
+                parts = list(batches)
+                if sum(len(p) for p in parts):
+                    yield pa.RecordBatch.from_pylist([train_shard(pa.Table.from_batches(parts), bc.value)], pa.schema(SHARD_TYPES))
+
+            out = sample.select("features", "region_encoded", "label", "copies", "shard").mapInArrow(run, SHARD_SCHEMA)
+            avg = average_shards(out, shards, lengths)
+            bc.unpersist()
+            if avg:
+                now.m = nn.unflatten(avg["m"], now.m, nn.TRAINABLE)
+                now.v = nn.unflatten(avg["v"], now.v, nn.TRAINABLE)
+                now.params = nn.unflatten(avg["params"], now.params, KEYS)
+                now.t = int(avg["t"])
+            batches = avg.get("batches", 0)
+            epoch_loss = avg["loss_sum"] / batches if batches else float("nan")
+            now.history.append({"epoch": epoch, "loss": epoch_loss, "auprc": None, "auroc": None, "learning_rate": now.lr})
+            now.weights.append({k: a.copy() for k, a in now.params.items()})
+            # Plateau schedule on the mean training loss.
+            if epoch_loss < now.best_loss * (1 - cfg.threshold):
+                now.best_loss, now.bad_epochs = epoch_loss, 0
+            else:
+                now.bad_epochs += 1
+            if now.bad_epochs > cfg.patience:
+                now.lr *= cfg.factor
+                now.bad_epochs = 0
+            evaluated.append(pool.submit(inheritable_thread_target(spark)(evaluate), replace(now, history=[*now.history])))
+    for epoch in evaluated:
+        epoch.result()
     best, best_ap = choose_best_epoch(now.history)
     return TrainResult(history=now.history, weights=now.weights, best_epoch=best, best_auprc=best_ap,
                        pos_weight=float(pos_weight),
