@@ -134,38 +134,45 @@ def loss_and_grads(p: Params, x: np.ndarray, r: np.ndarray, y: np.ndarray, pos_w
     cache = []
     stats: Params = {}
     for name, drop in zip(LAYERS, dropout):
-        a = h @ p[f"W{name}"].T + p[f"b{name}"]
-        mu = a.mean(axis=0)
-        centred = a - mu
-        var = (centred * centred).mean(axis=0)
+        a = h @ p[f"W{name}"].T
+        a += p[f"b{name}"]
+        mu = a.sum(axis=0) / n
+        a -= mu
+        var = np.einsum("ij,ij->j", a, a) / n
         inv = 1.0 / np.sqrt(var + eps)
-        xhat = centred * inv
-        yv = p[f"g{name}"] * xhat + p[f"beta{name}"]
-        act = np.maximum(yv, 0.0)
-        mask = (rng.random(act.shape) >= drop) * (1.0 / (1.0 - drop)) if drop > 0 else np.ones_like(act)
-        cache.append((h, xhat, inv, yv, mask))
+        a *= inv
+        act = a * p[f"g{name}"]
+        act += p[f"beta{name}"]
+        # What passes both the rectifier and dropout, scaled up for what dropout takes.
+        mask = act > 0
+        if drop > 0:
+            mask &= rng.random(act.shape) >= drop
+        mask = mask.astype(act.dtype)
+        mask *= 1.0 / (1.0 - drop)
+        act *= mask
+        cache.append((h, a, inv, mask))
         stats[f"rm{name}"] = (1 - momentum) * p[f"rm{name}"] + momentum * mu
-        stats[f"rv{name}"] = (1 - momentum) * p[f"rv{name}"] + momentum * var * n / max(n - 1, 1)
-        h = act * mask
+        stats[f"rv{name}"] = (1 - momentum) * p[f"rv{name}"] + momentum * var * (n / max(n - 1, 1))
+        h = act
     z = (h @ p["Wo"].T + p["bo"])[:, 0]
     loss = float(weighted_log_loss(z, y, pos_weight).mean())
     s = sigmoid(z)
     dz = (pos_weight * y * (s - 1.0) + (1.0 - y) * s) / n
-    g: Params = {"Wo": dz[None, :] @ h, "bo": np.array([dz.sum()])}
-    dh = dz[:, None] @ p["Wo"]
-    for name, (hin, xhat, inv, yv, mask) in zip(reversed(LAYERS), reversed(cache)):
-        dy = dh * mask * (yv > 0)
-        g[f"g{name}"] = (dy * xhat).sum(axis=0)
-        g[f"beta{name}"] = dy.sum(axis=0)
-        dxhat = dy * p[f"g{name}"]
-        da = inv / n * (n * dxhat - dxhat.sum(axis=0) - xhat * (dxhat * xhat).sum(axis=0))
-        g[f"W{name}"] = da.T @ hin
-        g[f"b{name}"] = da.sum(axis=0)
-        dh = da @ p[f"W{name}"]
-    nf = x.shape[1]
-    demb = np.zeros_like(p["emb"])
-    np.add.at(demb, r, dh[:, nf:])
-    g["emb"] = demb
+    g: Params = {"Wo": dz[None, :] @ h, "bo": dz.sum(keepdims=True)}
+    dh = dz[:, None] * p["Wo"]
+    for name, (hin, xhat, inv, mask) in zip(reversed(LAYERS), reversed(cache)):
+        dh *= mask
+        g[f"g{name}"] = np.einsum("ij,ij->j", dh, xhat)
+        g[f"beta{name}"] = dh.sum(axis=0)
+        scale = p[f"g{name}"] * inv
+        dh -= g[f"beta{name}"] / n
+        dh -= xhat * (g[f"g{name}"] / n)
+        dh *= scale
+        g[f"W{name}"] = dh.T @ hin
+        g[f"b{name}"] = dh.sum(axis=0)
+        dh = dh @ p[f"W{name}"]
+    of_region = (r == np.arange(len(p["emb"]))[:, None]).astype(dh.dtype)
+    g["emb"] = of_region @ dh[:, x.shape[1]:]
     return loss, g, stats
 
 

@@ -160,15 +160,15 @@ def shard_rows(train: DataFrame, shards: int) -> DataFrame:
 
 
 def train_shard(rows: pa.Table, state: dict) -> dict:
-    """Mini-batch Adam over one shard's resampled rows, from the broadcast state."""
-    stats = {k: state["params"][k] for k in STATS}
-    weights, m, v = (nn.flatten(state[k], nn.TRAINABLE) for k in ("params", "m", "v"))
+    """Mini-batch Adam over one shard's resampled rows, from the broadcast state, in single precision."""
+    stats = {k: state["params"][k].astype(np.float32) for k in STATS}
+    weights, m, v = (nn.flatten(state[k], nn.TRAINABLE).astype(np.float32) for k in ("params", "m", "v"))
     p = nn.unflatten(weights, state["params"], nn.TRAINABLE) | stats  # views of ``weights``, which each step changes in place
     t = state["t"]
     features = rows["features"].combine_chunks()
-    x = features.flatten().to_numpy().reshape(len(rows), -1)
+    x = features.flatten().to_numpy().astype(np.float32).reshape(len(rows), -1)
     reps, r = (rows[c].to_numpy().astype(np.int64) for c in ("copies", "region_encoded"))
-    y = rows["label"].to_numpy().astype(np.float64)
+    y = rows["label"].to_numpy().astype(np.float32)
     idx = np.repeat(np.arange(len(rows)), reps)
     shard = rows["shard"][0].as_py()
     rng = np.random.default_rng([state["seed"], state["epoch"], shard])

@@ -34,6 +34,15 @@ def test_gradients_match_finite_differences():
             assert abs(numeric - g[key].ravel()[i]) < 1e-5 * max(1.0, abs(numeric)), (key, i)
 
 
+def test_training_step_keeps_single_precision():
+    # A single double in a step would turn the rest of it into doubles, which take twice as long.
+    rng = np.random.default_rng(4)
+    p = {k: v.astype(np.float32) for k, v in nn.init_weights(num_regions=3, seed=5).items()}
+    x, y = rng.standard_normal((16, 17), dtype=np.float32), np.tile(np.float32([0, 1]), 8)
+    _, gradients, stats = nn.loss_and_grads(p, x, np.arange(16) % 3, y, 4.0, rng)
+    assert {v.dtype for v in (*gradients.values(), *stats.values())} == {np.dtype(np.float32)}
+
+
 def test_fixed_weights_follow_the_rule():
     p = nn.fixed_weights(num_regions=6)
     # w(l, j, k) = ((7j + 13k + jk + 5l) mod 17) - 8
