@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propensa import config
+from propensa.functions.counts import count_leading
 from propensa.operators.ranking import kth_keys
 
 HASH_BITS = 52  # fits a double exactly, so quantile sketches see exact values
@@ -65,16 +66,15 @@ def stratified_split(df: DataFrame, label: str = "label", key: str = "customer_u
 MAX_DRAW = 500
 
 
-def poisson_count(lam: float, key: Column, seed: int, epoch: int) -> Column:
-    """A Poisson(lam) count for each row, from hashes of its key."""
+def poisson_count(lam: float, draw: str, key: Column, seed: int, epoch: int) -> Column:
+    """A Poisson(lam) count for each row, from hashes of its key; the column ``draw`` holds the first, ``uniform(key, seed, epoch)``."""
     draws = max(1, math.ceil(lam / MAX_DRAW))
-    cdf = F.array(*[F.lit(c) for c in poisson_cdf(lam / draws)])
-    below = lambda u: F.size(F.filter(cdf, lambda c: c <= u)).cast("bigint")
-    count = below(uniform(key, seed, epoch))
+    cdf = poisson_cdf(lam / draws)
+    count = count_leading(cdf, f"{{}} <= {draw}").cast("bigint")
     if draws == 1:
         return count
-    more = F.sequence(F.lit(2), F.lit(draws))
-    return F.aggregate(more, count, lambda n, k: n + below(uniform(key, seed, epoch, k)))
+    more, steps = F.sequence(F.lit(2), F.lit(draws)), F.array(*[F.lit(c) for c in cdf])
+    return F.aggregate(more, count, lambda n, k: n + F.size(F.filter(steps, lambda c: c <= uniform(key, seed, epoch, k))))
 
 
 def poisson_cdf(lam: float, tail: float = 1e-15) -> list[float]:
@@ -112,5 +112,6 @@ def weighted_resample(train: DataFrame, pos_weight: float, seed: int, epoch: int
     total_w = pos * pos_weight + neg
     lam_pos = n * pos_weight / total_w if total_w else 0.0
     lam_neg = n / total_w if total_w else 0.0
-    count = lambda lam: poisson_count(lam, F.col(key), seed, epoch)
-    return train.withColumn("copies", F.when(F.col(label) == 1, count(lam_pos)).otherwise(count(lam_neg)))
+    count = lambda lam: poisson_count(lam, "_draw", F.col(key), seed, epoch)
+    drawn = train.withColumn("_draw", uniform(F.col(key), seed, epoch))  # a column of its own, so that a row is hashed once
+    return drawn.withColumn("copies", F.when(F.col(label) == 1, count(lam_pos)).otherwise(count(lam_neg))).drop("_draw")

@@ -31,6 +31,7 @@ from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -278,13 +279,14 @@ def train_network(train: DataFrame, holdout: DataFrame, pos_weight: float, num_r
                 sample = weighted_resample(data, float(pos_weight), cfg.seed, epoch, counts=counts)
             else:
                 sample = data.withColumn("copies", F.lit(1).cast("bigint"))
-            sample = sample.filter(F.col("copies") > 0).withColumn("shard", F.spark_partition_id())
+            sample = sample.withColumn("shard", F.spark_partition_id())
             state = {"params": now.params, "m": now.m, "v": now.v, "t": now.t, "lr": now.lr, "seed": cfg.seed, "epoch": epoch,
                      "batch_size": max(cfg.batch_size // shards, SHARE), "pos_weight": loss_weight, "weight_decay": cfg.weight_decay}
             bc = spark.sparkContext.broadcast(state)
 
             def run(batches):
-                parts = list(batches)
+                # Filtered here, as Spark would draw the copies once for its filter and again for the rows.
+                parts = [b.filter(pc.greater(b["copies"], 0)) for b in batches]
                 if sum(len(p) for p in parts):
                     yield pa.RecordBatch.from_pylist([train_shard(pa.Table.from_batches(parts), bc.value)], pa.schema(SHARD_TYPES))
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from propensa.functions.counts import count_leading
 from propensa.operators import metrics
 from propensa.operators.ranking import exact_median, kth_values
 from propensa.operators.sampling import holdout_count, stratified_split, weighted_resample
@@ -99,3 +101,20 @@ def test_weighted_resample_totals_and_determinism(spark):
     expect_pos = n * pw * pos / (pos * pw + (n - pos))
     got_pos = sum(c for y, c in s1.values() if y == 1)
     assert abs(got_pos - expect_pos) <= 5 * np.sqrt(expect_pos)
+
+
+def test_place_among_fixed_numbers(spark):
+    numbers = [0.1, 0.25, 0.25, 0.5, 0.9]
+    values = [-1.0, 0.1, 0.2, 0.25, 0.3, 0.5, 0.95, float("nan"), None]
+    table = spark.createDataFrame([(v,) for v in values], "v double")
+    below, upto = count_leading(numbers, "{} < v"), count_leading(numbers, "{} <= v")
+    got = [tuple(r) for r in table.select(below, upto).collect()]
+    assert got == [(0, 0), (0, 1), (1, 1), (1, 3), (3, 3), (3, 4), (5, 5), (5, 5), (0, 0)]
+    assert table.select(count_leading([], "{} < v")).first()[0] == 0
+
+
+def test_copies_are_drawn_in_compiled_code_from_one_hash(spark):
+    rows = spark.createDataFrame([(f"p{i}", i % 5 == 0) for i in range(50)], "customer_unique_id string, positive boolean")
+    rows = rows.select("customer_unique_id", F.col("positive").cast("int").alias("label"))
+    plan = weighted_resample(rows, 4.0, 42, 1)._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambda" not in plan and plan.count("xxhash64") == 1
