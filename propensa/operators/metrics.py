@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from propensa import config
+from propensa.functions.counts import count_leading
 
 RANGES = 64
 
@@ -33,9 +34,8 @@ def score_steps(df: DataFrame, label: str = "label", score: str = "probability",
     )
     probs = [i / ranges for i in range(1, ranges)]
     cuts = sorted(set(steps.approxQuantile("s", probs, 0.001))) if ranges > 1 else []
-    cut_arr = F.array(*[F.lit(float(c)) for c in cuts]) if cuts else F.array().cast("array<double>")
     # Range id grows with the score: the number of cut points below it.
-    steps = steps.withColumn("rng", F.size(F.filter(cut_arr, lambda c: c < F.col("s"))))
+    steps = steps.withColumn("rng", count_leading(cuts, "{} < s"))
     totals = steps.groupBy("rng").agg(F.sum("pos").alias("rpos"), F.sum("n").alias("rn"))
     # Rows of higher ranges come first in descending order: their totals are the offset.
     higher = Window.orderBy(F.desc("rng")).rowsBetween(Window.unboundedPreceding, -1)

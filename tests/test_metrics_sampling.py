@@ -118,3 +118,8 @@ def test_copies_are_drawn_in_compiled_code_from_one_hash(spark):
     rows = rows.select("customer_unique_id", F.col("positive").cast("int").alias("label"))
     plan = weighted_resample(rows, 4.0, 42, 1)._jdf.queryExecution().optimizedPlan().toString()
     assert "lambda" not in plan and plan.count("xxhash64") == 1
+
+
+def test_scores_are_put_into_ranges_in_compiled_code(spark):
+    scores = spark.range(200).select((F.col("id") % 2).alias("label"), (F.col("id") / 200).alias("probability"))
+    assert "lambda" not in metrics.score_steps(scores)._jdf.queryExecution().optimizedPlan().toString()
