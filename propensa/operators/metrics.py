@@ -2,8 +2,8 @@
 
 Average precision and ROC AUC need running totals over scores in descending
 order. A window without a partition key would run in one task, so the totals
-are computed in two levels: rows are first reduced to one row per distinct
-score, distinct scores are cut into ranges by approximate quantiles, and each
+are computed in two levels: rows are reduced to one row per distinct score,
+these are cut into ranges at approximate quantiles of all rows, and each
 range computes its running sums in parallel on top of the totals of all
 higher ranges (a handful of numbers). The result is exact; only the range
 cut is approximate, which affects balance and not the answer.
@@ -26,14 +26,14 @@ def score_steps(df: DataFrame, label: str = "label", score: str = "probability",
 
     ``cum_pos`` / ``cum_all`` count rows with a score at least this one.
     """
+    rows = df.select(F.col(score).cast("double").alias("s"), F.col(label).cast("int").alias("y"))
     steps = (
-        df.select(F.col(score).cast("double").alias("s"), F.col(label).cast("int").alias("y"))
-        .groupBy("s")
+        rows.groupBy("s")
         .agg(F.sum("y").cast("bigint").alias("pos"), F.count(F.lit(1)).alias("n"))
         .withColumn("neg", F.col("n") - F.col("pos"))
     )
     probs = [i / ranges for i in range(1, ranges)]
-    cuts = sorted(set(steps.approxQuantile("s", probs, 0.001))) if ranges > 1 else []
+    cuts = sorted(set(rows.approxQuantile("s", probs, 0.001))) if ranges > 1 else []
     # Range id grows with the score: the number of cut points below it.
     steps = steps.withColumn("rng", count_leading(cuts, "{} < s"))
     totals = steps.groupBy("rng").agg(F.sum("pos").alias("rpos"), F.sum("n").alias("rn"))

@@ -6,7 +6,7 @@ import threading
 
 import numpy as np
 
-from propensa.operators import training
+from propensa.operators import metrics, training
 
 
 def test_next_epoch_trains_while_the_last_one_is_evaluated(spark, monkeypatch):
@@ -43,3 +43,19 @@ def test_flat_adam_step_is_the_textbook_one():
     np.testing.assert_allclose(p, want, rtol=1e-12)
     np.testing.assert_allclose(m, mean, rtol=1e-12)
     np.testing.assert_allclose(v, square, rtol=1e-12)
+
+
+def test_score_ranges_take_no_more_stages_than_the_quantiles(spark):
+    scores = spark.range(0, 1000, 1, 2).selectExpr("cast(id % 7 = 0 as int) as label", "id / 1000 as probability")
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+
+    def stages(group, run):
+        context.setJobGroup(group, group)
+        try:
+            run()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return sum(len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(group))
+
+    quantiles = stages("quantiles", lambda: scores.approxQuantile("probability", [0.25, 0.5], 0.001))
+    assert stages("ranges", lambda: metrics.score_steps(scores)) == quantiles > 0
