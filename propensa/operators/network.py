@@ -14,7 +14,7 @@ the preceding layer once per worker.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -235,24 +235,28 @@ def unflatten(vec: np.ndarray, like: Params, keys) -> Params:
 
 # -- Spark ----------------------------------------------------------------------
 
+#: Rows scored at once: few enough for a layer's outputs to stay in the processor's cache.
+BLOCK = 512
+
 PREDICTION_TYPE = T.StructType([
     T.StructField("logit", T.DoubleType()), T.StructField("probability", T.DoubleType()),
 ])
 
 
 def predict_column(spark: SparkSession, p: Params, features: Column, region_index: Column) -> Column:
-    """Struct column (logit, probability) computed by Arrow-batched NumPy inference."""
+    """Struct column (logit, probability) computed by NumPy from whole Arrow arrays, ``BLOCK`` rows at a time."""
     bc = spark.sparkContext.broadcast(p)
 
-    @F.pandas_udf(PREDICTION_TYPE)
-    def _predict(feat: pd.Series, region: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf(PREDICTION_TYPE)
+    def _predict(feat: pa.Array, region: pa.Array) -> pa.Array:
         params = bc.value
-        if not len(feat):
-            return pd.DataFrame({"logit": [], "probability": []})
-        x = np.stack(feat.to_numpy()).astype(np.float64)
-        r = region.to_numpy().astype(np.int64)
-        z = logits(params, x, r)
-        return pd.DataFrame({"logit": z, "probability": sigmoid(z)})
+        width = params["W1"].shape[1] - params["emb"].shape[1]
+        x = feat.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False).reshape(-1, width)
+        r = region.to_numpy(zero_copy_only=False).astype(np.int64)
+        z = np.empty(len(r))
+        for i in range(0, len(r), BLOCK):
+            z[i:i + BLOCK] = logits(params, x[i:i + BLOCK], r[i:i + BLOCK])
+        return pa.StructArray.from_arrays([pa.array(z), pa.array(sigmoid(z))], ["logit", "probability"])
 
     return _predict(features, region_index)
 

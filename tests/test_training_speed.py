@@ -7,6 +7,7 @@ import threading
 import numpy as np
 
 from propensa.operators import metrics, training
+from propensa.operators import network as nn
 
 
 def test_next_epoch_trains_while_the_last_one_is_evaluated(spark, monkeypatch):
@@ -59,3 +60,13 @@ def test_score_ranges_take_no_more_stages_than_the_quantiles(spark):
 
     quantiles = stages("quantiles", lambda: scores.approxQuantile("probability", [0.25, 0.5], 0.001))
     assert stages("ranges", lambda: metrics.score_steps(scores)) == quantiles > 0
+
+
+def test_scores_are_the_same_across_blocks_of_rows(spark):
+    n, params = 2 * nn.BLOCK + 3, nn.fixed_weights(6)
+    x, region = np.random.default_rng(7).normal(size=(n, 17)), np.arange(n) % 6
+    rows = spark.createDataFrame([(i, x[i].tolist(), int(region[i])) for i in range(n)], "id int, features array<double>, region_encoded int")
+    got = nn.with_prediction(rows.coalesce(1), params).orderBy("id").toPandas()
+    np.testing.assert_allclose(got["logit"], nn.logits(params, x, region), rtol=1e-9, atol=1e-9)
+    np.testing.assert_allclose(got["probability"], nn.sigmoid(got["logit"].to_numpy()), rtol=1e-12)
+    assert nn.with_prediction(rows.where("id < 0"), params).count() == 0
